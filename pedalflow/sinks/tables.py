@@ -65,6 +65,8 @@ def replace_table(df: DataFrame, name: str, root: str | None = None,
     if reads_target and spark.catalog.tableExists(name):
         checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
+    if partition_by:
+        df = _rebalance(df, partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -72,6 +74,12 @@ def replace_table(df: DataFrame, name: str, root: str | None = None,
     return register(spark, name, path, fmt, partitioned=bool(partition_by))
 
 
+def _rebalance(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Groups rows by output partition before a partitioned write, so each task
+    writes few files; adaptive execution splits hot partitions and merges small ones."""
+    return df.hint("rebalance", *partition_by)
+
+
 def _key_condition(t: DataFrame, s: DataFrame, keys: Sequence[str],
                    null_safe_keys: Sequence[str]) -> Column:
     parts = []
@@ -162,6 +170,8 @@ def upsert_table(source: DataFrame, name: str, keys: Sequence[str],
     merged = upsert(target, source, keys, null_safe_keys)
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
+    if partition_by:
+        merged = _rebalance(merged, partition_by)
     writer = merged.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -171,6 +181,8 @@ def upsert_table(source: DataFrame, name: str, keys: Sequence[str],
 
 def append_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> None:
     """Appends ``df`` as Parquet under ``root`` (rerunning adds the rows again)."""
+    if partition_by:
+        df = _rebalance(df, partition_by)
     writer = df.write.mode("append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
