@@ -126,24 +126,28 @@ def with_down_count(history: DataFrame) -> DataFrame:
     bucket, plus the down rows of the station's earlier buckets, from a small
     per-bucket table.  Both windows see bounded partitions.
     """
-    rows = history.withColumn("is_down", F.coalesce(F.col("num_bikes_available") == 0, F.lit(False)))
-    keyed = rows.withColumn("bucket", _hour_bucket())
+    is_down = F.coalesce(F.col("num_bikes_available") == 0, F.lit(False))
+    keyed = history.withColumn("bucket", _hour_bucket())
     order = [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
     inner = Window.partitionBy("station_id", "bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    down = F.col("is_down").cast("long")
-    keyed = keyed.withColumn("inner_count", F.sum(down).over(inner))
+    keyed = keyed.withColumn("inner_count", F.sum(is_down.cast("long")).over(inner))
 
-    per_bucket = (keyed.where(F.col("station_id").isNotNull())
-                  .groupBy("station_id", "bucket").agg(F.sum(down).alias("bucket_down")))
+    # The bucket totals come from the windowed rows themselves (the last running
+    # count of each bucket), so the rows are read, parsed and shuffled once.
+    per_bucket = keyed.groupBy("station_id", "bucket").agg(F.max("inner_count").alias("bucket_down"))
     before = Window.partitionBy("station_id").orderBy(F.col("bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         "station_id", "bucket",
         F.coalesce(F.sum("bucket_down").over(before), F.lit(0)).alias("offset"))
-    joined = keyed.join(offsets, ["station_id", "bucket"], "left")
+    # A NULL-safe condition keeps the optimizer from adding a NOT NULL filter to
+    # one side only, so both sides share the same shuffle of the parsed rows.
+    o = offsets.select(F.col("station_id").alias("o_station"), F.col("bucket").alias("o_bucket"), "offset")
+    cond = keyed["station_id"].eqNullSafe(o["o_station"]) & keyed["bucket"].eqNullSafe(o["o_bucket"])
+    joined = keyed.join(o, cond, "left")
     total = F.when(F.col("station_id").isNotNull(), F.col("offset") + F.col("inner_count"))
-    return joined.select(*history.columns, "is_down", total.cast("bigint").alias("down_duration"))
+    return joined.select(*history.columns, is_down.alias("is_down"), total.cast("bigint").alias("down_duration"))
 
 
 def outage_episodes(history: DataFrame) -> DataFrame:
