@@ -1,10 +1,11 @@
 """Tables kept as Parquet folders and registered in the session catalog.
 
 There is no transaction log here, so an upsert is computed as a DataFrame and
-written back: only the partitions the batch touches are read and rewritten
-(dynamic partition overwrite), and the merged rows are first checkpointed to
-the shared checkpoint folder so the write never reads files it is replacing.
-A table has a single writer at a time.
+written back.  On a partitioned table only the partitions the batch touches are
+read and rewritten (dynamic partition overwrite); an unpartitioned table's
+merged rows are first checkpointed to the shared checkpoint folder, so the
+overwrite never reads files it is replacing.  A table has a single writer at a
+time.
 """
 
 from __future__ import annotations
@@ -168,13 +169,17 @@ def upsert_table(source: DataFrame, name: str, keys: Sequence[str],
         touched = _partition_values(source, partition_by)
         target = target.where(_partition_filter(partition_by, touched))
     merged = upsert(target, source, keys, null_safe_keys)
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
     if partition_by:
-        merged = _rebalance(merged, partition_by)
-    writer = merged.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        # Dynamic partition overwrite writes every task's output to a staging
+        # folder and swaps the touched partitions in only at job commit, after
+        # all reads of the old files are done, so no checkpoint is needed.
+        writer = (_rebalance(merged, partition_by).write.mode("overwrite").format("parquet")
+                  .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
+    else:
+        # A plain overwrite deletes the folder first, so the merged rows are cut
+        # from the files they were read from.
+        checkpoint_dir(spark)
+        writer = merged.checkpoint(eager=True).write.mode("overwrite").format("parquet")
     writer.save(path)
     return register(spark, name, path, partitioned=bool(partition_by))
 
