@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.time import weekday_name, whole_second_minutes
+from pedalflow.operators.joins import join_small
 
 
 def dim_station(trips: DataFrame) -> DataFrame:
@@ -75,11 +76,22 @@ def agg_station_usage(fact: DataFrame) -> DataFrame:
     return fact.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("trips_started"))
 
 
+def join_date(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Trip facts INNER JOIN the date dimension ON ``start_time_id = date_id``.
+
+    The dimension has one row per date and hour, so every trip repeats once
+    per active hour of its start day.  The dimension holds at most 24 rows per
+    day; it is broadcast when its row count allows, else both sides shuffle.
+    """
+    return join_small(fact, dates, fact["start_time_id"] == dates["date_id"], "inner")
+
+
 def agg_hourly_usage(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows of fact JOIN dim_date ON start_time_id = date_id, counted per hour.
 
     Facts are counted per date before the join, so the join sees one row per
-    date on each side instead of one per trip; the totals are the same.
+    date on each side instead of one per trip; the totals equal counting the
+    rows of ``join_date`` per hour.
     """
     per_day = (fact.where(F.col("start_time_id").isNotNull())
                .groupBy(F.col("start_time_id").alias("date_id")).agg(F.count(F.lit(1)).alias("n")))

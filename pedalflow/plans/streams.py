@@ -84,3 +84,21 @@ def feed_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(
         "station_id", "num_bikes_available", "num_docks_available", "event_time", "ingest_time",
         F.col("utilization_pct"))
+
+
+def raw_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams whole fetched status documents through the topic into the raw feed table.
+
+    The producer publishes each document as one message; the consumer reads the
+    topic from its earliest message and stores one row per document with the
+    nested station list, ``last_updated``, ``ttl`` and ``version``.  Both
+    streams are checkpointed, so a rerun adds only documents not seen before.
+    """
+    topic = state_dir(spark, "topics/feed_documents", data_dir)
+    docs = _stream_table(spark, data_dir, "status_feed")
+    _drain(streams.publish(streams.document_messages(docs), topic,
+                           state_dir(spark, "stream_checkpoints/feed_documents_publish", data_dir)))
+    target = state_dir(spark, "raw_feed", data_dir)
+    raw = streams.read_messages(spark, topic, fmt="text", starting="earliest")
+    _drain(streams.stream_raw_feed(raw, target, state_dir(spark, "stream_checkpoints/raw_feed", data_dir)))
+    return spark.read.parquet(target)

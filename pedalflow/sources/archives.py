@@ -86,6 +86,35 @@ def read_zip_lines(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInPandas(_unzip_lines, LINE_SCHEMA)
 
 
+def read_months(spark: SparkSession, root: str, first_month: str | None = None,
+                last_month: str | None = None) -> DataFrame:
+    """Text lines of the archives landed under ``root/year=YYYY/month=MM/`` whose
+    month lies in the inclusive ``YYYY-MM`` range (a backfill, or one run month).
+
+    Partition discovery turns the folder names into ``year`` and ``month``
+    columns, so the range prunes whole folders before any archive is opened; a
+    month that was never landed is simply absent.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("basePath", root)
+        .load(root)
+    )
+    month_no = F.col("year").cast("int") * 100 + F.col("month").cast("int")
+    if first_month:
+        files = files.where(month_no >= F.lit(_month_number(first_month)))
+    if last_month:
+        files = files.where(month_no <= F.lit(_month_number(last_month)))
+    return files.select("path", "content").mapInPandas(_unzip_lines, LINE_SCHEMA)
+
+
+def _month_number(month: str) -> int:
+    """``YYYY-MM`` as the integer YYYYMM."""
+    year, mon = month.split("-")
+    return int(year) * 100 + int(mon)
+
+
 def is_csv_member(member: Column) -> Column:
     """A ``.csv`` member that is neither hidden nor under ``__MACOSX/``."""
     last_part = F.element_at(F.split(member, "/"), -1)

@@ -61,3 +61,16 @@ def newest_status_stations(docs: DataFrame) -> DataFrame:
 
 def newest_info_stations(docs: DataFrame) -> DataFrame:
     return newest_stations(docs, INFO_DOCUMENT_SCHEMA)
+
+
+def parse_feed_documents(raw: DataFrame, schema: T.StructType = STATUS_DOCUMENT_SCHEMA,
+                         value: str = "value") -> DataFrame:
+    """One row per raw feed document read from the topic: the nested ``data``
+    (its station list is not exploded), ``last_updated``, ``ttl`` and ``version``.
+
+    The envelope fields sit at the top level of the document.  A broken
+    document stays as a row of NULLs, as it arrived.  Works on a stream or a
+    batch alike.
+    """
+    doc = F.from_json(F.col(value).cast("string"), schema)
+    return raw.select(doc.alias("d")).select("d.data", "d.last_updated", "d.ttl", "d.version")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.schemas import STATUS_STATION_SCHEMA
-from pedalflow.sources.feeds import status_stations
+from pedalflow.sources.feeds import parse_feed_documents, status_stations
 from pedalflow.sources.messages import parse_station_messages
 
 #: Element fields of a status document that travel in every message.
@@ -120,3 +120,19 @@ def stream_station_history(raw: DataFrame, target: str, checkpoint: str,
     ``ingest_time`` is the processing time of each micro-batch.
     """
     return append_stream(parse_station_messages(raw), target, checkpoint, available_now=available_now)
+
+
+def document_messages(docs: DataFrame, body: str = "body") -> DataFrame:
+    """Whole fetched documents as topic messages, one ``value`` per document.
+
+    Raw line breaks can only sit between JSON tokens, so they are turned into
+    spaces: the document keeps its meaning and fits one line of a text topic.
+    """
+    return docs.select(F.regexp_replace(F.col(body), "[\\r\\n]+", " ").alias("value"))
+
+
+def stream_raw_feed(raw: DataFrame, target: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Appends one row per document read from the topic to the raw feed table:
+    nested ``data``, ``last_updated``, ``ttl`` and ``version``."""
+    return append_stream(parse_feed_documents(raw), target, checkpoint, available_now=available_now)

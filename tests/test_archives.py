@@ -9,7 +9,7 @@ import zipfile
 
 import pytest
 
-from pedalflow.sources.archives import archive_records, read_zip_lines
+from pedalflow.sources.archives import archive_records, read_months, read_zip_lines
 
 HEADER_TITLE = ("Ride Id,Rideable Type,Started At,Ended At,Start Station Name,Start Station Id,"
                 "End Station Name,End Station Id,Start Lat,Start Lng,End Lat,End Lng,Member Casual")
@@ -93,3 +93,17 @@ def test_month_range_skips_missing_months(spark):
     ], "archive string, member string, line_no long, line string")
     got = sorted(r["ride_id"] for r in archive_records(lines, "2023-08", "2023-09").collect())
     assert got == ["R08"]
+
+
+def test_read_months_prunes_folders_and_skips_missing(spark, landing):
+    for ym in ["202307", "202308", "202310"]:
+        y, m = ym[:4], ym[4:]
+        _zip(os.path.join(landing, f"year={y}/month={m}/{ym}-tripdata.zip"), {
+            f"{ym}.csv": HEADER_SNAKE + "\n"
+                         f"R{ym},classic_bike,{y}-{m}-01 00:00:00,,,,,,,,,,member\n",
+        })
+    lines = read_months(spark, landing, "2023-08", "2023-09")
+    got = sorted(r["ride_id"] for r in archive_records(lines).collect())
+    assert got == ["R202308"]
+    everything = sorted(r["ride_id"] for r in archive_records(read_months(spark, landing)).collect())
+    assert everything == ["R202307", "R202308", "R202310"]

@@ -70,3 +70,26 @@ def test_feed_stream_to_history(spark, scratch):
     rows = spark.read.parquet(os.path.join(root, "hist")).collect()
     assert [(r["station_id"], r["utilization_pct"]) for r in rows] == [("9", 25.0)]
     assert STATUS_DOCUMENT_SCHEMA["data"] is not None
+
+
+def test_documents_stream_into_raw_feed_once(spark, scratch):
+    root = os.path.join(scratch, "raw_feed")
+    landing = os.path.join(root, "landing")
+    # A made-up status document spread over several lines, plus a cut-off copy.
+    body = json.dumps({"data": {"stations": [{"station_id": "9", "num_bikes_available": 1},
+                                             {"station_id": "8", "num_bikes_available": 0}]},
+                       "last_updated": 1709251260, "ttl": 60, "version": "2.3"}, indent=2)
+    spark.createDataFrame([(1, body), (2, body[:30])], "doc_id long, body string").write.parquet(landing)
+    docs = spark.readStream.schema("doc_id long, body string").parquet(landing)
+    topic, target = os.path.join(root, "topic"), os.path.join(root, "table")
+    streams.publish(streams.document_messages(docs), topic, os.path.join(root, "ck1")).awaitTermination()
+    raw = streams.read_messages(spark, topic, starting="earliest")
+    streams.stream_raw_feed(raw, target, os.path.join(root, "ck2")).awaitTermination()
+    # a restart on the same checkpoints adds nothing
+    streams.stream_raw_feed(streams.read_messages(spark, topic), target, os.path.join(root, "ck2")).awaitTermination()
+    rows = spark.read.parquet(target).collect()
+    assert len(rows) == 2
+    good = [r for r in rows if r["version"] is not None]
+    assert len(good) == 1 and good[0]["last_updated"] == 1709251260 and good[0]["ttl"] == 60
+    assert [s["station_id"] for s in good[0]["data"]["stations"]] == ["9", "8"]
+    assert sum(1 for r in rows if r["data"] is None and r["version"] is None) == 1

@@ -60,6 +60,8 @@ def test_hourly_gold_joins_on_date_alone(spark):
     fact = warehouse.fact_trips(df)
     joined = {r["hour"]: r["total_trips"] for r in warehouse.agg_hourly_usage(fact, warehouse.dim_date(df)).collect()}
     assert joined == {8: 3, 9: 3}
+    plain = warehouse.join_date(fact, warehouse.dim_date(df)).groupBy("hour").count().collect()
+    assert {r["hour"]: r["count"] for r in plain} == joined
     by_hour = {r["hour"]: r["trips"] for r in trip_stats.trips_by_hour(df).collect()}
     assert by_hour == {8: 2, 9: 1}
 
