@@ -6,10 +6,15 @@ The history has one row per status message: ``station_id``, both counts,
 Order within a station is ``ingest_time, event_time, bikes, docks`` with NULL
 lowest.  "Latest row" questions use ``max`` over a struct of that order, a
 hash aggregation with map-side partial results, so a station holding a third
-of all rows is still reduced in every task before the shuffle.  Running counts
-and run lengths are computed per (station, hour of ingestion) bucket and then
-carried across buckets, so no single task ever holds one station's whole
-history.
+of all rows is still reduced in every task before the shuffle.
+
+Running counts and run lengths need the rows in order.  The rows are
+range-partitioned on (station, history order, row id): Spark samples the sort
+keys and cuts them into chunks of similar size, so a hot station, an hour
+holding a whole stream backlog, or a pile of identical copies all spread over
+many tasks.  Each chunk is counted on its own, and a small per-(station,
+chunk) table carries the counts across chunks.  No task ever holds more than
+one chunk.
 """
 
 from __future__ import annotations
@@ -113,71 +118,86 @@ def snapshot_as_of(history: DataFrame, at: datetime | Column) -> DataFrame:
 
 # ---------------------------------------------------------------- running counts and runs
 
-def _hour_bucket(c: str = "ingest_time") -> Column:
-    return F.date_trunc("hour", F.col(c))
+def _in_order_chunks(rows: DataFrame) -> DataFrame:
+    """``rows`` range-partitioned on (station, history order, row id), with the
+    partition index as ``chunk``.
+
+    Chunks of one station are consecutive in history order.  The row id makes
+    every sort key distinct, so even identical rows can fall into different
+    chunks; it is stable when a task is rerun because the scan's partitions are.
+    """
+    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(*_chunk_order())
+    return ranged.withColumn("chunk", F.spark_partition_id())
+
+
+def _chunk_order() -> list[Column]:
+    return ([F.col("station_id").asc_nulls_first()]
+            + [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS] + [F.col("_row").asc()])
+
+
+def _within_chunk() -> Window:
+    return Window.partitionBy("chunk", "station_id").orderBy(*_chunk_order()[1:])
 
 
 def with_down_count(history: DataFrame) -> DataFrame:
     """``is_down`` (zero bikes; NULL is not down) and ``down_duration``, the running
     count of down rows per station in history order.  It never resets and is a
-    count, not a time; NULL for rows without a station.
+    count, not a time; NULL for rows without a station.  Rows equal in all
+    order columns take consecutive counts in either order.
 
-    The count is split in two: a running count inside each (station, hour)
-    bucket, plus the down rows of the station's earlier buckets, from a small
-    per-bucket table.  Both windows see bounded partitions.
+    Each chunk counts its own down rows; the down rows of the station's earlier
+    chunks come from the per-chunk table (at most one row per chunk and
+    station), which adaptive execution broadcasts once its size is known.
     """
     is_down = F.coalesce(F.col("num_bikes_available") == 0, F.lit(False))
-    keyed = history.withColumn("bucket", _hour_bucket())
-    order = [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
-    inner = Window.partitionBy("station_id", "bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    keyed = keyed.withColumn("inner_count", F.sum(is_down.cast("long")).over(inner))
-
-    # The bucket totals come from the windowed rows themselves (the last running
-    # count of each bucket), so the rows are read, parsed and shuffled once.
-    per_bucket = keyed.groupBy("station_id", "bucket").agg(F.max("inner_count").alias("bucket_down"))
-    before = Window.partitionBy("station_id").orderBy(F.col("bucket").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "station_id", "bucket",
-        F.coalesce(F.sum("bucket_down").over(before), F.lit(0)).alias("offset"))
+    chunks = _in_order_chunks(history.withColumn("is_down", is_down))
+    running = _within_chunk().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = chunks.withColumn("inner_count", F.sum(F.col("is_down").cast("long")).over(running))
+
+    # The chunk totals are summed straight from the range-partitioned rows
+    # (map-side partial sums, a tiny shuffle), so that exchange is reused and
+    # the rows are read, parsed and range-shuffled once.
+    per_chunk = chunks.groupBy("station_id", "chunk").agg(
+        F.sum(F.col("is_down").cast("long")).alias("chunk_down"))
+    before = Window.partitionBy("station_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        F.col("station_id").alias("o_station"), F.col("chunk").alias("o_chunk"),
+        F.coalesce(F.sum("chunk_down").over(before), F.lit(0)).alias("offset"))
     # A NULL-safe condition keeps the optimizer from adding a NOT NULL filter to
     # one side only, so both sides share the same shuffle of the parsed rows.
-    o = offsets.select(F.col("station_id").alias("o_station"), F.col("bucket").alias("o_bucket"), "offset")
-    cond = keyed["station_id"].eqNullSafe(o["o_station"]) & keyed["bucket"].eqNullSafe(o["o_bucket"])
-    joined = keyed.join(o, cond, "left")
+    cond = counted["station_id"].eqNullSafe(offsets["o_station"]) & (counted["chunk"] == offsets["o_chunk"])
+    joined = counted.join(offsets, cond, "left")
     total = F.when(F.col("station_id").isNotNull(), F.col("offset") + F.col("inner_count"))
-    return joined.select(*history.columns, is_down.alias("is_down"), total.cast("bigint").alias("down_duration"))
+    return joined.select(*history.columns, "is_down", total.cast("bigint").alias("down_duration"))
 
 
 def outage_episodes(history: DataFrame) -> DataFrame:
     """Zero-bike episodes per station next to the zero-row count.
 
     Rows with NULL bikes are dropped; an episode is a maximal run of consecutive
-    remaining rows with zero bikes.  Runs are found per (station, hour) bucket,
-    then runs that continue across a bucket boundary are joined using each
-    bucket's first and last row.
+    remaining rows with zero bikes.  Runs are counted inside each chunk; a run
+    that continues from the station's previous chunk is joined to it using
+    each chunk's first and last row.
     """
     rows = history.where(F.col("station_id").isNotNull() & F.col("num_bikes_available").isNotNull())
-    rows = rows.withColumn("bucket", _hour_bucket()).withColumn(
-        "zero", (F.col("num_bikes_available") == 0).cast("int"))
-    order = [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
-    w = Window.partitionBy("station_id", "bucket").orderBy(*order)
-    prev = F.lag("zero").over(w)
-    rows = rows.withColumn("starts", ((F.col("zero") == 1) & F.coalesce(prev == 0, F.lit(False))).cast("int"))
-    rows = rows.withColumn("pos", _order_struct())
-    per_bucket = rows.groupBy("station_id", "bucket").agg(
+    rows = rows.withColumn("zero", (F.col("num_bikes_available") == 0).cast("int"))
+    chunks = _in_order_chunks(rows)
+    prev = F.lag("zero").over(_within_chunk())
+    chunks = chunks.withColumn("starts", ((F.col("zero") == 1) & F.coalesce(prev == 0, F.lit(False))).cast("int"))
+    pos = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("_row"))
+    per_chunk = chunks.withColumn("pos", pos).groupBy("station_id", "chunk").agg(
         F.sum("starts").alias("inner_starts"),
         F.sum("zero").alias("zeros"),
         F.min_by("zero", "pos").alias("first_zero"),
         F.max_by("zero", "pos").alias("last_zero"),
     )
-    prev_last = F.lag("last_zero").over(Window.partitionBy("station_id").orderBy("bucket"))
-    per_bucket = per_bucket.withColumn(
+    prev_last = F.lag("last_zero").over(Window.partitionBy("station_id").orderBy("chunk"))
+    per_chunk = per_chunk.withColumn(
         "episodes",
         F.col("inner_starts") + ((F.col("first_zero") == 1) & F.coalesce(prev_last == 0, F.lit(True))).cast("int"),
     )
-    return (per_bucket.groupBy("station_id")
+    return (per_chunk.groupBy("station_id")
             .agg(F.sum("episodes").cast("bigint").alias("episodes"),
                  F.sum("zeros").cast("bigint").alias("down_rows"))
             .where(F.col("down_rows") > 0))

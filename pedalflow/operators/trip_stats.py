@@ -200,12 +200,9 @@ def od_matrix_wide(trips: DataFrame, max_columns: int = WIDE_COLUMN_LIMIT) -> Da
     if len(names) > max_columns:
         raise ValueError(f"more than {max_columns} destinations; use the long matrix")
     wide = long.groupBy("start_station_name").pivot("end_station_name", names).agg(F.sum("trips"))
-    # Names may hold dots or backticks, so every column is referenced quoted.
-    quoted = {n: "`" + n.replace("`", "``") + "`" for n in names}
-    return wide.select(
-        "start_station_name",
-        *[F.coalesce(F.col(quoted[n]), F.lit(0)).cast("bigint").alias(n) for n in names],
-    )
+    # One fill over all count columns: building a separate expression per
+    # destination would cost a round trip to the JVM for each of them.
+    return wide.na.fill(0)
 
 
 def od_from(trips: DataFrame, origin: str) -> DataFrame:

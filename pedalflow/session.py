@@ -58,3 +58,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique path under the checkpoint folder for one job's files."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that a job created under ``scratch_path`` in the same run.
+
+    Only paths below the checkpoint folder are accepted; inputs and tables are
+    never removed.  Where the JVM file system is out of reach (a remote
+    client), the folder is left for the checkpoint folder's own clean-up.
+    """
+    base = checkpoint_dir(spark).rstrip("/") + "/"
+    if not path.startswith(base):
+        raise ValueError(f"not a scratch folder of this session: {path}")
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hadoop_path, True)
+    except AttributeError:
+        pass

@@ -2,18 +2,24 @@
 
 Each load replays its batches in order as separate Spark jobs: the first batch
 creates the table, each later batch is upserted into the partitions it
-touches.  The batch list itself (months or files) is small and read on the
-driver; the rows never are.
+touches.  The input is first written once, partitioned by its batch column,
+to the shared checkpoint folder, so every batch reads only its own folder
+rather than scanning the whole input again.  The batch list itself (months or
+files) is small and read on the driver; the rows never are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.time import epoch_seconds_to_date
 from pedalflow.operators.trips import with_year_month
 from pedalflow.schemas import STATUS_ARCHIVE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
+from pedalflow.session import remove_scratch, scratch_path
 from pedalflow.sinks.tables import append_table, replace_table, upsert_table
 
 #: Station id columns that may compare NULL-safely in the trip key.
@@ -28,6 +34,26 @@ def _batches(df: DataFrame, column: str) -> list:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
+@contextmanager
+def staged_batches(df: DataFrame, column: str) -> Iterator[list[tuple[object, DataFrame]]]:
+    """``(label, rows)`` for every non-NULL value of ``column``, ascending.
+
+    ``df`` is written once, partitioned by ``column``, into a fresh folder under
+    the shared checkpoint folder; each batch's rows are a pruned read of its own
+    partition.  Hot batches are split by adaptive execution on the write.  The
+    folder is removed when the block ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"batches-{column}")
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    try:
+        staged = spark.read.schema(df.schema).parquet(path)
+        labels = _batches(staged, column)
+        yield [(label, staged.where(F.col(column) == label)) for label in labels]
+    finally:
+        remove_scratch(spark, path)
+
+
 def write_staged(records: DataFrame, root: str) -> None:
     """Stages typed trip records as Parquet partitioned by text ``year`` and ``month``.
 
@@ -57,9 +83,9 @@ def load_trips(trips: DataFrame, name: str = "trips", batch_column: str = "archi
     ``year`` and ``month`` of ``started_at``.
     """
     spark = trips.sparkSession
-    for i, label in enumerate(_batches(trips, batch_column)):
-        batch = trips.where(F.col(batch_column) == label)
-        load_trips_batch(batch, name, create=(i == 0), null_safe=null_safe, root=root)
+    with staged_batches(trips, batch_column) as batches:
+        for i, (_, batch) in enumerate(batches):
+            load_trips_batch(batch, name, create=(i == 0), null_safe=null_safe, root=root)
     return spark.table(name)
 
 
@@ -82,13 +108,13 @@ def load_station_status(exports: DataFrame, name: str = "station_status",
     upserted on (station_id, date) with plain equality.  Partitioned by date.
     """
     spark = exports.sparkSession
-    for i, label in enumerate(_batches(exports, file_column)):
-        batch = exports.where(F.col(file_column) == label).select(
-            *STATUS_ARCHIVE_COLUMNS, status_date().alias("date"))
-        if i == 0:
-            replace_table(batch, name, root, ["date"])
-        else:
-            upsert_table(batch, name, ["station_id", "date"], (), ["date"], root)
+    with staged_batches(exports.select(file_column, *STATUS_ARCHIVE_COLUMNS), file_column) as batches:
+        for i, (_, rows) in enumerate(batches):
+            batch = rows.select(*STATUS_ARCHIVE_COLUMNS, status_date().alias("date"))
+            if i == 0:
+                replace_table(batch, name, root, ["date"])
+            else:
+                upsert_table(batch, name, ["station_id", "date"], (), ["date"], root)
     return spark.table(name)
 
 
@@ -99,7 +125,7 @@ def archive_to_trips(records: DataFrame, name: str = "trips", root: str | None =
     ids, so loading a month again leaves the table unchanged.
     """
     spark = records.sparkSession
-    for i, label in enumerate(_batches(records, "archive")):
-        batch = records.where(F.col("archive") == label)
-        load_trips_batch(batch, name, create=(i == 0), null_safe=True, root=root)
+    with staged_batches(records, "archive") as batches:
+        for i, (_, batch) in enumerate(batches):
+            load_trips_batch(batch, name, create=(i == 0), null_safe=True, root=root)
     return spark.table(name)

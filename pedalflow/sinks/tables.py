@@ -137,9 +137,25 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return merge_rows(target, source, keys, null_safe_keys)
 
 
-def _partition_values(source: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
-    """Distinct partition values of a batch: one small row per touched partition."""
-    return [tuple(r) for r in source.select(*partition_by).distinct().collect()]
+def batch_profile(source: DataFrame, keys: Sequence[str], null_safe_keys: Sequence[str] = (),
+                  partition_by: Sequence[str] = ()) -> tuple[list[tuple], bool]:
+    """One aggregation over a batch: the partitions it touches, and whether a key
+    that can match a stored row occurs more than once in it.
+
+    Keys are counted with a partial aggregation, then folded to one small row
+    per partition, so only the partition list reaches the driver.  A key with
+    a NULL in a plainly compared column matches nothing and never counts as a
+    repeat.
+    """
+    plain = [k for k in keys if k not in null_safe_keys]
+    can_match = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in plain], F.lit(True))
+    extra = [c for c in partition_by if c not in keys]
+    per_key = source.groupBy(*keys, *extra).agg(
+        F.count(F.lit(1)).alias("_n"), F.first(can_match).alias("_can_match"))
+    repeat = ((F.col("_n") > 1) & F.col("_can_match")).cast("int")
+    rows = per_key.groupBy(*partition_by).agg(F.max(repeat).alias("_repeat")).collect()
+    touched = [tuple(r[c] for c in partition_by) for r in rows]
+    return touched, any(r["_repeat"] == 1 for r in rows)
 
 
 def _partition_filter(partition_by: Sequence[str], values: list[tuple]) -> Column:
@@ -165,10 +181,13 @@ def upsert_table(source: DataFrame, name: str, keys: Sequence[str],
     path = table_location(spark, name, root)
     target = spark.table(name)
     source = source.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
+    touched, repeats = batch_profile(source, keys, null_safe_keys, partition_by)
     if partition_by:
-        touched = _partition_values(source, partition_by)
         target = target.where(_partition_filter(partition_by, touched))
-    merged = upsert(target, source, keys, null_safe_keys)
+    if repeats:
+        # Only a key repeated in the batch can match one stored row twice.
+        check_single_match(target, source, keys, null_safe_keys)
+    merged = merge_rows(target, source, keys, null_safe_keys)
     if partition_by:
         # Dynamic partition overwrite writes every task's output to a staging
         # folder and swaps the touched partitions in only at job commit, after

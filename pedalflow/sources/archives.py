@@ -5,8 +5,9 @@ happens in two steps that both run on the executors:
 
 1. ``read_zip_lines`` opens each archive in a Python task (ZIP has no Spark
    codec) and yields the text lines of every member as rows
-   ``(archive, member, line_no, line)``.  A ZIP cannot be split, so the
-   parallelism is one task per archive; rows leave in bounded chunks.
+   ``(archive, member, line_no, line)``.  A ZIP cannot be split, so unzipping
+   runs one task per archive, with rows leaving in bounded chunks; the lines
+   are then rebalanced so that parsing spreads over the whole cluster.
 2. ``archive_records`` turns those lines into typed trip records with
    built-in expressions: header names are cleaned per member and every record
    is mapped to the 13 trip columns by its member's header.
@@ -83,7 +84,12 @@ def read_zip_lines(spark: SparkSession, path: str) -> DataFrame:
         .load(path)
         .select("path", "content")
     )
-    return files.mapInPandas(_unzip_lines, LINE_SCHEMA)
+    return _unzip(files)
+
+
+def _unzip(files: DataFrame) -> DataFrame:
+    """Lines of ``(path, content)`` archive rows, spread evenly for the parse."""
+    return files.mapInPandas(_unzip_lines, LINE_SCHEMA).hint("rebalance")
 
 
 def read_months(spark: SparkSession, root: str, first_month: str | None = None,
@@ -106,7 +112,7 @@ def read_months(spark: SparkSession, root: str, first_month: str | None = None,
         files = files.where(month_no >= F.lit(_month_number(first_month)))
     if last_month:
         files = files.where(month_no <= F.lit(_month_number(last_month)))
-    return files.select("path", "content").mapInPandas(_unzip_lines, LINE_SCHEMA)
+    return _unzip(files.select("path", "content"))
 
 
 def _month_number(month: str) -> int:
@@ -177,7 +183,14 @@ def member_headers(lines: DataFrame) -> DataFrame:
     if clashes:
         bad = ", ".join(f"{r['archive']}:{r['member']}" for r in clashes)
         raise ValueError(f"header names collide after cleaning in {bad}")
-    return headers
+    # The field position of every trip column is resolved here, once per file,
+    # so records only index their fields instead of searching the header.
+    positions = [F.array_position("names", c).cast("int").alias(_position(c)) for c in TRIP_COLUMNS]
+    return headers.select("archive", "member", "names", *positions)
+
+
+def _position(column: str) -> str:
+    return f"pos_{column}"
 
 
 def archive_records(lines: DataFrame, first_month: str | None = None,
@@ -199,12 +212,12 @@ def archive_records(lines: DataFrame, first_month: str | None = None,
     fields = joined.select(
         "archive",
         _split_csv(F.col("line")).alias("fields"),
-        "names",
+        *[_position(c) for c in TRIP_COLUMNS],
     )
 
     def field(name: str) -> Column:
-        pos = F.array_position(F.col("names"), name)
-        value = F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1)).cast("int")))
+        pos = F.col(_position(name))
+        value = F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
         return F.nullif(value, F.lit(""))
 
     typed = fields.select(

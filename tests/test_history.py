@@ -166,3 +166,38 @@ def test_quality_report(spark):
     assert hist.history_quality_report(nulls).first()["passed"] is True
     neg = nulls.withColumn("num_docks_available", F.lit(-1))
     assert hist.history_quality_report(neg).first()["negative_counts"] == 2
+
+
+def test_hot_station_in_one_minute_spreads_over_chunks(spark):
+    rng = random.Random(5)
+    at = dt.datetime(2024, 3, 1, 8, 0, tzinfo=UTC)
+    rows = []
+    # one station holds most rows, all ingested in the same minute, with many exact copies
+    for i in range(900):
+        bikes = rng.choice([0, 0, 1, None])
+        rows.append(("hot", bikes, 4, f"2024-03-01T07:{rng.randrange(60):02d}:00", at, 0.0))
+        if i % 3 == 0:
+            rows.append(rows[-1])
+    rows += rows_for("cold", [0, 1, 0, 0])
+    df = spark.createDataFrame(rows, HIST_DDL).repartition(5)
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chunks = hist._in_order_chunks(df).where(F.col("station_id") == "hot").select("chunk").distinct().count()
+        assert chunks > 1
+        got = [(r["station_id"], r["event_time"], r["num_bikes_available"], r["down_duration"])
+               for r in hist.with_down_count(df).collect()]
+        episodes = {r["station_id"]: (r["episodes"], r["down_rows"]) for r in hist.outage_episodes(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    expected, expected_episodes = [], {}
+    for station, rs in brute_history(rows).items():
+        count = 0
+        for r in rs:
+            count += 1 if r[1] == 0 else 0
+            expected.append((station, r[3], r[1], count))
+        seq = [r[1] for r in rs if r[1] is not None]
+        runs = sum(1 for k, _ in itertools.groupby(seq, key=lambda b: b == 0) if k)
+        expected_episodes[station] = (runs, sum(1 for b in seq if b == 0))
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    assert episodes == expected_episodes
