@@ -20,7 +20,7 @@ from pedalflow.functions.time import epoch_seconds_to_date
 from pedalflow.operators.trips import with_year_month
 from pedalflow.schemas import STATUS_ARCHIVE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
 from pedalflow.session import remove_scratch, scratch_path
-from pedalflow.sinks.tables import append_table, replace_table, upsert_table
+from pedalflow.sinks.tables import BatchProfile, append_table, batch_profiles, replace_table, upsert_table
 
 #: Station id columns that may compare NULL-safely in the trip key.
 NULLABLE_TRIP_KEYS = ["start_station_id", "end_station_id"]
@@ -35,8 +35,9 @@ def _batches(df: DataFrame, column: str) -> list:
 
 
 @contextmanager
-def staged_batches(df: DataFrame, column: str) -> Iterator[list[tuple[object, DataFrame]]]:
-    """``(label, rows)`` for every non-NULL value of ``column``, ascending.
+def staged_batches(df: DataFrame, column: str) -> Iterator[tuple[DataFrame, list[tuple[object, DataFrame]]]]:
+    """The staged rows, and ``(label, rows)`` for every non-NULL value of
+    ``column`` in ascending order.
 
     ``df`` is written once, partitioned by ``column``, into a fresh folder under
     the shared checkpoint folder; each batch's rows are a pruned read of its own
@@ -49,7 +50,7 @@ def staged_batches(df: DataFrame, column: str) -> Iterator[list[tuple[object, Da
     try:
         staged = spark.read.schema(df.schema).parquet(path)
         labels = _batches(staged, column)
-        yield [(label, staged.where(F.col(column) == label)) for label in labels]
+        yield staged, [(label, staged.where(F.col(column) == label)) for label in labels]
     finally:
         remove_scratch(spark, path)
 
@@ -63,13 +64,25 @@ def write_staged(records: DataFrame, root: str) -> None:
 
 
 def load_trips_batch(batch: DataFrame, name: str, create: bool, null_safe: bool = False,
-                     root: str | None = None) -> DataFrame:
+                     root: str | None = None, profile: BatchProfile | None = None) -> DataFrame:
     """Loads one batch of trips: creates the table, or upserts on the trip key."""
     rows = with_year_month(batch.select(*TRIP_COLUMNS))
     if create:
         return replace_table(rows, name, root, TRIP_PARTITIONS)
     return upsert_table(rows, name, TRIP_KEY, NULLABLE_TRIP_KEYS if null_safe else (),
-                        TRIP_PARTITIONS, root)
+                        TRIP_PARTITIONS, root, profile)
+
+
+def _load_trip_batches(trips: DataFrame, batch_column: str, name: str, null_safe: bool,
+                       root: str | None) -> None:
+    """Stages ``trips`` by ``batch_column``, profiles every batch in one job, then
+    creates the table from the first batch and upserts each later one."""
+    keys = NULLABLE_TRIP_KEYS if null_safe else ()
+    with staged_batches(trips.select(*TRIP_COLUMNS, batch_column), batch_column) as (staged, batches):
+        profiles = batch_profiles(with_year_month(staged), TRIP_KEY, keys, TRIP_PARTITIONS, [batch_column])
+        for i, (label, batch) in enumerate(batches):
+            load_trips_batch(batch, name, create=(i == 0), null_safe=null_safe, root=root,
+                             profile=profiles.get((label,), ([], False)))
 
 
 def load_trips(trips: DataFrame, name: str = "trips", batch_column: str = "archive_month",
@@ -82,11 +95,8 @@ def load_trips(trips: DataFrame, name: str = "trips", batch_column: str = "archi
     update instead of duplicating.  The table is partitioned by integer
     ``year`` and ``month`` of ``started_at``.
     """
-    spark = trips.sparkSession
-    with staged_batches(trips, batch_column) as batches:
-        for i, (_, batch) in enumerate(batches):
-            load_trips_batch(batch, name, create=(i == 0), null_safe=null_safe, root=root)
-    return spark.table(name)
+    _load_trip_batches(trips, batch_column, name, null_safe, root)
+    return trips.sparkSession.table(name)
 
 
 def status_date(last_updated: str = "last_updated"):
@@ -108,13 +118,15 @@ def load_station_status(exports: DataFrame, name: str = "station_status",
     upserted on (station_id, date) with plain equality.  Partitioned by date.
     """
     spark = exports.sparkSession
-    with staged_batches(exports.select(file_column, *STATUS_ARCHIVE_COLUMNS), file_column) as batches:
-        for i, (_, rows) in enumerate(batches):
+    keys = ["station_id", "date"]
+    with staged_batches(exports.select(file_column, *STATUS_ARCHIVE_COLUMNS), file_column) as (staged, batches):
+        profiles = batch_profiles(staged.withColumn("date", status_date()), keys, (), ["date"], [file_column])
+        for i, (label, rows) in enumerate(batches):
             batch = rows.select(*STATUS_ARCHIVE_COLUMNS, status_date().alias("date"))
             if i == 0:
                 replace_table(batch, name, root, ["date"])
             else:
-                upsert_table(batch, name, ["station_id", "date"], (), ["date"], root)
+                upsert_table(batch, name, keys, (), ["date"], root, profiles.get((label,), ([], False)))
     return spark.table(name)
 
 
@@ -124,8 +136,5 @@ def archive_to_trips(records: DataFrame, name: str = "trips", root: str | None =
     One batch per archive in ascending order, upserted with NULL-safe station
     ids, so loading a month again leaves the table unchanged.
     """
-    spark = records.sparkSession
-    with staged_batches(records, "archive") as batches:
-        for i, (_, batch) in enumerate(batches):
-            load_trips_batch(batch, name, create=(i == 0), null_safe=True, root=root)
-    return spark.table(name)
+    _load_trip_batches(records, "archive", name, True, root)
+    return records.sparkSession.table(name)

@@ -90,24 +90,27 @@ def _key_condition(t: DataFrame, s: DataFrame, keys: Sequence[str],
 
 
 def check_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                       null_safe_keys: Sequence[str] = ()) -> None:
+                       null_safe_keys: Sequence[str] = (), known_repeats: bool = False) -> None:
     """Raises ``MergeConflictError`` when two source rows match one target row.
 
-    Only keys repeated in the source can conflict; they are usually none, so
-    the join with the target runs on a tiny side.
+    Only keys repeated in the source can conflict; they are usually few, so
+    the join with the target runs on a small side.  ``known_repeats`` skips the
+    first look for repeated keys when a batch profile already found some.
     """
     plain = [k for k in keys if k not in null_safe_keys]
     repeated = source.groupBy(*keys).count().where(F.col("count") > 1)
     for k in plain:
         repeated = repeated.where(F.col(k).isNotNull())
     repeated = repeated.drop("count").cache()
-    if repeated.limit(1).count() == 0:
-        return
-    t = target.select(*keys)
-    hits = t.join(repeated, _key_condition(t, repeated, keys, null_safe_keys), "left_semi")
-    if hits.limit(1).count() > 0:
-        sample = hits.first()
-        raise MergeConflictError(f"several source rows match the stored row with key {sample.asDict()}")
+    try:
+        if not known_repeats and repeated.limit(1).count() == 0:
+            return
+        t = target.select(*keys)
+        hits = t.join(repeated, _key_condition(t, repeated, keys, null_safe_keys), "left_semi").limit(1).collect()
+        if hits:
+            raise MergeConflictError(f"several source rows match the stored row with key {hits[0].asDict()}")
+    finally:
+        repeated.unpersist()
 
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -137,25 +140,40 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return merge_rows(target, source, keys, null_safe_keys)
 
 
-def batch_profile(source: DataFrame, keys: Sequence[str], null_safe_keys: Sequence[str] = (),
-                  partition_by: Sequence[str] = ()) -> tuple[list[tuple], bool]:
-    """One aggregation over a batch: the partitions it touches, and whether a key
-    that can match a stored row occurs more than once in it.
+#: What an upsert needs to know about a batch before it merges: the partition
+#: values it touches, and whether a key that can match a stored row repeats.
+BatchProfile = tuple[list[tuple], bool]
+
+
+def batch_profiles(source: DataFrame, keys: Sequence[str], null_safe_keys: Sequence[str] = (),
+                   partition_by: Sequence[str] = (), batch_by: Sequence[str] = ()) -> dict[tuple, BatchProfile]:
+    """``BatchProfile`` of every batch (rows sharing ``batch_by``) in one aggregation.
 
-    Keys are counted with a partial aggregation, then folded to one small row
-    per partition, so only the partition list reaches the driver.  A key with
-    a NULL in a plainly compared column matches nothing and never counts as a
-    repeat.
+    Keys are counted per batch with a partial aggregation, then folded to one
+    small row per batch and partition, so only those rows reach the driver.  A
+    key with a NULL in a plainly compared column matches nothing and never
+    counts as a repeat.
     """
     plain = [k for k in keys if k not in null_safe_keys]
     can_match = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in plain], F.lit(True))
     extra = [c for c in partition_by if c not in keys]
-    per_key = source.groupBy(*keys, *extra).agg(
+    per_key = source.groupBy(*batch_by, *keys, *extra).agg(
         F.count(F.lit(1)).alias("_n"), F.first(can_match).alias("_can_match"))
     repeat = ((F.col("_n") > 1) & F.col("_can_match")).cast("int")
-    rows = per_key.groupBy(*partition_by).agg(F.max(repeat).alias("_repeat")).collect()
-    touched = [tuple(r[c] for c in partition_by) for r in rows]
-    return touched, any(r["_repeat"] == 1 for r in rows)
+    rows = per_key.groupBy(*batch_by, *partition_by).agg(F.max(repeat).alias("_repeat")).collect()
+    out: dict[tuple, BatchProfile] = {}
+    for r in rows:
+        touched, repeats = out.get(tuple(r[c] for c in batch_by), ([], False))
+        touched.append(tuple(r[c] for c in partition_by))
+        out[tuple(r[c] for c in batch_by)] = (touched, repeats or r["_repeat"] == 1)
+    return out
+
+
+def batch_profile(source: DataFrame, keys: Sequence[str], null_safe_keys: Sequence[str] = (),
+                  partition_by: Sequence[str] = ()) -> BatchProfile:
+    """One aggregation over a batch: the partitions it touches, and whether a key
+    that can match a stored row occurs more than once in it."""
+    return batch_profiles(source, keys, null_safe_keys, partition_by).get((), ([], False))
 
 
 def _partition_filter(partition_by: Sequence[str], values: list[tuple]) -> Column:
@@ -168,12 +186,14 @@ def _partition_filter(partition_by: Sequence[str], values: list[tuple]) -> Colum
 
 def upsert_table(source: DataFrame, name: str, keys: Sequence[str],
                  null_safe_keys: Sequence[str] = (), partition_by: Sequence[str] = (),
-                 root: str | None = None) -> DataFrame:
+                 root: str | None = None, profile: BatchProfile | None = None) -> DataFrame:
     """Creates table ``name`` from ``source``, or upserts ``source`` into it.
 
     With ``partition_by`` the key must determine the partition: only the
     partitions present in ``source`` are read, merged and rewritten, and all
-    others stay as they are.  On a conflict nothing is written.
+    others stay as they are.  On a conflict nothing is written.  A backfill
+    passes each batch's ``profile`` from ``batch_profiles``; otherwise it is
+    computed here.
     """
     spark = source.sparkSession
     if not spark.catalog.tableExists(name):
@@ -181,12 +201,13 @@ def upsert_table(source: DataFrame, name: str, keys: Sequence[str],
     path = table_location(spark, name, root)
     target = spark.table(name)
     source = source.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
-    touched, repeats = batch_profile(source, keys, null_safe_keys, partition_by)
+    touched, repeats = profile if profile is not None else batch_profile(
+        source, keys, null_safe_keys, partition_by)
     if partition_by:
         target = target.where(_partition_filter(partition_by, touched))
     if repeats:
         # Only a key repeated in the batch can match one stored row twice.
-        check_single_match(target, source, keys, null_safe_keys)
+        check_single_match(target, source, keys, null_safe_keys, known_repeats=True)
     merged = merge_rows(target, source, keys, null_safe_keys)
     if partition_by:
         # Dynamic partition overwrite writes every task's output to a staging
