@@ -48,7 +48,13 @@ def trip_kpis(trips: DataFrame) -> DataFrame:
     )
 
 
-def approx_trip_kpis(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
+#: Relative standard error of the approximate distinct counts.  0.015 gives
+#: sketches of 2^13 registers (about 1.15% error), so a 5% miss is a rare
+#: event; halving it would quadruple the sketch and its fixed cost per task.
+DISTINCT_RSD = 0.015
+
+
+def approx_trip_kpis(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """``trip_kpis`` with HyperLogLog++ distinct counts (relative std. error ``rsd``).
 
     Distinct counts merge fixed-size sketches instead of shuffling every value,

@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pedalflow.operators import quality, trip_stats, warehouse
 from pedalflow.operators.trips import filter_trips
@@ -151,3 +152,20 @@ def test_od_matrix_wide_fills_zero(spark):
     df = spark.createDataFrame([t("a", D0, 1, "X", "Y"), t("b", D0, 1, "Y", "X.1")], DDL)
     rows = {r["start_station_name"]: r.asDict() for r in trip_stats.od_matrix_wide(df).collect()}
     assert rows["X"]["Y"] == 1 and rows["X"]["X.1"] == 0 and rows["Y"]["X.1"] == 1
+
+
+def test_approx_distinct_counts_stay_within_five_percent(spark):
+    ids = spark.range(60000)
+    df = ids.select(
+        F.when(F.col("id") % 50 == 0, F.lit(None)).otherwise(F.format_string("r%06d", F.col("id") % 40000))
+        .alias("ride_id"),
+        F.lit("2024-01-01 08:00:00").cast("timestamp_ntz").alias("started_at"),
+        F.lit("2024-01-01 08:10:00").cast("timestamp_ntz").alias("ended_at"),
+        F.format_string("station %d", F.col("id") % 3000).alias("start_station_name"),
+    )
+    exact = trip_stats.trip_kpis(df).first()
+    approx = trip_stats.approx_trip_kpis(df).first()
+    assert approx["total_trips"] == exact["total_trips"] == 60000
+    assert approx["avg_duration_min"] == 10.0
+    for c in ("stations", "unique_rides"):
+        assert abs(approx[c] / exact[c] - 1) < 0.05, (c, approx[c], exact[c])
