@@ -14,7 +14,8 @@ keys and cuts them into chunks of similar size, so a hot station, an hour
 holding a whole stream backlog, or a pile of identical copies all spread over
 many tasks.  Each chunk is counted on its own, and a small per-(station,
 chunk) table carries the counts across chunks.  No task ever holds more than
-one chunk.
+one chunk.  Where the rows and the per-chunk table both read the chunks, the
+chunked rows are checkpointed once so both see the same boundaries.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.stations import status_color
 from pedalflow.functions.time import utc_hour
+from pedalflow.session import checkpoint_dir
 
 ORDER_COLUMNS = ["ingest_time", "event_time", "num_bikes_available", "num_docks_available"]
 
@@ -118,17 +120,27 @@ def snapshot_as_of(history: DataFrame, at: datetime | Column) -> DataFrame:
 
 # ---------------------------------------------------------------- running counts and runs
 
-def _in_order_chunks(rows: DataFrame) -> DataFrame:
+def _in_order_chunks(rows: DataFrame, shared: bool = False) -> DataFrame:
     """``rows`` range-partitioned on (station, history order, row id), with the
     partition index as ``chunk``.
 
     Chunks of one station are consecutive in history order.  The row id makes
     every sort key distinct, so even identical rows can fall into different
     chunks; it is stable when a task is rerun because the scan's partitions are.
+
+    Range boundaries come from a sample, so two separate range shuffles of the
+    same rows may cut them differently.  When the chunks are ``shared`` by two
+    branches of one plan, they are therefore written once to the shared
+    checkpoint folder and every branch (and every retried task) reads that
+    one assignment.
     """
     keyed = rows.withColumn("_row", F.monotonically_increasing_id())
     ranged = keyed.repartitionByRange(*_chunk_order())
-    return ranged.withColumn("chunk", F.spark_partition_id())
+    chunks = ranged.withColumn("chunk", F.spark_partition_id())
+    if not shared:
+        return chunks
+    checkpoint_dir(rows.sparkSession)
+    return chunks.checkpoint(eager=True)
 
 
 def _chunk_order() -> list[Column]:
@@ -151,21 +163,19 @@ def with_down_count(history: DataFrame) -> DataFrame:
     station), which adaptive execution broadcasts once its size is known.
     """
     is_down = F.coalesce(F.col("num_bikes_available") == 0, F.lit(False))
-    chunks = _in_order_chunks(history.withColumn("is_down", is_down))
+    chunks = _in_order_chunks(history.withColumn("is_down", is_down), shared=True)
     running = _within_chunk().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = chunks.withColumn("inner_count", F.sum(F.col("is_down").cast("long")).over(running))
 
-    # The chunk totals are summed straight from the range-partitioned rows
-    # (map-side partial sums, a tiny shuffle), so that exchange is reused and
-    # the rows are read, parsed and range-shuffled once.
+    # The chunk totals are summed straight from the checkpointed chunks
+    # (map-side partial sums, a tiny shuffle), so the rows are read, parsed and
+    # range-shuffled once.
     per_chunk = chunks.groupBy("station_id", "chunk").agg(
         F.sum(F.col("is_down").cast("long")).alias("chunk_down"))
     before = Window.partitionBy("station_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
         F.col("station_id").alias("o_station"), F.col("chunk").alias("o_chunk"),
         F.coalesce(F.sum("chunk_down").over(before), F.lit(0)).alias("offset"))
-    # A NULL-safe condition keeps the optimizer from adding a NOT NULL filter to
-    # one side only, so both sides share the same shuffle of the parsed rows.
     cond = counted["station_id"].eqNullSafe(offsets["o_station"]) & (counted["chunk"] == offsets["o_chunk"])
     joined = counted.join(offsets, cond, "left")
     total = F.when(F.col("station_id").isNotNull(), F.col("offset") + F.col("inner_count"))

@@ -84,12 +84,16 @@ def with_demand_features(df: DataFrame, weekday: str = "weekday", hour: str = "h
 
 
 def _in_list(c: Column, values: Sequence) -> Column:
-    """``c IN values`` where a listed NULL matches NULL; an empty list matches nothing."""
+    """Filter ``c IN values`` where a listed NULL matches NULL; an empty list matches nothing.
+
+    Meant for ``where``: a NULL result drops the row like false, and the plain
+    ``IN`` / ``IS NULL`` form reaches the Parquet reader as a pushed filter.
+    """
     present = [v for v in values if v is not None]
     cond = c.isin(present) if present else F.lit(False)
     if any(v is None for v in values):
         cond = cond | c.isNull()
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filter_trips(trips: DataFrame, rider_types: Sequence[str | None],
