@@ -30,14 +30,21 @@ TRIP_PARTITIONS = ["year", "month"]
 
 
 def _batches(df: DataFrame, column: str) -> list:
-    """Distinct batch labels in ascending order (one small row per batch)."""
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+    """Distinct batch labels in ascending order (one small row per batch).
+
+    A row without a label belongs to no batch; rather than leave it out of the
+    table unnoticed, the load stops.
+    """
+    labels = [r[0] for r in df.select(column).distinct().collect()]
+    if any(label is None for label in labels):
+        raise ValueError(f"rows with a NULL {column} belong to no batch")
+    return sorted(labels)
 
 
 @contextmanager
 def staged_batches(df: DataFrame, column: str) -> Iterator[tuple[DataFrame, list[tuple[object, DataFrame]]]]:
-    """The staged rows, and ``(label, rows)`` for every non-NULL value of
-    ``column`` in ascending order.
+    """The staged rows, and ``(label, rows)`` for every value of ``column`` in
+    ascending order (a NULL value stops the load).
 
     ``df`` is written once, partitioned by ``column``, into a fresh folder under
     the shared checkpoint folder; each batch's rows are a pruned read of its own

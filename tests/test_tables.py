@@ -156,3 +156,11 @@ def test_station_status_upsert_and_dates(spark):
         ("4", "2024-02-30T10:00:00", "", "1", "1", None),
     ], key=repr)
     assert got == expected
+
+
+def test_rows_without_a_batch_stop_the_load(spark):
+    d = dt.datetime(2024, 1, 5, 8, 0)
+    rows = [trip("a", d, "1", "2"), trip("b", d, "1", "3")[:13] + (None,)]
+    df = spark.createDataFrame(rows, TRIP_DDL)
+    with pytest.raises(ValueError, match="NULL archive_month"):
+        loads.load_trips(df, "trips_with_unlabelled_rows")
