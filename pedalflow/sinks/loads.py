@@ -41,22 +41,32 @@ def _batches(df: DataFrame, column: str) -> list:
     return sorted(labels)
 
 
+#: Fewest batches for which a load stages its input instead of filtering it
+#: once per batch: staging costs one extra write, filtering one scan per batch.
+STAGE_FROM_BATCHES = 3
+
+
 @contextmanager
 def staged_batches(df: DataFrame, column: str) -> Iterator[tuple[DataFrame, list[tuple[object, DataFrame]]]]:
-    """The staged rows, and ``(label, rows)`` for every value of ``column`` in
+    """The rows to load, and ``(label, rows)`` for every value of ``column`` in
     ascending order (a NULL value stops the load).
 
-    ``df`` is written once, partitioned by ``column``, into a fresh folder under
-    the shared checkpoint folder; each batch's rows are a pruned read of its own
-    partition.  Hot batches are split by adaptive execution on the write.  The
-    folder is removed when the block ends.
+    With several batches (a backfill), ``df`` is written once, partitioned by
+    ``column``, into a fresh folder under the shared checkpoint folder; each
+    batch's rows are then a pruned read of its own partition instead of another
+    scan of the whole input.  Hot batches are split by adaptive execution on the
+    write.  The folder is removed when the block ends.  A run with one or two
+    batches reads ``df`` directly.
     """
+    labels = _batches(df, column)
+    if len(labels) < STAGE_FROM_BATCHES:
+        yield df, [(label, df.where(F.col(column) == label)) for label in labels]
+        return
     spark = df.sparkSession
     path = scratch_path(spark, f"batches-{column}")
     df.hint("rebalance", column).write.partitionBy(column).parquet(path)
     try:
         staged = spark.read.schema(df.schema).parquet(path)
-        labels = _batches(staged, column)
         yield staged, [(label, staged.where(F.col(column) == label)) for label in labels]
     finally:
         remove_scratch(spark, path)
