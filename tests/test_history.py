@@ -47,7 +47,7 @@ def random_rows(seed=3):
     rng = random.Random(seed)
     rows = []
     base = dt.datetime(2024, 3, 1, tzinfo=UTC)
-    # a hot station spanning many hour buckets, and a few small ones
+    # a hot station spanning many hours, and a few small ones
     for station, n in [("hot", 600), ("s1", 40), ("s2", 25), (None, 10)]:
         for i in range(n):
             minute = rng.randrange(0, 60 * 30)
