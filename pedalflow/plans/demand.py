@@ -1,4 +1,4 @@
-"""The hourly demand model jobs."""
+"""The hourly demand model jobs: training saves the model, prediction loads it."""
 
 from __future__ import annotations
 
@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators import demand
 from pedalflow.plans.common import state_dir, trips
+from pedalflow.session import path_exists
+
+
+def model_path(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
+    """Where the model trained on ``data_dir`` with ``seed`` is kept."""
+    return state_dir(spark, f"models/demand-seed{seed}", data_dir)
 
 
 def train_demand_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Fits the forest on the seeded train split and saves it; returns the training rows."""
     training = demand.demand_training_data(trips(spark, data_dir), seed).cache()
     model = demand.fit_demand_model(training, seed)
-    demand.save_model(model, state_dir(spark, "models/demand", data_dir))
+    demand.save_model(model, model_path(spark, data_dir, seed))
     return training
 
 
 def predict_hourly_demand(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Predicted trips for hours 0-23 from the model trained on these trips."""
-    train_demand_model(spark, data_dir, seed)
-    model = demand.load_model(state_dir(spark, "models/demand", data_dir))
-    return demand.predict_hourly_demand(spark, model)
+    """Predicted trips for hours 0-23 from the model ``train_demand_model`` saved for
+    these trips and seed; the model is trained first when none is saved yet."""
+    path = model_path(spark, data_dir, seed)
+    if not path_exists(spark, path):
+        train_demand_model(spark, data_dir, seed)
+    return demand.predict_hourly_demand(spark, demand.load_model(path))

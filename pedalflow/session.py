@@ -77,3 +77,10 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
         fs.delete(hadoop_path, True)
     except AttributeError:
         pass
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from pedalflow.operators import demand
+from pedalflow.plans import demand as jobs
+from pedalflow.session import path_exists
+from tests.conftest import data_root
 
 DDL = "ride_id string, started_at timestamp_ntz"
 
@@ -28,3 +32,17 @@ def test_predictions_are_repeatable_and_bounded(spark):
     assert all(lo <= r["predicted_trips"] <= hi for r in preds)
     again = demand.predict_hourly_demand(spark, demand.fit_demand_model(training, seed=7)).orderBy("hour").collect()
     assert [r["predicted_trips"] for r in again] == [r["predicted_trips"] for r in preds]
+
+
+def test_prediction_uses_the_saved_model(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    path = jobs.model_path(spark, folder, seed=11)
+    assert not path_exists(spark, path)
+    first = [tuple(r) for r in jobs.predict_hourly_demand(spark, folder, seed=11).orderBy("hour").collect()]
+    assert path_exists(spark, path) and len(first) == 24
+    saved = demand.predict_hourly_demand(spark, demand.load_model(path)).orderBy("hour").collect()
+    assert [tuple(r) for r in saved] == first
+    training = jobs.train_demand_model(spark, folder, seed=11).collect()
+    lo, hi = min(r["trips"] for r in training), max(r["trips"] for r in training)
+    again = [tuple(r) for r in jobs.predict_hourly_demand(spark, folder, seed=11).orderBy("hour").collect()]
+    assert again == first and all(lo <= p <= hi for _, p in again)
