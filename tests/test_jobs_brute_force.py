@@ -10,7 +10,7 @@ import re
 import duckdb
 import pytest
 
-from pedalflow.plans import loads
+from pedalflow.plans import loads, trips
 from pedalflow.schemas import TRIP_COLUMNS
 from tests.conftest import data_root
 
@@ -161,3 +161,19 @@ def test_archive_load_matches_replay_and_rerun_is_stable(spark, folder):
     assert first == expected
     second = sorted((tuple(r) for r in loads.archive_to_trips(spark, folder, name="archive_rerun").collect()), key=repr)
     assert first == second
+
+
+def test_wide_od_matrix_matches_counted_pairs(spark, folder):
+    counts = {}
+    for row in _rows(folder, "trip_rows"):
+        start, end = row[TRIP_COLUMNS.index("start_station_name")], row[TRIP_COLUMNS.index("end_station_name")]
+        if start is not None and end is not None:
+            counts[(start, end)] = counts.get((start, end), 0) + 1
+    starts = sorted({s for s, _ in counts})
+    ends = sorted({e for _, e in counts}, key=lambda n: n.encode())
+    wide = trips.od_matrix_wide(spark, folder)
+    assert wide.columns == ["start_station_name"] + ends
+    got = {r[0]: r for r in wide.collect()}
+    assert sorted(got) == starts
+    for s in starts:
+        assert list(got[s][1:]) == [counts.get((s, e), 0) for e in ends], s
