@@ -14,13 +14,11 @@ def ingest_trip_archives(spark: SparkSession, data_dir: str, first_month: str |
     """Reads every CSV member of the landed archives in the month range, types the
     records and appends them to the staging folder partitioned by year and month.
 
-    Returns the records of this run as a lazy DataFrame (recomputed from the
-    archives when read, rather than held in memory).
+    Returns the records of this run, read back from the files it staged.
     """
     lines = table(spark, data_dir, "archive_lines")
     records = archive_records(lines, first_month, last_month)
-    loads.write_staged(records, staging or state_dir(spark, "staged_trips", data_dir))
-    return records
+    return loads.write_staged(records, staging or state_dir(spark, "staged_trips", data_dir))
 
 
 def load_trips(spark: SparkSession, data_dir: str, name: str = "trips") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions.time import epoch_seconds_to_date
 from pedalflow.operators.trips import with_year_month
 from pedalflow.schemas import STATUS_ARCHIVE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
-from pedalflow.session import remove_scratch, scratch_path
+from pedalflow.session import path_exists, remove_scratch, scratch_path
 from pedalflow.sinks.tables import BatchProfile, append_table, batch_profiles, replace_table, upsert_table
 
 #: Station id columns that may compare NULL-safely in the trip key.
@@ -72,12 +72,29 @@ def staged_batches(df: DataFrame, column: str) -> Iterator[tuple[DataFrame, list
         remove_scratch(spark, path)
 
 
-def write_staged(records: DataFrame, root: str) -> None:
-    """Stages typed trip records as Parquet partitioned by text ``year`` and ``month``.
+def write_staged(records: DataFrame, root: str) -> DataFrame:
+    """Stages typed trip records as Parquet partitioned by text ``year`` and
+    ``month``, and returns the rows this run wrote.
 
-    Like the monthly staging job, a rerun appends the rows again.
+    Like the monthly staging job, a rerun appends the rows again.  The rows of
+    this run are read back from exactly the files it added (the folder's files
+    are listed before and after the write, so one writer at a time), which
+    spares parsing the records a second time.
     """
+    spark = records.sparkSession
+    before = set(_staged_files(spark, root, records))
     append_table(records, root, TRIP_PARTITIONS)
+    added = sorted(set(_staged_files(spark, root, records)) - before)
+    if not added:
+        return spark.createDataFrame([], records.schema)
+    return spark.read.schema(records.schema).option("basePath", root).parquet(*added)
+
+
+def _staged_files(spark, root: str, records: DataFrame) -> list[str]:
+    """Data files under the staging folder (none before its first run)."""
+    if not path_exists(spark, root):
+        return []
+    return spark.read.schema(records.schema).parquet(root).inputFiles()
 
 
 def load_trips_batch(batch: DataFrame, name: str, create: bool, null_safe: bool = False,

@@ -83,6 +83,17 @@ def test_ingest_matches_python_csv(spark, folder):
     assert got == expected
 
 
+def test_ingest_rerun_appends_and_returns_its_own_rows(spark, folder, scratch):
+    staging = os.path.join(scratch, "staging-rerun")
+    first = sorted((tuple(r) for r in loads.ingest_trip_archives(spark, folder, staging=staging).collect()), key=repr)
+    second = sorted((tuple(r) for r in loads.ingest_trip_archives(spark, folder, staging=staging).collect()), key=repr)
+    assert second == first and len(first) > 0
+    staged = spark.read.schema("year string, month string, ride_id string").parquet(staging)
+    assert staged.count() == 2 * len(first)
+    assert {(r["year"], r["month"]) for r in staged.select("year", "month").distinct().collect()} == \
+        {(r[13], r[14]) for r in first}
+
+
 def replay(rows, key_of, batch_of, null_safe_idx=()):
     """Sequential MERGE replay with a key index; NULL in a plain key matches nothing."""
     table = []
