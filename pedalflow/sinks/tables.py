@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.session import checkpoint_dir, warehouse_dir
@@ -113,24 +113,39 @@ def check_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str]
         repeated.unpersist()
 
 
+#: Text of the error a merge raises on a stored row that two batch rows match.
+CONFLICT_MESSAGE = "several batch rows match the stored row with key "
+
+
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
-               null_safe_keys: Sequence[str] = ()) -> DataFrame:
+               null_safe_keys: Sequence[str] = (), fail_on_conflict: bool = False) -> DataFrame:
     """The rows of ``target`` after MERGE with ``source`` on ``keys``.
 
     Matched target rows take all source values (every duplicate of a matched
     target row is updated), unmatched source rows are inserted, nothing is
     deleted.  Keys listed in ``null_safe_keys`` compare NULL as equal to NULL;
     the others never match a NULL.  One full outer join, shuffled on the keys.
+
+    With ``fail_on_conflict`` every batch row carries how many batch rows share
+    its key (a window on the key, whose shuffle the join reuses), and a stored
+    row matched by such a repeated key raises ``CONFLICT_MESSAGE`` while the
+    rows are computed, so a write of them fails before it commits.
     """
     columns = target.columns
     source = source.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
     t = target.withColumn("_in_target", F.lit(True)).alias("t")
-    s = source.withColumn("_in_source", F.lit(True)).alias("s")
+    s = source.withColumn("_in_source", F.lit(True))
+    if fail_on_conflict:
+        s = s.withColumn("_batch_matches", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    s = s.alias("s")
     joined = t.join(s, _key_condition(t, s, keys, null_safe_keys), "full_outer")
     from_source = F.col("s._in_source").isNotNull()
-    return joined.select(*[
-        F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns
-    ])
+    out = [F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) for c in columns]
+    if fail_on_conflict:
+        conflict = F.col("t._in_target").isNotNull() & (F.col("s._batch_matches") > 1)
+        key_text = F.to_json(F.struct(*[F.col(f"t.{k}").alias(k) for k in keys]))
+        out[0] = F.when(conflict, F.raise_error(F.concat(F.lit(CONFLICT_MESSAGE), key_text))).otherwise(out[0])
+    return joined.select(*[c.alias(name) for c, name in zip(out, columns)])
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -205,22 +220,28 @@ def upsert_table(source: DataFrame, name: str, keys: Sequence[str],
         source, keys, null_safe_keys, partition_by)
     if partition_by:
         target = target.where(_partition_filter(partition_by, touched))
-    if repeats:
-        # Only a key repeated in the batch can match one stored row twice.
-        check_single_match(target, source, keys, null_safe_keys, known_repeats=True)
-    merged = merge_rows(target, source, keys, null_safe_keys)
-    if partition_by:
-        # Dynamic partition overwrite writes every task's output to a staging
-        # folder and swaps the touched partitions in only at job commit, after
-        # all reads of the old files are done, so no checkpoint is needed.
-        writer = (_rebalance(merged, partition_by).write.mode("overwrite").format("parquet")
-                  .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
-    else:
-        # A plain overwrite deletes the folder first, so the merged rows are cut
-        # from the files they were read from.
-        checkpoint_dir(spark)
-        writer = merged.checkpoint(eager=True).write.mode("overwrite").format("parquet")
-    writer.save(path)
+    # Only a key repeated in the batch can match one stored row twice; then the
+    # merge itself checks every match and fails the write before it commits.
+    merged = merge_rows(target, source, keys, null_safe_keys, fail_on_conflict=repeats)
+    try:
+        if partition_by:
+            # Dynamic partition overwrite writes every task's output to a staging
+            # folder and swaps the touched partitions in only at job commit, after
+            # all reads of the old files are done, so no checkpoint is needed.
+            writer = (_rebalance(merged, partition_by).write.mode("overwrite").format("parquet")
+                      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
+        else:
+            # A plain overwrite deletes the folder first, so the merged rows are cut
+            # from the files they were read from.
+            checkpoint_dir(spark)
+            writer = merged.checkpoint(eager=True).write.mode("overwrite").format("parquet")
+        writer.save(path)
+    except Exception as exc:
+        text = str(exc)
+        if CONFLICT_MESSAGE not in text:
+            raise
+        key = text.split(CONFLICT_MESSAGE, 1)[1].split("\n", 1)[0].split(" SQLSTATE", 1)[0]
+        raise MergeConflictError(f"{CONFLICT_MESSAGE.strip()} {key}") from None
     return register(spark, name, path, partitioned=bool(partition_by))
 
 

@@ -164,3 +164,18 @@ def test_rows_without_a_batch_stop_the_load(spark):
     df = spark.createDataFrame(rows, TRIP_DDL)
     with pytest.raises(ValueError, match="NULL archive_month"):
         loads.load_trips(df, "trips_with_unlabelled_rows")
+
+
+def test_conflict_in_partitioned_upsert_fails_inside_the_write(spark):
+    name = "conflict_partitioned"
+    replace_table(spark.createDataFrame([(1, "a", "p1"), (2, "b", "p2")], "k int, v string, p string"),
+                  name, partition_by=["p"])
+    batch = spark.createDataFrame([(2, "x", "p2"), (2, "y", "p2"), (3, "z", "p1")], "k int, v string, p string")
+    with pytest.raises(MergeConflictError, match='"k":2'):
+        upsert_table(batch, name, ["k", "p"], partition_by=["p"])
+    assert sorted(tuple(r) for r in spark.table(name).select("k", "v", "p").collect()) == [(1, "a", "p1"),
+                                                                                        (2, "b", "p2")]
+    # repeated keys that match no stored row are simply inserted
+    fine = spark.createDataFrame([(4, "x", "p1"), (4, "y", "p1")], "k int, v string, p string")
+    upsert_table(fine, name, ["k", "p"], partition_by=["p"])
+    assert spark.table(name).where("k = 4").count() == 2
