@@ -5,18 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count of a side that may be broadcast to every executor.
+#: Most rows a side may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
+#: Most bytes (measured as the side's rows written as JSON text) a side may
+#: have to be broadcast; every executor holds a copy in memory.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def side_size(small: DataFrame) -> tuple[int, int]:
+    """Rows of ``small`` and their size as JSON text, in one aggregation."""
+    row = small.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in small.columns])))), F.lit(0))
+        .alias("bytes"),
+    ).first()
+    return int(row["rows"]), int(row["bytes"])
+
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Joins ``big`` to ``small``, broadcasting ``small`` only when its row count is within ``limit``.
+               limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Joins ``big`` to ``small``, broadcasting ``small`` only when both its row
+    count and its size are within bounds.
 
-    The count runs first (``small`` is cached for it); beyond the limit a
-    shuffle join is planned and adaptive execution handles any skew.
+    The size is measured first (``small`` is cached for it, so it is computed
+    once); beyond either bound a shuffle join is planned and adaptive execution
+    handles any skew.
     """
     small = small.cache()
-    if small.count() <= limit:
+    rows, size = side_size(small)
+    if rows <= limit and size <= byte_limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import functions as F
 
 from pedalflow.operators import history as hist
+from pedalflow.operators.joins import join_small, side_size
 from pedalflow.operators import trip_stats
 from pedalflow.operators.trips import filter_trips, with_year_month
 from pedalflow.plans.common import history, trips
@@ -88,3 +89,15 @@ def test_running_count_branches_read_one_chunk_assignment(spark):
     # neither samples range boundaries of its own
     assert plan.count("Scan ExistingRDD") >= 2 or plan.count("ExistingRDD") >= 2, plan
     assert "rangepartitioning" not in plan.lower()
+
+
+def test_small_sides_are_broadcast_only_within_bounds(spark):
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k").withColumn("name", F.lit("x" * 100))
+    rows, size = side_size(small)
+    assert rows == 10 and size > 10 * 100
+    assert "strategy=broadcast" in plan_text(join_small(big, small, "k"), "extended")
+    # past either bound no broadcast is requested; Spark's own size check decides
+    assert "strategy=broadcast" not in plan_text(join_small(big, small, "k", byte_limit=size - 1), "extended")
+    assert "strategy=broadcast" not in plan_text(join_small(big, small, "k", limit=5), "extended")
+    assert join_small(big, small, "k", limit=5).count() == 10
