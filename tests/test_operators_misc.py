@@ -1,5 +1,6 @@
 """Edge cases of the smaller building blocks: CSV reads, text coercion, staging
-partitions, the history gate and the choice of the newest feed document."""
+partitions, the history gate, the choice of the newest feed document and the
+removal of scratch folders."""
 
 from __future__ import annotations
 
@@ -13,6 +14,7 @@ from pedalflow.operators.board import select_stations
 from pedalflow.operators.quality import DataQualityError, check_history
 from pedalflow.operators.trips import coerce_trips, with_staging_partition, with_trip_date
 from pedalflow.schemas import INFO_DOCUMENT_SCHEMA
+from pedalflow.session import path_exists, remove_scratch, scratch_path
 from pedalflow.sources.feeds import newest_document
 from pedalflow.sources.tables import read_csv
 
@@ -83,3 +85,16 @@ def test_newest_document_skips_broken_bodies_and_breaks_ties_by_id(spark):
 def test_select_stations_matches_names_exactly(spark):
     board = spark.createDataFrame([("1", "Elm St"), ("2", "elm st"), ("3", "Elm St ")], "station_id string, name string")
     assert [r["station_id"] for r in select_stations(board, ["Elm St"]).collect()] == ["1"]
+
+
+def test_scratch_folders_are_the_only_ones_removed(spark, scratch):
+    path = scratch_path(spark, "probe")
+    spark.range(3).write.parquet(path)
+    assert path_exists(spark, path)
+    remove_scratch(spark, path)
+    assert not path_exists(spark, path)
+    outside = os.path.join(scratch, "not_scratch")
+    os.makedirs(outside, exist_ok=True)
+    with pytest.raises(ValueError, match="not a scratch folder"):
+        remove_scratch(spark, outside)
+    assert os.path.isdir(outside)
