@@ -90,12 +90,12 @@ def _key_condition(t: DataFrame, s: DataFrame, keys: Sequence[str],
 
 
 def check_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                       null_safe_keys: Sequence[str] = (), known_repeats: bool = False) -> None:
+                       null_safe_keys: Sequence[str] = ()) -> None:
     """Raises ``MergeConflictError`` when two source rows match one target row.
 
     Only keys repeated in the source can conflict; they are usually few, so
-    the join with the target runs on a small side.  ``known_repeats`` skips the
-    first look for repeated keys when a batch profile already found some.
+    the join with the target runs on a small side.  (``upsert_table`` does the
+    same check inside its write; this one suits a merge that is not written.)
     """
     plain = [k for k in keys if k not in null_safe_keys]
     repeated = source.groupBy(*keys).count().where(F.col("count") > 1)
@@ -103,7 +103,7 @@ def check_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str]
         repeated = repeated.where(F.col(k).isNotNull())
     repeated = repeated.drop("count").cache()
     try:
-        if not known_repeats and repeated.limit(1).count() == 0:
+        if repeated.limit(1).count() == 0:
             return
         t = target.select(*keys)
         hits = t.join(repeated, _key_condition(t, repeated, keys, null_safe_keys), "left_semi").limit(1).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.schemas import TRIP_COLUMNS, TRIP_KEY
 from pedalflow.sinks import loads
-from pedalflow.sinks.tables import MergeConflictError, merge_rows, replace_table, upsert_table
+from pedalflow.sinks.tables import MergeConflictError, merge_rows, replace_table, upsert, upsert_table
 
 TRIP_DDL = ("ride_id string, rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "start_station_name string, start_station_id string, end_station_name string, "
@@ -179,3 +179,14 @@ def test_conflict_in_partitioned_upsert_fails_inside_the_write(spark):
     fine = spark.createDataFrame([(4, "x", "p1"), (4, "y", "p1")], "k int, v string, p string")
     upsert_table(fine, name, ["k", "p"], partition_by=["p"])
     assert spark.table(name).where("k = 4").count() == 2
+
+
+def test_dataframe_upsert_probes_conflicts_without_writing(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k int, v string")
+    clean = spark.createDataFrame([(2, "x"), (None, "m"), (None, "o"), (3, "y")], "k int, v string")
+    assert sorted(map(tuple, upsert(target, clean, ["k"]).collect()), key=repr) == sorted(
+        map(tuple, merge_rows(target, clean, ["k"]).collect()), key=repr)
+    with pytest.raises(MergeConflictError):
+        upsert(target, spark.createDataFrame([(2, "x"), (2, "y")], "k int, v string"), ["k"])
+    with pytest.raises(MergeConflictError):
+        upsert(target, clean, ["k"], ["k"])
