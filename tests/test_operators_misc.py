@@ -1,6 +1,6 @@
 """Edge cases of the smaller building blocks: CSV reads, text coercion, staging
-partitions, the history gate, the choice of the newest feed document and the
-removal of scratch folders."""
+partitions, the history gate, the choice of the newest feed document, table
+reads and views, and the removal of scratch folders."""
 
 from __future__ import annotations
 
@@ -15,8 +15,9 @@ from pedalflow.operators.quality import DataQualityError, check_history
 from pedalflow.operators.trips import coerce_trips, with_staging_partition, with_trip_date
 from pedalflow.schemas import INFO_DOCUMENT_SCHEMA
 from pedalflow.session import path_exists, remove_scratch, scratch_path
+from pedalflow.sinks.tables import register_view
 from pedalflow.sources.feeds import newest_document
-from pedalflow.sources.tables import read_csv
+from pedalflow.sources.tables import read_csv, read_table
 
 HIST_DDL = "station_id string, num_bikes_available int, num_docks_available int"
 
@@ -98,3 +99,14 @@ def test_scratch_folders_are_the_only_ones_removed(spark, scratch):
     with pytest.raises(ValueError, match="not a scratch folder"):
         remove_scratch(spark, outside)
     assert os.path.isdir(outside)
+
+
+def test_tables_are_read_by_path_or_name_and_views_registered(spark, scratch):
+    path = os.path.join(scratch, "read_table_probe")
+    spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").write.mode("overwrite").parquet(path)
+    by_path = read_table(spark, path)
+    assert sorted(tuple(r) for r in by_path.collect()) == [(1, "a"), (2, "b")]
+    view = register_view(by_path.where("k > 1"), "read_table_probe_view")
+    assert [tuple(r) for r in spark.sql("SELECT * FROM read_table_probe_view").collect()] == [(2, "b")]
+    assert [tuple(r) for r in read_table(spark, "read_table_probe_view").collect()] == [(2, "b")]
+    assert view.columns == ["k", "v"]
