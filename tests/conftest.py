@@ -28,6 +28,7 @@ def spark(scratch):
         spark__sql__warehouse__dir=os.path.join(scratch, "warehouse"),
         spark__checkpoint__dir=os.path.join(scratch, "checkpoints"),
         spark__driver__memory="4g",
+        spark__ui__showConsoleProgress="false",
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
