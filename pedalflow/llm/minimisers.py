@@ -19,6 +19,8 @@ from pedalflow.llm.batches import slices, utf8
 
 #: Odd, so that it can be divided by modulo 2^64.
 _FACTOR = 0x9E3779B97F4A7C15
+#: Bytes of rows that are packed at once on their way to other tasks.
+BLOCK_BYTES = 16 << 20
 
 
 class Units(NamedTuple):
@@ -95,6 +97,87 @@ def runs(units: Units, window: int, gram: int) -> Runs:
     return Runs(least[start], start, ends[stop] - ends[start], counts[stop] > counts[start])
 
 
+def sent(rows: DataFrame, schema: str, by: str, *order: str) -> DataFrame:
+    """Brings rows with the same ``by`` (long) into one partition, sorted by ``order``.
+
+    Rows travel in compressed blocks, one for each bucket of keys and few megabytes of
+    rows, which takes about half the space of single rows.
+    """
+    buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= BLOCK_BYTES:
+                yield blocks(held)
+                held = []
+        if held:
+            yield blocks(held)
+
+    def blocks(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        bucket = (mixed(np.asarray(table.column(by)).view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        at = np.argsort(bucket, kind="stable")
+        table, bucket = table.take(pa.array(at)).combine_chunks(), bucket[at]
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        out = []
+        for start, stop in zip(cuts, [*cuts[1:], len(bucket)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(table.slice(start, stop - start))
+            out.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), pa.array(out, pa.binary())], ["bucket", "block"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column("block"):
+                yield from pa.ipc.open_stream(block.as_buffer())
+
+    return (rows.mapInArrow(pack, "bucket int, block binary").repartition("bucket")
+            .mapInArrow(unpack, schema).sortWithinPartitions(*order))
+
+
+def _known_within(ids: np.ndarray, keys: np.ndarray, twice: np.ndarray, across: bool) -> pa.RecordBatch:
+    """Runs of one slice with what the slice itself tells: keys that it repeats are known to be shared.
+
+    Of the runs with one key only the first has to meet those of other slices; the others
+    go by their id, so no bucket fills up with a key that very many texts hold.
+    """
+    order = np.lexsort((ids, keys))
+    ids, keys, known = ids[order], keys[order], twice[order] & (not across)
+    same = keys[1:] == keys[:-1]
+    if across:
+        new = np.append(True, ~same | (ids[1:] != ids[:-1]))[: len(keys)]
+        ids, keys, known = ids[new], keys[new], known[new]
+        same = keys[1:] == keys[:-1]
+    known[1:] |= same
+    known[:-1] |= same
+    first = np.append(True, ~same)[: len(keys)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.where(first, keys, mixed(ids.view(np.uint64)).view(np.int64))), pa.array(first), pa.array(keys),
+         pa.array(ids), pa.array(known)], ["by", "first", "key", "id", "known"])
+
+
+def _shared_in_buckets(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.RecordBatch]:
+    """``id`` and ``key`` of the shared runs, among runs that arrive sorted by ``first``, ``key`` and ``id``."""
+    names = ("first", "key", "id", "known")
+    held = [np.zeros(0, t) for t in (bool, np.int64, np.int64, bool)]  # the last run, which may yet meet the next
+    for batch in batches:
+        first, key, uid, known = (np.concatenate([h, np.asarray(batch.column(c).to_numpy(zero_copy_only=False))])
+                                  for h, c in zip(held, names))
+        if not len(key):
+            continue
+        meets = (key[1:] == key[:-1]) & first[1:] & first[:-1] & ((uid[1:] != uid[:-1]) | (not across))
+        known[1:] |= meets
+        known[:-1] |= meets
+        held = [x[-1:].copy() for x in (first, key, uid, known)]
+        out = np.flatnonzero(known[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(uid[out]), pa.array(key[out])], ["id", "key"])
+    if held[3].any():
+        yield pa.RecordBatch.from_arrays([pa.array(held[2]), pa.array(held[1])], ["id", "key"])
+
+
 def repeated_keys(docs: DataFrame, units: Callable[[list[bytes]], Units], window: int, gram: int,
                   across: bool) -> DataFrame:
     """``id`` and ``keys``: the minimisers of each text that occur elsewhere too.
@@ -107,61 +190,65 @@ def repeated_keys(docs: DataFrame, units: Callable[[list[bytes]], Units], window
         for part in slices(batches, "text"):
             cut = units(utf8(part.column("text")))
             found = runs(cut, window, gram)
-            ids = np.asarray(part.column("id"))[cut.doc[found.start]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(found.key.view(np.int64)), pa.array(found.repeats)], ["id", "key", "twice"])
+            yield _known_within(np.asarray(part.column("id"))[cut.doc[found.start]], found.key.view(np.int64), found.repeats, across)
 
-    found = docs.mapInArrow(run, "id long, key long, twice boolean")
-    if across:
-        shared = found.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    else:
-        places = F.sum(F.when(F.col("twice"), 2).otherwise(1))
-        shared = found.groupBy("key").agg(places.alias("places")).where("places > 1")
-    return found.join(shared.select("key"), "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    schema = "by long, first boolean, key long, id long, known boolean"
+    met = sent(docs.mapInArrow(run, schema), schema, "by", "first", "key", "id")
+    return (met.mapInArrow(lambda batches: _shared_in_buckets(batches, across), "id long, key long")
+            .groupBy("id").agg(F.collect_set("key").alias("keys")))
 
 
 def packed(docs: DataFrame, keys: DataFrame, units: Callable[[list[bytes]], Units], window: int, gram: int,
            first_stays: bool) -> DataFrame:
-    """The windows that may repeat, packed as one string for each run.
-
-    Returns ``id``, ``start`` (a unit of the text), ``key`` and ``packed`` (the bytes of the
-    run's windows).  Runs with the same bytes are compared once for each slice of texts:
-    all but the one with the smallest id come back without ``packed`` and with ``size``,
-    the number of windows, all known to repeat.  Unless ``first_stays``, so does a row for
-    the one that is packed.  A passage that a third of all texts share therefore reaches
-    its bucket once for each slice, not once for each text.
+    """The windows that may repeat, packed as one string for each run, in the bucket of their minimiser.
+
+    Returns ``id``, ``start`` (a unit of the text), ``key``, ``packed`` (the bytes of the run's
+    windows) and ``size``, sorted by ``key`` and ``id`` in each partition.  Runs with the same
+    bytes are compared once for each slice of texts: all but the one with the smallest id
+    come back without ``packed`` and with their number of windows as ``size``, all known to
+    repeat.  Unless ``first_stays``, so does the one that is packed.  A passage that a third of
+    all texts share therefore reaches its bucket once for each slice, not once for each text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             cut = units(utf8(part.column("text")))
             found = runs(cut, window, gram)
-            wanted = np.concatenate([np.zeros(0, np.int64), part.column("keys").flatten().to_numpy()]).view(np.uint64)
-            keep = np.isin(found.key, wanted)
-            key, start, size = found.key[keep].view(np.int64), found.start[keep], found.size[keep]
+            wanted = np.unique(np.concatenate([np.zeros(0, np.int64), part.column("keys").flatten().to_numpy()]))
+            keep = np.isin(found.key.view(np.int64), wanted)
+            key, start, size = found.key[keep].view(np.int64).copy(), found.start[keep], found.size[keep]
             rows = cut.doc[start]
             ids = np.asarray(part.column("id"))[rows]
-            order = np.lexsort((start, ids))
             seen: dict[bytes, int] = {}
-            strings: list[bytes | None] = [None] * len(order)
-            known = np.zeros(len(order), np.int32)
-            begin, end = cut.starts[start], cut.ends[start + size + window - 2]
-            for i in order.tolist():
+            strings: list[bytes | None] = [None] * len(ids)
+            known = np.zeros(len(ids), np.int32)
+            begin, end = cut.starts[start].tolist(), cut.ends[start + size + window - 2].tolist()
+            for i in np.lexsort((start, ids)).tolist():
                 string = cut.data[begin[i]: end[i]]
                 j = seen.setdefault(string, i)
                 if j == i or first_stays and ids[i] == ids[j]:
                     strings[i] = string
                 else:
                     known[i] = size[i]
+                    key[i] = ids[i]
                     if not first_stays:
                         known[j] = size[j]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array((start - cut.first[rows]).astype(np.int64)), pa.array(key),
                  pa.array(strings, pa.binary()), pa.array(known)], ["id", "start", "key", "packed", "size"])
 
-    found = docs.join(keys, "id").select("id", "text", "keys").mapInArrow(
-        run, "id long, start long, key long, packed binary, size int")
-    return found.withColumn("key", F.when(F.col("packed").isNull(), F.xxhash64("id", "start")).otherwise(F.col("key")))
+    schema = "id long, start long, key long, packed binary, size int"
+    return sent(docs.join(keys, "id").select("id", "text", "keys").mapInArrow(run, schema), schema, "key", "key", "id")
+
+
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``id``, ``text`` and the gathered ``spans`` of every text (null: none).
+
+    Texts are joined as for ``packed``, so that Spark shuffles them once for both.
+    """
+    gathered = spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    found = docs.where("id is not null").join(gathered, "id", "left").select("id", "text", "spans")
+    return found.unionByName(docs.where("id is null"), allowMissingColumns=True)
 
 
 def ranges(ids: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import slices, utf8
-from pedalflow.llm.minimisers import RANGES, Units, covered, packed, ranges, repeated_keys
+from pedalflow.llm.minimisers import RANGES, Units, covered, packed, ranges, repeated_keys, with_spans
 
 #: Windows that are sorted at once; a bucket with more keeps one of each kind between sorts.
 SORTED_AT_ONCE = 200_000
@@ -48,6 +48,7 @@ def repeated_in_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Itera
     """The ranges of repeated windows among packed runs that arrive sorted by key."""
     found: list[tuple[int, int]] = []
     windows: list[tuple] = []
+    runs: dict[bytes, tuple[int, int] | None] = {}  # the different runs of the current key
     held, limit = None, SORTED_AT_ONCE
     for batch in batches:
         for uid, start, key, run, size in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "key", "packed", "size"))):
@@ -56,7 +57,13 @@ def repeated_in_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Itera
                 continue
             if key != held:
                 _settled(windows, found)
-                windows, held, limit = [], key, SORTED_AT_ONCE
+                windows, held, limit, runs = [], key, SORTED_AT_ONCE, {}
+            if run in runs:  # repeats as a whole, and so does the first one like it
+                for place in ((uid, start), runs[run]):
+                    found += [(place[0], place[1] + i) for i in range(run.count(b" ") + 2 - window)] if place else []
+                runs[run] = None
+                continue
+            runs[run] = (uid, start)
             cuts = [-1, *np.flatnonzero(np.frombuffer(run, np.uint8) == 32).tolist(), len(run)]
             windows += [(run[cuts[i] + 1: cuts[i + window]], uid, start + i, size > 0) for i in range(len(cuts) - window)]
             if len(windows) > limit:
@@ -87,9 +94,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 6,
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     keys = repeated_keys(texts.where("id is not null"), word_units, window, gram, across=False)
     runs = packed(texts, keys, word_units, window, gram, first_stays=False)
-    spans = (runs.repartition("key").sortWithinPartitions("key")
-             .mapInArrow(lambda batches: repeated_in_buckets(batches, window), RANGES)
-             .groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    spans = runs.mapInArrow(lambda batches: repeated_in_buckets(batches, window), RANGES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -104,5 +109,5 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 6,
                 [part.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    return texts.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
+    return with_spans(texts, spans).mapInArrow(
         cut, "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_column)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import slices, utf8
-from pedalflow.llm.minimisers import RANGES, Units, covered, packed, ranges, repeated_keys
+from pedalflow.llm.minimisers import RANGES, Units, covered, packed, ranges, repeated_keys, with_spans
 
 #: Bytes for which one suffix array is built.
 SHARD_BYTES = 2 << 20
@@ -162,41 +162,56 @@ def earlier_windows(strings: list[bytes], ids: np.ndarray, window: int) -> list[
 def earlier_in_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The ranges of windows that a smaller id holds too, among packed runs sorted by key and id.
 
-    Whole buckets are gathered until they fill a shard.  Where one bucket alone exceeds a
-    shard, it continues with those runs that brought windows not seen before.
+    A run whose bytes an earlier one of its key has repeats as a whole.  Keys with several
+    different runs are gathered until they fill a shard, for which a suffix array is built.
+    Where one key alone exceeds a shard, it continues with those runs that brought windows
+    not seen before.
     """
-    held: list[tuple[int, int, int, bytes]] = []  # id, start, key, bytes
-    size, limit = 0, SHARD_BYTES
-
-    def settle(key: int | None) -> tuple[pa.RecordBatch, list]:
-        ids = np.array([h[0] for h in held])
-        later = earlier_windows([h[3] for h in held], ids, window)
-        offsets = np.cumsum([0, *(len(h[3]) for h in held)])
-        found = [(h[0], part - offset + h[1]) for h, part, offset in zip(held, later, offsets) if len(part)]
-        kept = [h for h, part in zip(held, later) if h[2] == key and len(part) < len(h[3]) - window + 1]
+    whole: list[tuple[int, int, int]] = []  # id, first and last unit of runs that repeat as a whole
+    group: dict[bytes, tuple[int, int]] = {}  # the different runs of the current key, with id and start
+    shard: list[tuple[int, int, bytes]] = []
+    size, limit, current = 0, SHARD_BYTES, None
+
+    def settle(kept_from: int) -> tuple[pa.RecordBatch, list]:
+        later = earlier_windows([h[2] for h in shard], np.array([h[0] for h in shard]), window)
+        offsets = np.cumsum([0, *(len(h[2]) for h in shard)])
+        found = [(h[0], part - offset + h[1]) for h, part, offset in zip(shard, later, offsets) if len(part)]
+        kept = [h for i, (h, part) in enumerate(zip(shard, later)) if i >= kept_from and len(part) < len(h[2]) - window + 1]
         return ranges(np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64),
                       np.concatenate([np.zeros(0, np.int64), *(f[1] for f in found)]), window), kept
 
-    last = None
+    begins = 0  # where the current key starts in the shard
     for batch in batches:
-        known = batch.filter(pa.compute.greater(batch.column("size"), 0))
-        if known.num_rows:
-            first = np.asarray(known.column("start"))
-            yield pa.RecordBatch.from_arrays(
-                [known.column("id"), pa.array(first), pa.array(first + np.asarray(known.column("size")) + window - 1)],
-                ["id", "first", "last"])
-        for uid, start, key, run in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "key", "packed"))):
+        for uid, start, key, run, known in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "key", "packed", "size"))):
+            if known:
+                whole.append((uid, start, start + known + window - 1))
             if run is None:
                 continue
+            if key != current:
+                if len(shard) == begins + 1:  # nothing to compare it with
+                    size -= len(shard.pop()[2])
+                group, current = {}, key
+                if size > limit:
+                    yield settle(len(shard))[0]
+                    shard, size = [], 0
+                begins, limit = len(shard), SHARD_BYTES
+            first = group.setdefault(run, (uid, start))
+            if first[0] < uid:
+                if not known:
+                    whole.append((uid, start, start + len(run)))
+                continue
             if size > limit:
-                out, held = settle(key if key == last else None)
-                size = sum(len(h[3]) for h in held)
+                out, shard = settle(begins)
+                size, begins = sum(len(h[2]) for h in shard), 0
                 limit = SHARD_BYTES + 2 * size
                 yield out
-            held.append((uid, start, key, run))
-            size, last = size + len(run), key
-    if held:
-        yield settle(None)[0]
+            shard.append((uid, start, run))
+            size += len(run)
+        if whole:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*whole)], ["id", "first", "last"])
+            whole = []
+    if len(shard) > 1:
+        yield settle(len(shard))[0]
 
 
 def without_earlier_strings(docs: DataFrame, window: int = 50, gram: int = 20, id_column: str = "doc_id",
@@ -217,9 +232,7 @@ def without_earlier_strings(docs: DataFrame, window: int = 50, gram: int = 20, i
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     keys = repeated_keys(texts.where("id is not null"), byte_units, window, gram, across=True)
     runs = packed(texts, keys, byte_units, window, gram, first_stays=True)
-    spans = (runs.repartition("key").sortWithinPartitions("key", "id")
-             .mapInArrow(lambda batches: earlier_in_buckets(batches, window), RANGES)
-             .groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    spans = runs.mapInArrow(lambda batches: earlier_in_buckets(batches, window), RANGES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -234,5 +247,5 @@ def without_earlier_strings(docs: DataFrame, window: int = 50, gram: int = 20, i
                 [part.column("id"), *(pa.array(x, pa.int64()) for x in (total, removed, count)), pa.array(kept, pa.binary())],
                 ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
+    return with_spans(texts, spans).mapInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
