@@ -19,6 +19,8 @@ from pedalflow.llm.batches import slices, utf8
 
 #: Odd, so that it can be divided by modulo 2^64.
 _FACTOR = 0x9E3779B97F4A7C15
+#: Text bytes that are hashed at once: so few that the arrays stay in the processor's cache.
+SLICE_BYTES = 1 << 20
 #: Bytes of rows that are packed at once on their way to other tasks.
 BLOCK_BYTES = 16 << 20
 
@@ -31,6 +33,7 @@ class Units(NamedTuple):
     ends: np.ndarray  # where each unit ends
     doc: np.ndarray  # the row that each unit belongs to
     first: np.ndarray  # the first unit of each row, and the number of units at the end
+    grams: Callable[[int], np.ndarray] | None = None  # hashes of neighbouring units, where there is a quicker way
 
 
 class Runs(NamedTuple):
@@ -82,7 +85,7 @@ def runs(units: Units, window: int, gram: int) -> Runs:
     width = window - gram + 1
     if len(units.starts) < window:
         return Runs(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, np.zeros(0, bool))
-    grams = gram_hashes(units, gram)
+    grams = units.grams(gram) if units.grams else gram_hashes(units, gram)
     least = smallest(grams, width)
     n = len(least)
     inside = units.doc[:n] == units.doc[window - 1: window - 1 + n]
@@ -97,11 +100,11 @@ def runs(units: Units, window: int, gram: int) -> Runs:
     return Runs(least[start], start, ends[stop] - ends[start], counts[stop] > counts[start])
 
 
-def sent(rows: DataFrame, schema: str, by: str, *order: str) -> DataFrame:
-    """Brings rows with the same ``by`` (long) into one partition, sorted by ``order``.
+def blocks(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` in compressed blocks (``bucket``, ``block``), those of one bucket in one partition.
 
-    Rows travel in compressed blocks, one for each bucket of keys and few megabytes of
-    rows, which takes about half the space of single rows.
+    The long column ``by`` sets a row's bucket and stays behind.  A block holds the rows of a
+    few megabytes that belong to one bucket; that takes about half the space of single rows.
     """
     buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -110,16 +113,16 @@ def sent(rows: DataFrame, schema: str, by: str, *order: str) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(b.nbytes for b in held) >= BLOCK_BYTES:
-                yield blocks(held)
+                yield packed_blocks(held)
                 held = []
         if held:
-            yield blocks(held)
+            yield packed_blocks(held)
 
-    def blocks(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def packed_blocks(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
         bucket = (mixed(np.asarray(table.column(by)).view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
         at = np.argsort(bucket, kind="stable")
-        table, bucket = table.take(pa.array(at)).combine_chunks(), bucket[at]
+        table, bucket = table.drop_columns([by]).take(pa.array(at)).combine_chunks(), bucket[at]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
         out = []
         for start, stop in zip(cuts, [*cuts[1:], len(bucket)]):
@@ -129,13 +132,14 @@ def sent(rows: DataFrame, schema: str, by: str, *order: str) -> DataFrame:
             out.append(sink.getvalue().to_pybytes())
         return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), pa.array(out, pa.binary())], ["bucket", "block"])
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.column("block"):
-                yield from pa.ipc.open_stream(block.as_buffer())
+    return rows.mapInArrow(pack, "bucket int, block binary").repartition("bucket")
+
 
-    return (rows.mapInArrow(pack, "bucket int, block binary").repartition("bucket")
-            .mapInArrow(unpack, schema).sortWithinPartitions(*order))
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of blocks."""
+    for batch in batches:
+        for block in batch.column("block"):
+            yield from pa.ipc.open_stream(block.as_buffer())
 
 
 def _known_within(ids: np.ndarray, keys: np.ndarray, twice: np.ndarray, across: bool) -> pa.RecordBatch:
@@ -160,22 +164,28 @@ def _known_within(ids: np.ndarray, keys: np.ndarray, twice: np.ndarray, across:
 
 
 def _shared_in_buckets(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.RecordBatch]:
-    """``id`` and ``key`` of the shared runs, among runs that arrive sorted by ``first``, ``key`` and ``id``."""
-    names = ("first", "key", "id", "known")
-    held = [np.zeros(0, t) for t in (bool, np.int64, np.int64, bool)]  # the last run, which may yet meet the next
+    """``id`` and ``key`` of the shared runs, from blocks that arrive sorted by bucket; one bucket is held at a time."""
+
+    def settle(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches([*unpacked(held)])
+        first, key, uid, known = (table.column(c).to_numpy() for c in ("first", "key", "id", "known"))
+        at = np.flatnonzero(first)
+        at = at[np.lexsort((uid[at], key[at]))]
+        meets = (key[at[1:]] == key[at[:-1]]) & ((uid[at[1:]] != uid[at[:-1]]) | (not across))
+        known = known.copy()
+        known[at[1:][meets]] = True
+        known[at[:-1][meets]] = True
+        return pa.RecordBatch.from_arrays([pa.array(uid[known]), pa.array(key[known])], ["id", "key"])
+
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        first, key, uid, known = (np.concatenate([h, np.asarray(batch.column(c).to_numpy(zero_copy_only=False))])
-                                  for h, c in zip(held, names))
-        if not len(key):
-            continue
-        meets = (key[1:] == key[:-1]) & first[1:] & first[:-1] & ((uid[1:] != uid[:-1]) | (not across))
-        known[1:] |= meets
-        known[:-1] |= meets
-        held = [x[-1:].copy() for x in (first, key, uid, known)]
-        out = np.flatnonzero(known[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(uid[out]), pa.array(key[out])], ["id", "key"])
-    if held[3].any():
-        yield pa.RecordBatch.from_arrays([pa.array(held[2]), pa.array(held[1])], ["id", "key"])
+        for i, bucket in enumerate(batch.column("bucket").to_pylist()):
+            if held and held[-1].column("bucket")[0].as_py() != bucket:
+                yield settle(held)
+                held = []
+            held.append(batch.slice(i, 1))
+    if held:
+        yield settle(held)
 
 
 def repeated_keys(docs: DataFrame, units: Callable[[list[bytes]], Units], window: int, gram: int,
@@ -187,13 +197,13 @@ def repeated_keys(docs: DataFrame, units: Callable[[list[bytes]], Units], window
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             cut = units(utf8(part.column("text")))
             found = runs(cut, window, gram)
             yield _known_within(np.asarray(part.column("id"))[cut.doc[found.start]], found.key.view(np.int64), found.repeats, across)
 
     schema = "by long, first boolean, key long, id long, known boolean"
-    met = sent(docs.mapInArrow(run, schema), schema, "by", "first", "key", "id")
+    met = blocks(docs.mapInArrow(run, schema), "by").sortWithinPartitions("bucket")
     return (met.mapInArrow(lambda batches: _shared_in_buckets(batches, across), "id long, key long")
             .groupBy("id").agg(F.collect_set("key").alias("keys")))
 
@@ -211,7 +221,7 @@ def packed(docs: DataFrame, keys: DataFrame, units: Callable[[list[bytes]], Unit
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             cut = units(utf8(part.column("text")))
             found = runs(cut, window, gram)
             wanted = np.unique(np.concatenate([np.zeros(0, np.int64), part.column("keys").flatten().to_numpy()]))
@@ -235,10 +245,11 @@ def packed(docs: DataFrame, keys: DataFrame, units: Callable[[list[bytes]], Unit
                         known[j] = size[j]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array((start - cut.first[rows]).astype(np.int64)), pa.array(key),
-                 pa.array(strings, pa.binary()), pa.array(known)], ["id", "start", "key", "packed", "size"])
+                 pa.array(strings, pa.binary()), pa.array(known), pa.array(key)], ["id", "start", "key", "packed", "size", "by"])
 
     schema = "id long, start long, key long, packed binary, size int"
-    return sent(docs.join(keys, "id").select("id", "text", "keys").mapInArrow(run, schema), schema, "key", "key", "id")
+    found = docs.join(keys, "id").select("id", "text", "keys").mapInArrow(run, f"{schema}, by long")
+    return blocks(found, "by").mapInArrow(unpacked, schema).sortWithinPartitions("key", "id")
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import slices, utf8
-from pedalflow.llm.minimisers import RANGES, Units, covered, packed, ranges, repeated_keys, with_spans
+from pedalflow.llm.minimisers import RANGES, Units, covered, mixed, packed, ranges, repeated_keys, with_spans
 
 #: Bytes for which one suffix array is built.
 SHARD_BYTES = 2 << 20
@@ -21,7 +21,17 @@ def byte_units(texts: list[bytes]) -> Units:
     data = b"".join(texts)
     first = np.cumsum([0, *map(len, texts)])
     at = np.arange(len(data))
-    return Units(data, at, at + 1, np.repeat(np.arange(len(texts)), np.diff(first)), first)
+
+    def grams(size: int) -> np.ndarray:
+        words = _words(np.frombuffer(data, np.uint8))
+        count = max(len(data) - size + 1, 0)
+        out = np.zeros(count, np.uint64)
+        for skip in [*range(0, size - 7, 8), size - 8]:
+            out = (out ^ words[skip:skip + count]) * np.uint64(0x9E3779B97F4A7C15)
+            out ^= out >> np.uint64(29)
+        return mixed(out)
+
+    return Units(data, at, at + 1, np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first)), first, grams)
 
 
 def _words(data: np.ndarray) -> np.ndarray:
