@@ -188,6 +188,18 @@ def _shared_in_buckets(batches: Iterator[pa.RecordBatch], across: bool) -> Itera
         yield settle(held)
 
 
+def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id`` (long) and ``text`` of the documents.
+
+    A text column that has the right name and type is taken as it is: an alias would keep
+    Spark from seeing that two joins shuffle the same rows.
+    """
+    text = F.col(text_column)
+    if text_column != "text" or dict(docs.dtypes)[text_column] != "string":
+        text = text.cast("string").alias("text")
+    return docs.select(F.col(id_column).cast("long").alias("id"), text)
+
+
 def repeated_keys(docs: DataFrame, units: Callable[[list[bytes]], Units], window: int, gram: int,
                   across: bool) -> DataFrame:
     """``id`` and ``keys``: the minimisers of each text that occur elsewhere too.

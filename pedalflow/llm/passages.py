@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import slices, utf8
-from pedalflow.llm.minimisers import RANGES, Units, covered, packed, ranges, repeated_keys, with_spans
+from pedalflow.llm.minimisers import RANGES, Units, covered, identified, packed, ranges, repeated_keys, with_spans
 
 #: Windows that are sorted at once; a bucket with more keeps one of each kind between sorts.
 SORTED_AT_ONCE = 200_000
@@ -91,7 +91,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 6,
     where sorting them shows which are equal.  Windows whose minimiser occurs once can't
     repeat and stay where they are.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = identified(docs, id_column, text_column)
     keys = repeated_keys(texts.where("id is not null"), word_units, window, gram, across=False)
     runs = packed(texts, keys, word_units, window, gram, first_stays=False)
     spans = runs.mapInArrow(lambda batches: repeated_in_buckets(batches, window), RANGES)

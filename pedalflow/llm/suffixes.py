@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import slices, utf8
-from pedalflow.llm.minimisers import RANGES, Units, covered, mixed, packed, ranges, repeated_keys, with_spans
+from pedalflow.llm.minimisers import RANGES, Units, covered, identified, mixed, packed, ranges, repeated_keys, with_spans
 
 #: Bytes for which one suffix array is built.
 SHARD_BYTES = 2 << 20
@@ -239,7 +239,7 @@ def without_earlier_strings(docs: DataFrame, window: int = 50, gram: int = 20, i
     occurs in several texts.  A suffix array of each shard of buckets brings equal windows
     together.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = identified(docs, id_column, text_column)
     keys = repeated_keys(texts.where("id is not null"), byte_units, window, gram, across=True)
     runs = packed(texts, keys, byte_units, window, gram, first_stays=True)
     spans = runs.mapInArrow(lambda batches: earlier_in_buckets(batches, window), RANGES)
