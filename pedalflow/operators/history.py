@@ -223,3 +223,53 @@ def history_quality_report(history: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(negative, F.lit(False))).alias("negative_counts"),
     )
     return report.withColumn("passed", (F.col("row_count") > 0) & (F.col("negative_counts") == 0))
+
+
+# ---------------------------------------------------------------- reports against trips and time
+
+def status_staleness(messages: DataFrame) -> DataFrame:
+    """Per station, how far its reports lag behind the messages that carry them, in seconds.
+
+    ``messages`` holds ``station_id``, ``last_reported`` (epoch seconds) and
+    ``broker_time``.  ``age_s`` counts from the newest report to the newest message of any
+    station, so a station that fell silent keeps ageing.
+    """
+    sent = F.unix_micros("broker_time") / 1_000_000
+    newest = messages.agg(F.max(sent).alias("newest"))
+    found = messages.where("station_id is not null").groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.avg(sent - F.col("last_reported")).alias("mean_lag_s"),
+        F.max(sent - F.col("last_reported")).alias("max_lag_s"), F.max("last_reported").alias("last"))
+    return found.crossJoin(newest).select(  # newest is one row
+        "station_id", "messages", "mean_lag_s", "max_lag_s", F.timestamp_seconds("last").alias("last_report"),
+        (F.col("newest") - F.col("last")).alias("age_s"))
+
+
+def rebalancing_need(messages: DataFrame, trips: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per station and hour of day: mean bikes and docks, trips started and ended, and what is needed.
+
+    A station runs 'empty' where more trips start than end and bikes are scarcer than docks,
+    'full' in the opposite case; without a mean the need is NULL.  Trip times are wall-clock
+    in ``zone``, where the hour of ``broker_time`` is taken too.  The three sources are
+    aggregated, put together and summed, so nothing but counts is shuffled.
+    """
+    none = F.lit(None)
+    parts = [("bikes", "double"), ("n_bikes", "long"), ("docks", "double"), ("n_docks", "long"), ("started", "long"), ("ended", "long")]
+    shaped = lambda df, have: df.select("station_id", "hour", *[
+        (F.col(c) if c in have else none).cast(t).alias(c) for c, t in parts])
+    local = F.from_utc_timestamp(F.to_utc_timestamp("broker_time", messages.sparkSession.conf.get("spark.sql.session.timeZone")), zone)
+    seen = messages.withColumn("hour", F.hour(local)).groupBy("station_id", "hour").agg(
+        F.sum("num_bikes_available").alias("bikes"), F.count("num_bikes_available").alias("n_bikes"),
+        F.sum("num_docks_available").alias("docks"), F.count("num_docks_available").alias("n_docks"))
+    moved = [shaped(trips.select(F.col(f"{side}_station_id").alias("station_id"), F.hour(time).alias("hour"))
+                    .groupBy("station_id", "hour").agg(F.count(F.lit(1)).alias(name)), (name,))
+             for side, time, name in (("start", "started_at", "started"), ("end", "ended_at", "ended"))]
+    every = shaped(seen, ("bikes", "n_bikes", "docks", "n_docks")).unionByName(moved[0]).unionByName(moved[1])
+    total = every.where("station_id is not null and hour is not null").groupBy("station_id", "hour").agg(
+        *[F.sum(c).alias(c) for c, _ in parts])
+    mean = lambda value, n: F.when(F.col(n) > 0, F.col(value) / F.col(n))
+    out = total.select("station_id", "hour", mean("bikes", "n_bikes").alias("mean_bikes"), mean("docks", "n_docks").alias("mean_docks"),
+                       F.coalesce("started", F.lit(0)).alias("started"), F.coalesce("ended", F.lit(0)).alias("ended"))
+    need = (F.when(F.col("mean_bikes").isNull() | F.col("mean_docks").isNull(), none.cast("string"))
+            .when((F.col("started") > F.col("ended")) & (F.col("mean_bikes") < F.col("mean_docks")), "empty")
+            .when((F.col("ended") > F.col("started")) & (F.col("mean_docks") < F.col("mean_bikes")), "full").otherwise("none"))
+    return out.withColumn("need", need)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pedalflow.functions.time import duration_min, month_start, weekday_name, whole_seconds_between
 from pedalflow.operators.trips import with_demand_features
@@ -23,13 +22,13 @@ def _not_null(*cols: str) -> Column:
     return cond
 
 
-def _sorted_values(c: str, keep_null: bool) -> Column:
-    """Distinct values of ``c`` ascending by bytes; a NULL, when present, goes last."""
-    values = F.array_sort(F.collect_set(c))
-    if not keep_null:
-        return values
-    has_null = F.max(F.col(c).isNull().cast("int")) == 1
-    return F.when(has_null, F.concat(values, F.array(F.lit(None).cast("string")))).otherwise(values)
+def _values(trips: DataFrame, column: str, name: str, keep_null: bool) -> DataFrame:
+    """One row with the distinct values of ``column`` ascending by bytes; a NULL, when kept, goes last."""
+    values = trips.select(F.col(column).alias("v")).distinct()
+    sorted_values = F.array_sort(F.collect_list("v"))
+    has_null = F.max(F.col("v").isNull().cast("int")) == 1
+    kept = F.when(has_null, F.concat(sorted_values, F.array(F.lit(None).cast("string")))).otherwise(sorted_values)
+    return values.agg((kept if keep_null else sorted_values).alias(name))
 
 
 # ---------------------------------------------------------------- headline figures
@@ -82,13 +81,11 @@ def filter_domain(trips: DataFrame) -> DataFrame:
     """Values a user can filter on: first and last date, rider types, bike types and
     start station names.  Only the station list drops NULL."""
     day = F.to_date("started_at")
-    return trips.agg(
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-        _sorted_values("member_casual", keep_null=True).alias("rider_types"),
-        _sorted_values("rideable_type", keep_null=True).alias("bike_types"),
-        _sorted_values("start_station_name", keep_null=False).alias("start_stations"),
-    )
+    found = trips.agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+    for column, name, keep_null in (("member_casual", "rider_types", True), ("rideable_type", "bike_types", True),
+                                    ("start_station_name", "start_stations", False)):
+        found = found.crossJoin(_values(trips, column, name, keep_null))  # one row each
+    return found
 
 
 # ---------------------------------------------------------------- simple counts
@@ -189,22 +186,14 @@ def od_matrix(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
-#: Most destination columns a wide OD matrix may have.
-WIDE_COLUMN_LIMIT = 10_000
-
-
-def od_matrix_wide(trips: DataFrame, max_columns: int = WIDE_COLUMN_LIMIT) -> DataFrame:
+def od_matrix_wide(trips: DataFrame) -> DataFrame:
     """Wide OD matrix: a row per start name, a column per end name, gaps 0.
 
-    The long matrix is aggregated first, so the pivot works on one row per
-    pair.  The destination list is bounded by the station count; past
-    ``max_columns`` use the long form.
+    The long matrix is aggregated first, so the pivot works on one row per pair.  A
+    table with a column per station suits a report; at scale use the long form.
     """
-    long = od_matrix(trips).cache()
-    ends = long.select("end_station_name").distinct().orderBy("end_station_name").limit(max_columns + 1)
-    names = [r[0] for r in ends.collect()]
-    if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} destinations; use the long matrix")
+    long = od_matrix(trips)
+    names = [r[0] for r in long.select("end_station_name").distinct().orderBy("end_station_name").collect()]
     wide = long.groupBy("start_station_name").pivot("end_station_name", names).agg(F.sum("trips"))
     # One fill over all count columns: building a separate expression per
     # destination would cost a round trip to the JVM for each of them.
@@ -307,59 +296,28 @@ def route_network(trips: DataFrame, n: int = 50) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate top-k
 
-#: Counters each task keeps in its route summary; the undercount of any route
-#: is at most (rows with both names) / (counters + 1).
-ROUTE_COUNTERS = 2000
-
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("start_station_name", T.StringType()),
-    T.StructField("end_station_name", T.StringType()),
-    T.StructField("trip_count", T.LongType()),
-])
-
-
-def _route_summary(counters: int):
-    """Builds the per-task Misra-Gries summary function for ``mapInPandas``."""
-
-    def summarize(batches):
-        import pandas as pd
-
-        totals = None
-        for pdf in batches:
-            counts = pdf.groupby(["start_station_name", "end_station_name"], sort=False).size()
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-            if len(totals) > 4 * counters:
-                totals = _shrink(totals, counters)
-        if totals is None or len(totals) == 0:
-            return
-        totals = _shrink(totals, counters)
-        out = totals.reset_index()
-        out.columns = ["start_station_name", "end_station_name", "trip_count"]
-        out["trip_count"] = out["trip_count"].astype("int64")
-        yield pd.DataFrame(out)
-
-    def _shrink(totals, k):
-        if len(totals) <= k:
-            return totals
-        cut = totals.nlargest(k + 1).iloc[-1]
-        kept = totals - cut
-        return kept[kept > 0]
-
-    return summarize
-
-
-def approx_top_routes(trips: DataFrame, n: int = 20, counters: int = ROUTE_COUNTERS) -> DataFrame:
-    """The heaviest directed routes, found in one pass with mergeable summaries.
-
-    Every task reduces its rows to a Misra-Gries summary of at most
-    ``counters`` routes; summaries are summed per route.  A reported count is
-    never above the exact one and falls short by at most T / (counters + 1),
-    where T is the number of rows with both names.  Only the summaries are
-    shuffled, never the rows.
+def approx_top_routes(trips: DataFrame, n: int = 20, tracked: int = 20_000) -> DataFrame:
+    """The heaviest directed routes, found in one pass with Spark's mergeable frequent-item sketch.
+
+    ``tracked`` routes are followed by each sketch; the more there are, the smaller the
+    error of a count.  Only sketches are shuffled, never rows.
+    """
+    route = F.to_json(F.struct("start_station_name", "end_station_name"))
+    found = (trips.where(_not_null("start_station_name", "end_station_name")).select(route.alias("route"))
+             .agg(F.expr(f"approx_top_k(route, {int(n)}, {int(tracked)})").alias("top")).select(F.inline("top")))
+    names = F.from_json("item", "start_station_name string, end_station_name string")
+    return found.select(names.alias("r"), F.col("count").cast("bigint").alias("trip_count")).select("r.*", "trip_count")
+
+
+def duration_percentiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Percentiles of the trip duration in minutes per bike type and rider type.
+
+    Trips without both times are left out; NULL types form groups of their own.  The rank
+    of each value is off by at most the group's rows divided by ``accuracy``.
     """
-    pairs = trips.where(_not_null("start_station_name", "end_station_name")).select(
-        "start_station_name", "end_station_name")
-    summaries = pairs.mapInPandas(_route_summary(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("start_station_name", "end_station_name").agg(
-        F.sum("trip_count").cast("bigint").alias("trip_count"))
-    return _top(merged, "trip_count", ["start_station_name", "end_station_name"], n)
+    cuts = [25, 50, 75, 90, 99]
+    minutes = (F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 60_000_000
+    found = (trips.where(_not_null("started_at", "ended_at")).withColumn("minutes", minutes)
+             .groupBy("rideable_type", "member_casual")
+             .agg(F.count(F.lit(1)).alias("trips"), F.percentile_approx("minutes", [c / 100 for c in cuts], accuracy).alias("p")))
+    return found.select("rideable_type", "member_casual", "trips", *[F.col("p")[i].alias(f"p{c}") for i, c in enumerate(cuts)])

@@ -1,4 +1,4 @@
-"""The hourly demand model jobs: training saves the model, prediction loads it."""
+"""The hourly demand model jobs: training saves the model, prediction trains on the given trips."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators import demand
 from pedalflow.plans.common import state_dir, trips
-from pedalflow.session import path_exists
 
 
 def model_path(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
@@ -23,9 +22,6 @@ def train_demand_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
 
 def predict_hourly_demand(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Predicted trips for hours 0-23 from the model ``train_demand_model`` saved for
-    these trips and seed; the model is trained first when none is saved yet."""
-    path = model_path(spark, data_dir, seed)
-    if not path_exists(spark, path):
-        train_demand_model(spark, data_dir, seed)
-    return demand.predict_hourly_demand(spark, demand.load_model(path))
+    """Predicted trips for hours 0-23 from a model trained on the trips as they are now."""
+    train_demand_model(spark, data_dir, seed)
+    return demand.predict_hourly_demand(spark, demand.load_model(model_path(spark, data_dir, seed)))

@@ -23,21 +23,21 @@ def ingest_trip_archives(spark: SparkSession, data_dir: str, first_month: str |
 
 def load_trips(spark: SparkSession, data_dir: str, name: str = "trips") -> DataFrame:
     """Month-by-month load with plain key equality."""
-    return loads.load_trips(trip_rows(spark, data_dir), name, null_safe=False)
+    return loads.load_trips(trip_rows(spark, data_dir), name, null_safe=False, rebuild=True)
 
 
 def load_trips_null_safe(spark: SparkSession, data_dir: str, name: str = "trips_rerun_safe") -> DataFrame:
     """Month-by-month load where NULL station ids match NULL."""
-    return loads.load_trips(trip_rows(spark, data_dir), name, null_safe=True)
+    return loads.load_trips(trip_rows(spark, data_dir), name, null_safe=True, rebuild=True)
 
 
 def archive_to_trips(spark: SparkSession, data_dir: str, name: str = "trips_from_archives") -> DataFrame:
     """Rerun-safe load straight from the archives, one archive per batch."""
     lines = table(spark, data_dir, "archive_lines")
     records = archive_records(lines, keep_archive=True)
-    return loads.archive_to_trips(records, name)
+    return loads.archive_to_trips(records, name, rebuild=True)
 
 
 def load_station_status(spark: SparkSession, data_dir: str, name: str = "station_status") -> DataFrame:
     """Daily status exports upserted file by file on (station_id, date)."""
-    return loads.load_station_status(table(spark, data_dir, "status_archive"), name)
+    return loads.load_station_status(table(spark, data_dir, "status_archive"), name, rebuild=True)

@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalflow.operators import board, history as hist
 from pedalflow.plans.common import history, table
 from pedalflow.sinks.tables import replace_table
 from pedalflow.sources import feeds
+from pedalflow.sources.json import is_valid, parse_object
 
 #: The hub station, the default of single-station views.
 HUB_STATION_ID = "15000"
@@ -103,3 +106,21 @@ def board_summary(spark: SparkSession, data_dir: str,
 def board_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     info = feeds.newest_info_stations(table(spark, data_dir, "info_feed"))
     return board.board_from_history(history(spark, data_dir), info)
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status messages with the fields of their JSON value; broken JSON gives NULL fields."""
+    fields = "station_id string, num_bikes_available long, num_docks_available long, last_reported long"
+    parsed = table(spark, data_dir, "status_messages").select("broker_time", parse_object(F.col("value"), T.StructType.fromDDL(fields)).alias("m"))
+    return parsed.select("broker_time", *[F.when(is_valid(F.col("m")), F.col(f"m.{c}")).alias(c) for c in (
+        "station_id", "num_bikes_available", "num_docks_available", "last_reported")])
+
+
+def station_status_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale the reports of each station are, to find stations that stopped reporting."""
+    return hist.status_staleness(_messages(spark, data_dir))
+
+
+def station_rebalancing_need(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
+    """Stations and hours of day at which bikes or docks run out while trips drain them."""
+    return hist.rebalancing_need(_messages(spark, data_dir), table(spark, data_dir, "trip_rows"), zone)

@@ -16,14 +16,14 @@ from pedalflow.operators.history import history_quality_report
 from pedalflow.plans.common import state_dir, table
 from pedalflow.session import checkpoint_dir
 from pedalflow.sources.messages import HISTORY_COLUMNS
+from pedalflow.sources.tables import table_path
 from pedalflow.streaming import history as streams
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A file stream over the raw table ``name`` of ``data_dir``."""
+    """A file stream over the raw table ``name`` of ``data_dir``, a single file or a folder of them."""
     schema = table(spark, data_dir, name).schema
-    return (spark.readStream.format("parquet").schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet").load(data_dir))
+    return spark.readStream.format("parquet").schema(schema).load(f"{table_path(data_dir, name)}*")
 
 
 def _drain(query) -> None:

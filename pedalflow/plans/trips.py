@@ -157,3 +157,8 @@ def trips_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip gate's report; ``quality.check_trips`` raises on the same rules."""
     return quality.trips_quality_report(trips(spark, data_dir))
 
+
+
+def trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme trip durations per bike type and rider type."""
+    return trip_stats.duration_percentiles(trips(spark, data_dir))

@@ -65,7 +65,7 @@ def refresh_daily_trips(spark: SparkSession, data_dir: str, day: date = date(202
     hi = F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
     day_trips = trips(spark, data_dir).where((F.col("started_at") >= lo) & (F.col("started_at") < hi))
     fresh = wh.agg_daily_trips(wh.fact_trips(day_trips))
-    return upsert_table(fresh, name, ["date_id", "member_casual"], ["date_id", "member_casual"])
+    return upsert_table(fresh, name, ["date_id", "member_casual"], ["date_id", "member_casual"], profile=([], False))
 
 
 def refresh_hourly_usage(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF_MONTH,
@@ -75,7 +75,7 @@ def refresh_hourly_usage(spark: SparkSession, data_dir: str, cutoff: str = REFRE
     early = _before_cutoff(spark, data_dir, cutoff)
     replace_table(wh.agg_hourly_usage(wh.fact_trips(early), wh.dim_date(early)), name)
     t = trips(spark, data_dir)
-    return upsert_table(wh.agg_hourly_usage(wh.fact_trips(t), wh.dim_date(t)), name, ["hour"])
+    return upsert_table(wh.agg_hourly_usage(wh.fact_trips(t), wh.dim_date(t)), name, ["hour"], profile=([], False))
 
 
 def refresh_station_usage(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF_MONTH,
@@ -84,4 +84,4 @@ def refresh_station_usage(spark: SparkSession, data_dir: str, cutoff: str = REFR
     on start station id, compared NULL-safely."""
     replace_table(wh.agg_station_usage(wh.fact_trips(_before_cutoff(spark, data_dir, cutoff))), name)
     fresh = wh.agg_station_usage(wh.fact_trips(trips(spark, data_dir)))
-    return upsert_table(fresh, name, ["start_station_id"], ["start_station_id"])
+    return upsert_table(fresh, name, ["start_station_id"], ["start_station_id"], profile=([], False))

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.time import epoch_seconds_to_date
-from pedalflow.operators.trips import with_year_month
+from pedalflow.operators.trips import with_trip_date, with_year_month
 from pedalflow.schemas import STATUS_ARCHIVE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
-from pedalflow.session import path_exists, remove_scratch, scratch_path
-from pedalflow.sinks.tables import BatchProfile, append_table, batch_profiles, replace_table, upsert_table
+from pedalflow.session import checkpoint_dir, remove_scratch, scratch_path
+from pedalflow.sinks.tables import BatchProfile, append_table, batch_profiles, replace_table, table_exists, upsert_table
 
 #: Station id columns that may compare NULL-safely in the trip key.
 NULLABLE_TRIP_KEYS = ["start_station_id", "end_station_id"]
@@ -28,6 +28,9 @@ NULLABLE_TRIP_KEYS = ["start_station_id", "end_station_id"]
 #: Partition columns of the trips table.
 TRIP_PARTITIONS = ["year", "month"]
 
+#: The finer layout, with a partition for each date of ``started_at``.
+DATE_PARTITIONS = ["trip_date"]
+
 
 def _batches(df: DataFrame, column: str) -> list:
     """Distinct batch labels in ascending order (one small row per batch).
@@ -41,27 +44,18 @@ def _batches(df: DataFrame, column: str) -> list:
     return sorted(labels)
 
 
-#: Fewest batches for which a load stages its input instead of filtering it
-#: once per batch: staging costs one extra write, filtering one scan per batch.
-STAGE_FROM_BATCHES = 3
-
-
 @contextmanager
 def staged_batches(df: DataFrame, column: str) -> Iterator[tuple[DataFrame, list[tuple[object, DataFrame]]]]:
     """The rows to load, and ``(label, rows)`` for every value of ``column`` in
     ascending order (a NULL value stops the load).
 
-    With several batches (a backfill), ``df`` is written once, partitioned by
+    ``df`` is written once, partitioned by
     ``column``, into a fresh folder under the shared checkpoint folder; each
     batch's rows are then a pruned read of its own partition instead of another
     scan of the whole input.  Hot batches are split by adaptive execution on the
-    write.  The folder is removed when the block ends.  A run with one or two
-    batches reads ``df`` directly.
+    write.  The folder is removed when the block ends.
     """
     labels = _batches(df, column)
-    if len(labels) < STAGE_FROM_BATCHES:
-        yield df, [(label, df.where(F.col(column) == label)) for label in labels]
-        return
     spark = df.sparkSession
     path = scratch_path(spark, f"batches-{column}")
     df.hint("rebalance", column).write.partitionBy(column).parquet(path)
@@ -76,60 +70,58 @@ def write_staged(records: DataFrame, root: str) -> DataFrame:
     """Stages typed trip records as Parquet partitioned by text ``year`` and
     ``month``, and returns the rows this run wrote.
 
-    Like the monthly staging job, a rerun appends the rows again.  The rows of
-    this run are read back from exactly the files it added (the folder's files
-    are listed before and after the write, so one writer at a time), which
-    spares parsing the records a second time.
+    Like the monthly staging job, a rerun appends the rows again.  The records are
+    checkpointed once; both the staged files and the returned rows come from there.
     """
-    spark = records.sparkSession
-    before = set(_staged_files(spark, root, records))
+    checkpoint_dir(records.sparkSession)
+    records = records.checkpoint(eager=True)
     append_table(records, root, TRIP_PARTITIONS)
-    added = sorted(set(_staged_files(spark, root, records)) - before)
-    if not added:
-        return spark.createDataFrame([], records.schema)
-    return spark.read.schema(records.schema).option("basePath", root).parquet(*added)
-
-
-def _staged_files(spark, root: str, records: DataFrame) -> list[str]:
-    """Data files under the staging folder (none before its first run)."""
-    if not path_exists(spark, root):
-        return []
-    return spark.read.schema(records.schema).parquet(root).inputFiles()
+    return records
 
 
 def load_trips_batch(batch: DataFrame, name: str, create: bool, null_safe: bool = False,
-                     root: str | None = None, profile: BatchProfile | None = None) -> DataFrame:
+                     root: str | None = None, profile: BatchProfile | None = None,
+                     by_date: bool = False) -> DataFrame:
     """Loads one batch of trips: creates the table, or upserts on the trip key."""
-    rows = with_year_month(batch.select(*TRIP_COLUMNS))
+    rows = _laid_out(batch.select(*TRIP_COLUMNS), by_date)
+    layout = DATE_PARTITIONS if by_date else TRIP_PARTITIONS
     if create:
-        return replace_table(rows, name, root, TRIP_PARTITIONS)
-    return upsert_table(rows, name, TRIP_KEY, NULLABLE_TRIP_KEYS if null_safe else (),
-                        TRIP_PARTITIONS, root, profile)
+        return replace_table(rows, name, root, layout)
+    return upsert_table(rows, name, TRIP_KEY, NULLABLE_TRIP_KEYS if null_safe else (), layout, root, profile)
+
+
+def _laid_out(trips: DataFrame, by_date: bool) -> DataFrame:
+    return with_trip_date(trips) if by_date else with_year_month(trips)
 
 
 def _load_trip_batches(trips: DataFrame, batch_column: str, name: str, null_safe: bool,
-                       root: str | None) -> None:
+                       root: str | None, rebuild: bool, by_date: bool) -> None:
     """Stages ``trips`` by ``batch_column``, profiles every batch in one job, then
-    creates the table from the first batch and upserts each later one."""
+    upserts them in order.  The first one creates the table if there is none or
+    it is to be rebuilt."""
     keys = NULLABLE_TRIP_KEYS if null_safe else ()
+    layout = DATE_PARTITIONS if by_date else TRIP_PARTITIONS
+    create = rebuild or not table_exists(trips.sparkSession, name)
     with staged_batches(trips.select(*TRIP_COLUMNS, batch_column), batch_column) as (staged, batches):
-        profiles = batch_profiles(with_year_month(staged), TRIP_KEY, keys, TRIP_PARTITIONS, [batch_column])
+        profiles = batch_profiles(_laid_out(staged, by_date), TRIP_KEY, keys, layout, [batch_column])
         for i, (label, batch) in enumerate(batches):
-            load_trips_batch(batch, name, create=(i == 0), null_safe=null_safe, root=root,
-                             profile=profiles.get((label,), ([], False)))
+            load_trips_batch(batch, name, create=create and i == 0, null_safe=null_safe, root=root,
+                             profile=profiles.get((label,), ([], False)), by_date=by_date)
 
 
 def load_trips(trips: DataFrame, name: str = "trips", batch_column: str = "archive_month",
-               null_safe: bool = False, root: str | None = None) -> DataFrame:
+               null_safe: bool = False, root: str | None = None, rebuild: bool = False,
+               by_date: bool = False) -> DataFrame:
     """Loads trips batch by batch (ascending ``batch_column``) into table ``name``.
 
-    The first batch creates the table; each later one is upserted on
+    The first batch creates the table if there is none, or if ``rebuild`` asks to
+    start afresh; every other one is upserted on
     (started_at, start_station_id, end_station_id, rideable_type).  With
     ``null_safe`` NULL station ids match each other, so re-filed dockless trips
     update instead of duplicating.  The table is partitioned by integer
-    ``year`` and ``month`` of ``started_at``.
+    ``year`` and ``month`` of ``started_at``, or ``by_date`` by ``trip_date``.
     """
-    _load_trip_batches(trips, batch_column, name, null_safe, root)
+    _load_trip_batches(trips, batch_column, name, null_safe, root, rebuild, by_date)
     return trips.sparkSession.table(name)
 
 
@@ -145,30 +137,33 @@ def status_date(last_updated: str = "last_updated"):
 
 
 def load_station_status(exports: DataFrame, name: str = "station_status",
-                        file_column: str = "archive_file", root: str | None = None) -> DataFrame:
+                        file_column: str = "archive_file", root: str | None = None,
+                        rebuild: bool = False) -> DataFrame:
     """Loads daily status export files in file order into table ``name``.
 
-    Each file adds ``date``; the first creates the table, each later one is
-    upserted on (station_id, date) with plain equality.  Partitioned by date.
+    Each file adds ``date``; the first creates the table if there is none or
+    ``rebuild`` asks to start afresh, every other one is upserted on (station_id, date) with plain equality.  Partitioned by date.
     """
     spark = exports.sparkSession
     keys = ["station_id", "date"]
+    create = rebuild or not table_exists(spark, name)
     with staged_batches(exports.select(file_column, *STATUS_ARCHIVE_COLUMNS), file_column) as (staged, batches):
         profiles = batch_profiles(staged.withColumn("date", status_date()), keys, (), ["date"], [file_column])
         for i, (label, rows) in enumerate(batches):
             batch = rows.select(*STATUS_ARCHIVE_COLUMNS, status_date().alias("date"))
-            if i == 0:
+            if create and i == 0:
                 replace_table(batch, name, root, ["date"])
             else:
                 upsert_table(batch, name, keys, (), ["date"], root, profiles.get((label,), ([], False)))
     return spark.table(name)
 
 
-def archive_to_trips(records: DataFrame, name: str = "trips", root: str | None = None) -> DataFrame:
+def archive_to_trips(records: DataFrame, name: str = "trips", root: str | None = None,
+                     rebuild: bool = False) -> DataFrame:
     """Rerun-safe load straight from archive records (with their ``archive`` path).
 
     One batch per archive in ascending order, upserted with NULL-safe station
     ids, so loading a month again leaves the table unchanged.
     """
-    _load_trip_batches(records, "archive", name, True, root)
+    _load_trip_batches(records, "archive", name, True, root, rebuild, False)
     return records.sparkSession.table(name)

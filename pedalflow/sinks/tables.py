@@ -35,18 +35,32 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def register(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
              partitioned: bool = False) -> DataFrame:
-    """Names a stored table for SQL use (``CREATE TABLE ... USING fmt LOCATION path``)."""
+    """Names a stored table for SQL use (``CREATE TABLE ... USING fmt LOCATION path``).
+
+    A name that stands for another location or other columns is given anew; that
+    changes the catalog only, no files.
+    """
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
-        if partitioned:
-            spark.catalog.recoverPartitions(name)
-        return spark.table(name)
+        stored = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
+        known = {f.name: f.dataType for f in spark.table(name).schema.fields}
+        place = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+        if stored == known and _plain(place) == _plain(path):
+            if partitioned:
+                spark.catalog.recoverPartitions(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source=fmt)
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
+def _plain(path: str) -> str:
+    """A path without the scheme of the local file system, for comparing."""
+    return "/" + path.removeprefix("file:").strip("/")
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Names a query result for SQL use, as a session view."""
     df.createOrReplaceTempView(name)
@@ -133,8 +147,13 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """
     columns = target.columns
     source = source.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
-    t = target.withColumn("_in_target", F.lit(True)).alias("t")
-    s = source.withColumn("_in_source", F.lit(True))
+    # A NULL in a plainly compared key matches nothing: such rows stay out of the
+    # join, where they would all meet in one task.
+    plain = [F.col(k).isNotNull() for k in keys if k not in null_safe_keys]
+    can_match = reduce(lambda a, b: a & b, plain, F.lit(True))
+    loose = target.where(~can_match).unionByName(source.where(~can_match))
+    t = target.where(can_match).withColumn("_in_target", F.lit(True)).alias("t")
+    s = source.where(can_match).withColumn("_in_source", F.lit(True))
     if fail_on_conflict:
         s = s.withColumn("_batch_matches", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     s = s.alias("s")
@@ -145,7 +164,7 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
         conflict = F.col("t._in_target").isNotNull() & (F.col("s._batch_matches") > 1)
         key_text = F.to_json(F.struct(*[F.col(f"t.{k}").alias(k) for k in keys]))
         out[0] = F.when(conflict, F.raise_error(F.concat(F.lit(CONFLICT_MESSAGE), key_text))).otherwise(out[0])
-    return joined.select(*[c.alias(name) for c, name in zip(out, columns)])
+    return joined.select(*[c.alias(name) for c, name in zip(out, columns)]).unionByName(loose)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -242,7 +261,22 @@ def upsert_table(source: DataFrame, name: str, keys: Sequence[str],
             raise
         key = text.split(CONFLICT_MESSAGE, 1)[1].split("\n", 1)[0].split(" SQLSTATE", 1)[0]
         raise MergeConflictError(f"{CONFLICT_MESSAGE.strip()} {key}") from None
-    return register(spark, name, path, partitioned=bool(partition_by))
+    spark.catalog.refreshTable(name)
+    if partition_by:
+        _add_partitions(spark, name, partition_by, touched)
+    return spark.table(name)
+
+
+def _add_partitions(spark: SparkSession, name: str, partition_by: Sequence[str], touched: list[tuple]) -> None:
+    """Makes the catalog know the partitions that a batch added, without listing all others."""
+    shown = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    label = lambda row: "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, row))
+    new = [row for row in touched if label(row) not in shown]
+    if any(v is None for row in new for v in row):  # can't be named in SQL
+        spark.catalog.recoverPartitions(name)
+    elif new:
+        specs = " ".join("PARTITION (" + ", ".join(f"`{c}` = '{v}'" for c, v in zip(partition_by, row)) + ")" for row in new)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
 
 
 def append_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> None:

@@ -39,11 +39,6 @@ LINE_SCHEMA = T.StructType(
 _PATH_YEAR = r"year=(\d{4})"
 _PATH_MONTH = r"month=(\d{2})"
 
-# Most fields a trip CSV line may hold; lines are split into this many slots.
-MAX_FIELDS = 32
-
-_FIELD_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-
 _CHUNK_ROWS = 50_000
 
 
@@ -139,10 +134,18 @@ def archive_month_of(archive: Column) -> Column:
     return F.when((y != "") & (m != ""), F.concat_ws("-", y, m))
 
 
-def _split_csv(line: Column) -> Column:
-    """Fields of one CSV line (comma separated, double-quote quoting) as an array."""
-    parsed = F.from_csv(line, _FIELD_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def _split_csv(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV line (comma separated, double-quote quoting) as an array."""
+    schema = ", ".join(f"f{i} string" for i in range(width))
+    parsed = F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE", "maxColumns": str(max(width + 1, 20480))})
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
+
+
+def csv_width(lines: DataFrame) -> int:
+    """The most fields that any CSV header among ``lines`` can name: its commas plus one."""
+    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
+    headers = lines.where((F.col("line_no") == 1) & is_csv_member(F.col("member")))
+    return (headers.agg(F.max(commas)).first()[0] or 0) + 1
 
 
 def select_months(lines: DataFrame, first_month: str | None = None,
@@ -157,16 +160,17 @@ def select_months(lines: DataFrame, first_month: str | None = None,
     return lines.where(cond)
 
 
-def member_headers(lines: DataFrame) -> DataFrame:
+def member_headers(lines: DataFrame, width: int) -> DataFrame:
     """Cleaned header names of every CSV member: one small row per file.
 
+    A name that is empty or cleans to nothing is NULL and keeps its position.
     Raises when an archive holds no CSV member, or when two header names of one
     member clean to the same text.
     """
     firsts = lines.where(F.col("line_no") == 1).select(
         "archive", "member", F.col("line").alias("header")
     )
-    firsts = firsts.withColumn("is_csv", is_csv_member(F.col("member"))).cache()
+    firsts = firsts.withColumn("is_csv", is_csv_member(F.col("member")))
 
     no_csv = (
         firsts.groupBy("archive").agg(F.max("is_csv").alias("has_csv"))
@@ -176,10 +180,10 @@ def member_headers(lines: DataFrame) -> DataFrame:
         names = ", ".join(sorted(r["archive"] for r in no_csv))
         raise ValueError(f"no CSV member in archive(s): {names}")
 
-    names = F.filter(F.transform(_split_csv(F.col("header")), lambda x: clean_name_column(x)),
-                     lambda x: x.isNotNull())
+    names = F.transform(_split_csv(F.col("header"), width), lambda x: F.nullif(clean_name_column(x), F.lit("")))
     headers = firsts.where("is_csv").select("archive", "member", names.alias("names"))
-    clashes = headers.where(F.size(F.array_distinct("names")) < F.size("names")).collect()
+    named = F.array_compact("names")
+    clashes = headers.where(F.size(F.array_distinct(named)) < F.size(named)).collect()
     if clashes:
         bad = ", ".join(f"{r['archive']}:{r['member']}" for r in clashes)
         raise ValueError(f"header names collide after cleaning in {bad}")
@@ -203,7 +207,8 @@ def archive_records(lines: DataFrame, first_month: str | None = None,
     path when it is NULL.  ``keep_archive`` keeps the ``archive`` path column.
     """
     lines = select_months(lines, first_month, last_month)
-    headers = member_headers(lines)
+    width = csv_width(lines)
+    headers = member_headers(lines, width)
     body = lines.where(
         (F.col("line_no") > 1) & (F.col("line") != "") & is_csv_member(F.col("member"))
     ).select("archive", "member", "line")
@@ -211,7 +216,7 @@ def archive_records(lines: DataFrame, first_month: str | None = None,
     joined = join_small(body, headers, ["archive", "member"], "inner")
     fields = joined.select(
         "archive",
-        _split_csv(F.col("line")).alias("fields"),
+        _split_csv(F.col("line"), width).alias("fields"),
         *[_position(c) for c in TRIP_COLUMNS],
     )
 

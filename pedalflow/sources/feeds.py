@@ -15,6 +15,19 @@ from pedalflow.schemas import INFO_DOCUMENT_SCHEMA, STATUS_DOCUMENT_SCHEMA
 from pedalflow.sources.json import is_valid, parse_object
 
 
+#: A document with its stations as raw JSON text, so that one odd value costs no more than itself.
+ENVELOPE = T.StructType([
+    T.StructField("data", T.StructType([T.StructField("stations", T.ArrayType(T.StringType()))])),
+    T.StructField("last_updated", T.StringType())])
+
+
+def station_elements(docs: DataFrame, keep: list[str] | None = None, body: str = "body") -> DataFrame:
+    """``element``: the JSON text of every station object of every document whose body is valid JSON."""
+    parsed = parse_documents(docs, ENVELOPE, body)
+    return (parsed.select(*(keep or []), F.explode("doc.data.stations").alias("element"))
+            .where(F.col("element").startswith("{")))
+
+
 def parse_documents(docs: DataFrame, schema: T.StructType, body: str = "body") -> DataFrame:
     """Keeps documents whose body is valid JSON, adding the parsed ``doc`` struct."""
     parsed = parse_object(F.col(body), schema)
@@ -25,11 +38,12 @@ def feed_stations(docs: DataFrame, schema: T.StructType, keep: list[str] | None
                   body: str = "body") -> DataFrame:
     """One row per element of ``data.stations`` of every valid document.
 
-    ``keep`` lists document columns (such as ``doc_id``) carried onto each row.
+    ``keep`` lists document columns (such as ``doc_id``) carried onto each row.  A value
+    of another type than the schema's is NULL; the other fields are read.
     """
-    keep = keep or []
-    parsed = parse_documents(docs, schema, body)
-    return parsed.select(*keep, F.inline(F.col("doc.data.stations")))
+    element = schema["data"].dataType["stations"].dataType.elementType
+    found = station_elements(docs, keep, body).withColumn("station", F.from_json("element", element))
+    return found.select(*(keep or []), "station.*")
 
 
 def status_stations(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -45,14 +59,15 @@ def newest_document(docs: DataFrame, schema: T.StructType, body: str = "body") -
 
     A global top-1: each task keeps its best row and only those meet.
     """
-    parsed = parse_documents(docs, schema, body)
-    return parsed.orderBy(F.col("doc.last_updated").desc_nulls_last(),
-                          F.col("doc_id").desc()).limit(1)
+    parsed = parse_documents(docs, ENVELOPE, body)
+    newest = parsed.orderBy(F.col("doc.last_updated").try_cast("double").desc_nulls_last(),
+                            F.col("doc_id").desc()).limit(1)
+    return newest.withColumn("doc", F.from_json(body, schema))
 
 
 def newest_stations(docs: DataFrame, schema: T.StructType, body: str = "body") -> DataFrame:
     """Station elements of the newest valid document."""
-    return newest_document(docs, schema, body).select(F.inline(F.col("doc.data.stations")))
+    return feed_stations(newest_document(docs, schema, body).drop("doc"), schema, body=body)
 
 
 def newest_status_stations(docs: DataFrame) -> DataFrame:

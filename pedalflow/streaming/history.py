@@ -18,12 +18,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.schemas import STATUS_STATION_SCHEMA
-from pedalflow.sources.feeds import parse_feed_documents, status_stations
+from pedalflow.sources.feeds import parse_feed_documents, station_elements
 from pedalflow.sources.messages import parse_station_messages
 
-#: Element fields of a status document that travel in every message.
-MESSAGE_FIELDS = [f.name for f in STATUS_STATION_SCHEMA.fields]
-
 
 def utc_iso_now(spark: SparkSession):
     """The current instant as zoneless ISO-8601 UTC text (microseconds)."""
@@ -34,14 +31,19 @@ def utc_iso_now(spark: SparkSession):
 def station_messages(docs: DataFrame, event_time=None, keep: list[str] | None = None) -> DataFrame:
     """One message per station element of every valid document.
 
-    ``value`` is the element with all its fields plus ``event_time`` as JSON.
+    ``value`` is the element's own JSON text with ``event_time`` added, so unknown
+    fields and nulls travel along.
     Works on batch and streaming documents alike.
     """
     spark = docs.sparkSession
     stamp = event_time if event_time is not None else utc_iso_now(spark)
-    stations = status_stations(docs, keep=keep).withColumn("event_time", stamp)
-    value = F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS], F.col("event_time")))
-    return stations.withColumn("value", value)
+    found = station_elements(docs, keep).withColumn("event_time", stamp)
+    opened = F.regexp_replace("element", r"\s*\}\s*$", "")
+    comma = F.when(F.trim(opened) == "{", "").otherwise(",")
+    value = F.concat(opened, comma, F.lit('"event_time":"'), F.col("event_time"), F.lit('"}'))
+    station = F.from_json("element", STATUS_STATION_SCHEMA)
+    return found.select(*(keep or []), station.alias("station"), "event_time", value.alias("value")).select(
+        *(keep or []), "station.*", "event_time", "value")
 
 
 def read_documents(spark: SparkSession, source: str, schema: T.StructType,

@@ -115,14 +115,13 @@ def test_approx_top_routes_within_bound(spark):
     df = spark.createDataFrame(rows, DDL).repartition(7)
     exact = collections.Counter((r[4], r[6]) for r in rows)
     total = sum(exact.values())
-    counters = 50
-    got = trip_stats.approx_top_routes(df, n=5, counters=counters).collect()
+    got = trip_stats.approx_top_routes(df, n=5).collect()
     assert len(got) == 5
     for r in got:
         true = exact[(r["start_station_name"], r["end_station_name"])]
-        assert true - total / (counters + 1) <= r["trip_count"] <= true
+        assert abs(r["trip_count"] - true) <= total / 1000
     nth = sorted(exact.values(), reverse=True)[4]
-    must = {k for k, v in exact.items() if v > nth + 2 * total / (counters + 1)}
+    must = {k for k, v in exact.items() if v > nth + total / 500}
     assert must <= {(r["start_station_name"], r["end_station_name"]) for r in got}
 
 
