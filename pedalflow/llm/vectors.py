@@ -16,6 +16,8 @@ from pedalflow.llm.batches import written
 TRAINING_VECTORS = 20_000
 #: Rows of a list, and queries, that one task compares at once.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 2_000
+#: Pairs of a query and a vector that are held in memory at once.
+PAIRS = 250_000
 #: Dimensions that each step of the scan adds.
 STEP = 16
 
@@ -147,7 +149,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 4
             matrix = lambda t: t.column("v").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
             ids, wanted, v, w = np.asarray(left.column("id")), np.asarray(right.column("id")), matrix(left), matrix(right)
             rotated, turned = v @ shared.value.rotation, w @ shared.value.rotation
-            step = max(1, 4_000_000 // len(ids))
+            step = max(1, PAIRS // len(ids))
             for i in range(0, len(wanted), step):
                 q, x = scan(turned[i:i + step], rotated, k, wanted[i:i + step, None] == ids)
                 score = np.einsum("ij,ij->i", w[i:i + step][q], v[x])
