@@ -17,16 +17,17 @@ TRAINING_VECTORS = 20_000
 #: Rows of a list, and queries, that one task compares at once.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 2_000
 #: Pairs of a query and a vector that are held in memory at once.
-PAIRS = 250_000
+PAIRS = 500_000
 #: Dimensions that each step of the scan adds.
 STEP = 16
 
 
 class Index(NamedTuple):
-    """A random rotation, and the centres of the lists."""
+    """A random rotation, the centres of the lists, and the rotated sample they were fitted on."""
 
     rotation: np.ndarray
     centres: np.ndarray
+    sample: np.ndarray
 
 
 def usable(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -42,7 +43,7 @@ def fit_index(rows: DataFrame, lists: int = 64, max_rows: int = TRAINING_VECTORS
     some = rows.where(F.pmod(F.xxhash64("id"), F.lit(total)) < max_rows) if total > max_rows else rows
     sample = np.array([r.v for r in some.select("v").distinct().collect()])
     if not len(sample):
-        return Index(np.zeros((0, 0)), np.zeros((0, 0)))
+        return Index(*[np.zeros((0, 0))] * 3)
     sample = sample[np.lexsort(sample.T[::-1])]
     random = np.random.default_rng(seed)
     rotation = np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))[0]
@@ -54,7 +55,7 @@ def fit_index(rows: DataFrame, lists: int = 64, max_rows: int = TRAINING_VECTORS
         np.add.at(sums, own, sample)
         counts = np.bincount(own, minlength=len(centres))[:, None]
         centres = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
-    return Index(rotation, centres)
+    return Index(rotation, centres, sample)
 
 
 def nearest_lists(rotated: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
@@ -63,35 +64,40 @@ def nearest_lists(rotated: np.ndarray, centres: np.ndarray, n: int) -> np.ndarra
     return np.argpartition(far, min(n, len(centres)) - 1, axis=1)[:, :n] if n < len(centres) else np.argsort(far, axis=1)
 
 
-def scan(queries: np.ndarray, rows: np.ndarray, k: int, own: np.ndarray, certainty: float = 4.0) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row) that may be among the ``k`` nearest; both sides are rotated.
+def lower_bounds(rotated: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """For each query a product that its ``k``-th nearest reaches at least: what the sample alone offers."""
+    if len(sample) <= k:
+        return np.full(len(rotated), -np.inf)
+    step = max(1, 16 * PAIRS // len(sample))
+    return np.concatenate([-np.partition(-(rotated[i:i + step] @ sample.T), k, axis=1)[:, k]  # one may be the query itself
+                           for i in range(0, len(rotated), step)])
 
-    The first dimensions give every pair a partial product.  The ``k`` best by it are
-    computed in full, and the least of them is a bound.  After each further block of
-    dimensions a pair is dropped if the bound lies ``certainty`` standard deviations above
-    what the missing dimensions can be expected to add: in a random rotation their product
-    has mean zero and deviation |q||x|/sqrt(missing).  ``own`` marks pairs that don't count.
+
+def scan(queries: np.ndarray, rows: np.ndarray, bounds: np.ndarray, certainty: float = 2.5) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row) whose product may reach the query's bound; both sides are rotated.
+
+    In a random rotation the first d of D dimensions hold the share d/D of a product, give
+    or take |q||x| sqrt(d/D (1 - d/D) / D).  The first half of the dimensions is multiplied
+    for all pairs, each further block only for those left.  After each block a pair is
+    dropped if its part lies ``certainty`` deviations below the bound's share.
     """
-    width = queries.shape[1]
-    rest = lambda x, d: np.sqrt(np.maximum((x[:, d:] ** 2).sum(axis=1), 0))
-    d = min(STEP, width)
+    width, d = queries.shape[1], (queries.shape[1] + 1) // 2
+    size, length = np.sqrt((queries ** 2).sum(axis=1)), np.sqrt((rows ** 2).sum(axis=1))
+
+    def least(d: int) -> tuple[np.ndarray, np.ndarray]:
+        share = d / width
+        return bounds * share - 1e-9, certainty * np.sqrt(share * (1 - share) / width) * size
+
     part = queries[:, :d] @ rows[:, :d].T
-    part[own] = -np.inf
-    if k < part.shape[1]:
-        best = np.argpartition(-part, k - 1, axis=1)[:, :k]
-        full = np.einsum("qd,qkd->qk", queries, rows[best])
-        full[np.take_along_axis(own, best, axis=1)] = -np.inf
-        bound = full.min(axis=1)
-    else:
-        bound = np.full(len(part), -np.inf)
-    slack = lambda d: certainty / np.sqrt(max(width - d, 1))
-    q, x = np.nonzero((part + slack(d) * np.outer(rest(queries, d), rest(rows, d)) >= bound[:, None] - 1e-9) & ~own)
+    base, slack = least(d)
+    q, x = np.nonzero(part + slack[:, None] * length >= base[:, None])
     part = part[q, x]
     while d < width:
         more = min(d + STEP, width)
         part = part + np.einsum("ij,ij->i", queries[q, d:more], rows[x, d:more])
         d = more
-        keep = part + slack(d) * rest(queries, d)[q] * rest(rows, d)[x] >= bound[q] - 1e-9
+        base, slack = least(d)
+        keep = part + slack[q] * length[x] >= base[q]
         q, x, part = q[keep], x[keep], part[keep]
     return q, x
 
@@ -107,7 +113,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 4
     one length.  Ids are long.  Other columns are ignored; no rows give no rows.
 
     Every vector is in the list of its nearest centre, and a query looks into the
-    ``probes`` lists nearest to it.  Of equal vectors only the ``k + 1`` smallest ids can
+    ``probes`` lists nearest to it.  The bound for dropping pairs is what ``3 * k`` vectors of
+    the sample reach, so that ``k`` are found although some lists aren't read.  Of equal vectors only the ``k + 1`` smallest ids can
     ever be found, so no more are listed.  Lists and the queries that look into them are
     cut into blocks of bounded size, so a list of any size spreads over the cluster.
     """
@@ -118,22 +125,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 4
         return spark.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")
     shared = spark.sparkContext.broadcast(index)
 
-    def listed(n: int):
+    def listed(n: int, asks: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
                     v = batch.column("v").flatten().to_numpy().reshape(batch.num_rows, -1)
-                    found = nearest_lists(v @ shared.value.rotation, shared.value.centres, n)
+                    rotated = v @ shared.value.rotation
+                    found = nearest_lists(rotated, shared.value.centres, n)
+                    bounds = lower_bounds(rotated, shared.value.sample, 3 * k) if asks else np.zeros(len(v))
                     at = pa.array(np.repeat(np.arange(batch.num_rows), found.shape[1]))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("id").take(at), batch.column("v").take(at), pa.array(found.ravel().astype(np.int32))], ["id", "v", "list"])
+                        [batch.column("id").take(at), batch.column("v").take(at), pa.array(found.ravel().astype(np.int32)),
+                         pa.array(bounds).take(at)], ["id", "v", "list", "bound"])
         return run
 
-    schema = "id long, v array<double>, list int"
+    schema = "id long, v array<double>, list int, bound double"
     same = Window.partitionBy("v").orderBy("id")
     once = rows.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).select("id", "v")
-    members = written(once.mapInArrow(listed(1), schema), "vectors")
-    asked = written(usable(queries, id_column, vector_column).mapInArrow(listed(min(probes, len(index.centres))), schema), "queries")
+    members = written(once.mapInArrow(listed(1, False), schema), "vectors")
+    asked = written(usable(queries, id_column, vector_column).mapInArrow(listed(min(probes, len(index.centres)), True), schema), "queries")
     blocks = lambda df, size: {r.list: -(-r["count"] // size) for r in df.groupBy("list").count().collect()}
     row_blocks, query_blocks = blocks(members, BLOCK_ROWS), blocks(asked, BLOCK_QUERIES)
 
@@ -148,10 +158,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 4
         if left.num_rows and right.num_rows:
             matrix = lambda t: t.column("v").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
             ids, wanted, v, w = np.asarray(left.column("id")), np.asarray(right.column("id")), matrix(left), matrix(right)
+            bounds = np.asarray(right.column("bound"))
             rotated, turned = v @ shared.value.rotation, w @ shared.value.rotation
             step = max(1, PAIRS // len(ids))
             for i in range(0, len(wanted), step):
-                q, x = scan(turned[i:i + step], rotated, k, wanted[i:i + step, None] == ids)
+                q, x = scan(turned[i:i + step], rotated, bounds[i:i + step])
+                other = wanted[i:i + step][q] != ids[x]
+                q, x = q[other], x[other]
                 score = np.einsum("ij,ij->i", w[i:i + step][q], v[x])
                 order = np.lexsort((ids[x], -score, q))
                 q, x, score = q[order], x[order], score[order]
