@@ -79,7 +79,8 @@ def scan(queries: np.ndarray, rows: np.ndarray, bounds: np.ndarray, certainty: f
     In a random rotation the first d of D dimensions hold the share d/D of a product, give
     or take |q||x| sqrt(d/D (1 - d/D) / D).  The first half of the dimensions is multiplied
     for all pairs, each further block only for those left.  After each block a pair is
-    dropped if its part lies ``certainty`` deviations below the bound's share.
+    dropped if its part lies ``certainty`` deviations below the bound's share.  The two rows
+    with the largest first part always stay, so that a query far from everything finds some.
     """
     width, d = queries.shape[1], (queries.shape[1] + 1) // 2
     size, length = np.sqrt((queries ** 2).sum(axis=1)), np.sqrt((rows ** 2).sum(axis=1))
@@ -89,6 +90,8 @@ def scan(queries: np.ndarray, rows: np.ndarray, bounds: np.ndarray, certainty: f
         return bounds * share - 1e-9, certainty * np.sqrt(share * (1 - share) / width) * size
 
     part = queries[:, :d] @ rows[:, :d].T
+    top = np.argpartition(-part, 1, axis=1)[:, :2] if len(rows) > 2 else np.tile(np.arange(len(rows)), (len(part), 1))
+    always = (np.arange(len(part))[:, None] * len(rows) + top).ravel()
     base, slack = least(d)
     q, x = np.nonzero(part + slack[:, None] * length >= base[:, None])
     part = part[q, x]
@@ -99,7 +102,7 @@ def scan(queries: np.ndarray, rows: np.ndarray, bounds: np.ndarray, certainty: f
         base, slack = least(d)
         keep = part + slack[q] * length[x] >= base[q]
         q, x, part = q[keep], x[keep], part[keep]
-    return q, x
+    return np.divmod(np.union1d(always, q * len(rows) + x), len(rows))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 48, lists: int = 64,
