@@ -39,14 +39,17 @@ def statistics_of(text: bytes) -> tuple[float, ...]:
             without(_SYMBOLS), without(_STOPS), len(text.translate(None, _ASCII)) / size)
 
 
+def _statistics(texts: pa.Array) -> list[pa.Array]:
+    found = np.array([statistics_of(x) for x in utf8(texts)], np.float64)
+    return [pa.array(x) for x in np.ascontiguousarray(found.T)]
+
+
 def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column`` and the ``STATISTICS`` of every whole text (null: empty)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            found = np.array([statistics_of(x) for x in utf8(part.column("text"))], np.float64)
-            yield pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, np.ascontiguousarray(found.T))],
-                                             ["id", *STATISTICS])
+            yield pa.RecordBatch.from_arrays([part.column("id"), *_statistics(part.column("text"))], ["id", *STATISTICS])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, " + ", ".join(f"{s} double" for s in STATISTICS)
@@ -116,3 +119,26 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     labelled = found.join(labels.select(id_column, F.col(label_column).alias("label")), id_column)
     model = fit_rules(labelled, id_column=id_column, **options)
     return found.select(id_column, model.score().alias("score"), *STATISTICS)
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, id_column: str = "doc_id",
+                   text_column: str = "text", label_column: str = "quality", **options) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more.
+
+    ``labels`` is as for ``quality_scores``.  Every row is judged by its own text, so null
+    and repeated ids do no harm.  The statistics are taken a second time beside the rows
+    that they judge: that costs less than a join, which would shuffle all texts.
+    """
+    found = text_statistics(docs, id_column, text_column)
+    labelled = found.join(labels.select(id_column, F.col(label_column).alias("label")), id_column)
+    model = fit_rules(written(labelled, "statistics"), id_column=id_column, **options)
+    names = [f"c{i}" for i in range(len(docs.columns))]  # whatever the columns are called
+    text = names[docs.columns.index(text_column)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            yield pa.RecordBatch.from_arrays([*part.columns, *_statistics(part.column(text))], [*names, *STATISTICS])
+
+    rows = docs.toDF(*names)
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in rows.schema] + [f"{s} double" for s in STATISTICS])
+    return rows.mapInArrow(run, schema).where(model.score() >= least).select(names).toDF(*docs.columns)
