@@ -56,22 +56,29 @@ def decode_ids(ids, table: list[bytes]) -> bytes:
     return b"".join(map(table.__getitem__, ids))
 
 
-def encode_batch(part: pa.RecordBatch, tokenizer: Tokenizer, offsets: bool = True) -> pa.RecordBatch:
-    """Adds ``ids`` and, if asked for, ``starts`` and ``ends`` (code points) to a batch with a ``text``.
+def token_spans(text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last-plus-one code point of consecutive tokens that hold ``sizes`` bytes of ``text``.
 
     Tokens that share a split character all span that character.
     """
+    begins = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+    before = np.concatenate([np.zeros(1, np.int32), np.cumsum(begins, dtype=np.int32)])
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return before[ends - sizes + 1] - 1, before[ends]
+
+
+def encode_batch(part: pa.RecordBatch, tokenizer: Tokenizer, sizes: np.ndarray | None = None) -> pa.RecordBatch:
+    """Adds ``ids`` to a batch with a ``text`` and, given the byte ``sizes`` of all tokens, ``starts`` and ``ends``."""
     texts = [x or "" for x in part.column("text").to_pylist()]
-    encode = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
-    found = encode(texts, add_special_tokens=False)
-    lengths = np.cumsum([0, *(len(x) for x in found)], dtype=np.int32)
-    ids = np.concatenate([np.zeros(0, np.int32), *(np.array(x.ids, np.int32) for x in found)])
-    columns = {"ids": ids}
-    if offsets:
-        spans = np.concatenate([np.zeros((0, 2), np.int32), *(np.array(x.offsets, np.int32).reshape(-1, 2) for x in found)])
-        columns |= {"starts": np.ascontiguousarray(spans[:, 0]), "ends": np.ascontiguousarray(spans[:, 1])}
+    found = [np.array(x.ids, np.int32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    columns = {"ids": found}
+    if sizes is not None:
+        spans = [token_spans(text.encode(), sizes[ids]) for text, ids in zip(texts, found)]
+        columns |= {"starts": [s for s, _ in spans], "ends": [e for _, e in spans]}
+    lengths = pa.array(np.cumsum([0, *map(len, found)], dtype=np.int32))
     for name, values in columns.items():
-        part = part.append_column(name, pa.ListArray.from_arrays(pa.array(lengths), pa.array(values)))
+        joined = np.concatenate([np.zeros(0, np.int32), *values])
+        part = part.append_column(name, pa.ListArray.from_arrays(lengths, pa.array(joined)))
     return part
 
 
@@ -92,8 +99,9 @@ def encoded(docs: DataFrame, rank_file: bytes, finish: Callable[[pa.RecordBatch,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         tokenizer, table = build_tokenizer(ranks.value)
+        sizes = np.array([len(token) for token in table], np.int64) if offsets else None
         for part in slices(batches, "text", 1 << 20):
-            part = encode_batch(part, tokenizer, offsets)
+            part = encode_batch(part, tokenizer, sizes)
             yield finish(part, table) if finish else part.drop_columns(["text"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
