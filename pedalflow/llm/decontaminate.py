@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import written
 
-#: Tokens that a seed compares (1) and ignores (0).
-MASKS = ("110101110011", "111010011101", "101110110011")
+#: Tokens that a seed compares (1) and ignores (0).  Wherever 3 of 15 tokens are substituted,
+#: or 2 of 12, one of these masks still fits between them.
+MASKS = ("1110111", "11011011001", "111000000111")
 #: Aligned tokens that are compared around a hit, and the share of them that must agree.
 WINDOW, SIMILARITY = 15, 0.8
 #: Seeds that one broadcast holds at most; each takes under 600 bytes.
@@ -27,13 +28,14 @@ def token_hashes(text: Column) -> Column:
 
 
 def _seeded(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """A row for every mask at every position ``at`` of the token hashes ``h``, with its ``key``."""
-    span = len(masks[0])
-    keys = [F.xxhash64(F.lit(n), *[F.col("h")[F.col("at") + i] for i, bit in enumerate(mask) if bit == "1"])
+    """A row for every mask at every position ``at`` of the token hashes ``h`` where it fits, with its ``key``."""
+    shortest = min(map(len, masks))
+    keys = [F.when(F.col("at") + len(mask) <= F.size("h"), F.xxhash64(
+                F.lit(n), *[F.get("h", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]))
             for n, mask in enumerate(masks)]
-    return (rows.where(F.size("h") >= span)
-            .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("h") - span)))
-            .withColumn("key", F.explode(F.array(*keys))))
+    return (rows.where(F.size("h") >= shortest)
+            .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("h") - shortest)))
+            .withColumn("key", F.explode(F.array(*keys))).where("key is not null"))
 
 
 def benchmark_seeds(benchmark: DataFrame, masks: tuple[str, ...] = MASKS, window: int = WINDOW,
@@ -47,7 +49,7 @@ def benchmark_seeds(benchmark: DataFrame, masks: tuple[str, ...] = MASKS, window
              .groupBy("h").agg(F.min("item").alias("item")))
     reach = window - 1
     lead = F.least(F.col("at"), F.lit(reach))
-    around = F.slice("h", F.col("at") - lead + 1, lead + len(masks[0]) + reach)
+    around = F.slice("h", F.col("at") - lead + 1, lead + max(map(len, masks)) + reach)
     return _seeded(items, masks).select("key", "item", around.alias("around"), lead.alias("lead")).distinct()
 
 
@@ -80,7 +82,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] =
     matter, and up to a fifth of the tokens may be substituted: masks ignore some
     positions, so that a seed still hits, and the tokens around it are then compared.
     Items with the same tokens are reported under the smallest id.  Null or empty texts
-    and texts with fewer tokens than a mask hold no evidence and match nothing, in
+    and texts with fewer tokens than the shortest mask hold no evidence and match nothing, in
     documents and benchmark alike.  Rows with a repeated id count as one document.
     Other columns are ignored.
 
