@@ -60,8 +60,20 @@ def fit_index(rows: DataFrame, lists: int = 64, max_rows: int = TRAINING_VECTORS
 
 def nearest_lists(rotated: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` centres nearest to each row, by distance."""
-    far = (centres ** 2).sum(axis=1) - 2 * rotated @ centres.T
-    return np.argpartition(far, min(n, len(centres)) - 1, axis=1)[:, :n] if n < len(centres) else np.argsort(far, axis=1)
+    return _smallest((centres ** 2).sum(axis=1) - 2 * rotated @ centres.T, n)
+
+
+def promising_lists(rotated: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` centres with the largest inner product with each row.
+
+    Long vectors have far centres, but large products.
+    """
+    return _smallest(-rotated @ centres.T, n)
+
+
+def _smallest(values: np.ndarray, n: int) -> np.ndarray:
+    """The columns of the ``n`` smallest values of each row."""
+    return np.argpartition(values, n - 1, axis=1)[:, :n] if n < values.shape[1] else np.argsort(values, axis=1)
 
 
 def lower_bounds(rotated: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
@@ -116,7 +128,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 4
     one length.  Ids are long.  Other columns are ignored; no rows give no rows.
 
     Every vector is in the list of its nearest centre, and a query looks into the
-    ``probes`` lists nearest to it.  The bound for dropping pairs is what ``3 * k`` vectors of
+    ``probes`` lists whose centres have the largest inner product with it.  The bound for dropping pairs is what ``3 * k`` vectors of
     the sample reach, so that ``k`` are found although some lists aren't read.  Of equal vectors only the ``k + 1`` smallest ids can
     ever be found, so no more are listed.  Lists and the queries that look into them are
     cut into blocks of bounded size, so a list of any size spreads over the cluster.
@@ -134,7 +146,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 4
                 if batch.num_rows:
                     v = batch.column("v").flatten().to_numpy().reshape(batch.num_rows, -1)
                     rotated = v @ shared.value.rotation
-                    found = nearest_lists(rotated, shared.value.centres, n)
+                    found = (promising_lists if asks else nearest_lists)(rotated, shared.value.centres, n)
                     bounds = lower_bounds(rotated, shared.value.sample, 3 * k) if asks else np.zeros(len(v))
                     at = pa.array(np.repeat(np.arange(batch.num_rows), found.shape[1]))
                     yield pa.RecordBatch.from_arrays(
