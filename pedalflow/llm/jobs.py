@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm import (byte_bpe, decontaminate, language, passages, personal_data, quality, simhash, suffixes,
-                           vectors, warc)
+from pedalflow.llm import (byte_bpe, decontaminate, language, passages, personal_data, phrases, quality, simhash,
+                           suffixes, token_files, vectors, warc)
 from pedalflow.session import scratch_path
 from pedalflow.sources.tables import read_parquet_table
 
@@ -101,3 +102,29 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     rows = read_parquet_table(spark, data_dir, "embeddings")
     return vectors.nearest(rows, rows.where(F.col("vec_id") % 20 == 0))
+
+
+def token_checksums(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``ids_crc32``, the CRC-32 of the ids as 32-bit integers, in place of ``ids``."""
+    def run(batches):
+        for batch in batches:
+            ids, places = batch.column("ids"), batch.schema.get_field_index("ids")
+            data, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+            sums = pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield batch.remove_column(places).append_column("ids_crc32", sums)
+
+    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "ids"]
+    return rows.mapInArrow(run, ", ".join([*kinds, "ids_crc32 long"]))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's tokens, read from the files they were written to."""
+    path = scratch_path(spark, "tokens")
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes()
+    token_files.write_tokens(read_parquet_table(spark, data_dir, "documents"), path, tokenizer)
+    return token_checksums(token_files.read_tokens(spark, path))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.collocations(read_parquet_table(spark, data_dir, "documents"))
