@@ -28,7 +28,7 @@ from pedalflow.llm.byte_bpe import byte_characters
 from pedalflow.llm.words import joined, split_words
 
 #: Distinct words whose ids a worker remembers; beyond them it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 #: Kinds of bytes.  Between an ASCII letter and an ASCII sign a word tokenizer always cuts, but for the apostrophe of "'s".
 BLANK, LETTER, SIGN = range(1, 4)
@@ -110,7 +110,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: bytes, end_id: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, shard = 0, TaskContext.get().partitionId()
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", 2 << 20):
             ids = encoder(tokenizer.value).encode(utf8(part.column("text")), end_id)
             counts = np.diff(ids.offsets.to_numpy()).astype(np.int64)
             starts = before + np.cumsum(counts) - counts
