@@ -9,8 +9,9 @@ counted side by side, and phrases with a rare part are never counted.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import slices, utf8, written
 from pedalflow.llm.words import joined, split_words
-from pedalflow.session import scratch_path
+from pedalflow.session import remove_scratch, scratch_path
 
 BLANK, BREAK = 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -81,9 +82,15 @@ def count_phrases(texts: list[bytes], lang: str, seed: int, scan: int, shards: i
     yield counted({"since": begun[at], "a": hashes[at], "b": hashes[at + 1], "c": hashes[at + 2]})
 
 
+@lru_cache(maxsize=1)
+def unpacked(since: bytes) -> np.ndarray:
+    """The table of places that a Python worker keeps during a scan."""
+    return np.frombuffer(zlib.decompress(since), np.uint8)
+
+
 def scan_shard(texts: DataFrame, seed: int, scan: int, shards: int, since: np.ndarray) -> DataFrame:
     """What ``count_phrases`` finds in all ``texts``, slice by slice."""
-    table = texts.sparkSession.sparkContext.broadcast(since)
+    table = texts.sparkSession.sparkContext.broadcast(zlib.compress(since, 1))  # mostly one value
     columns = [c.split() for c in COUNTS.split(", ")]
     schema = pa.schema([(name, {"string": pa.string(), "int": pa.int32()}.get(kind, pa.int64())) for name, kind in columns])
 
@@ -91,7 +98,7 @@ def scan_shard(texts: DataFrame, seed: int, scan: int, shards: int, since: np.nd
         for part in slices(batches, "text"):
             for lang in pc.unique(part.column("lang")).to_pylist():
                 own = utf8(part.filter(pc.equal(part.column("lang"), lang)).column("text"))
-                for found in count_phrases(own, lang, seed, scan, shards, table.value):
+                for found in count_phrases(own, lang, seed, scan, shards, unpacked(table.value)):
                     full = [found[f.name].cast(f.type) if f.name in found.column_names else pa.nulls(len(found), f.type) for f in schema]
                     yield from pa.table(full, schema).to_batches()
 
@@ -128,6 +135,7 @@ def phrase_counts(docs: DataFrame, min_count: int, shards: int, seed: int = 0) -
         latest = scan if len(places) else latest
         complete.append(counts.where(F.col("since") == scan - shards))
         counting = counts.where(F.col("since") > scan - shards)
+    remove_scratch(spark, path)
     words = complete[shards - 1].select("lang", "word", "a", "n")
     if not words.groupBy("a").count().where("count > 1").isEmpty():
         return phrase_counts(docs, min_count, shards, seed + 1)  # two words share a hash
@@ -141,6 +149,21 @@ def score(a: str, left: str, right: str) -> Column:
     return F.call_function("div", big(a) * big(a) * F.lit(1_000_000).cast("decimal(7,0)"), big(left) * big(right))
 
 
+def likely_best(found: DataFrame, order: list, top: int) -> DataFrame:
+    """``found`` without most of the phrases behind the first ``top`` of their language, so that one task can rank the rest.
+
+    Scores are counted by size, some hundred steps for each language; whole steps beyond
+    ``top`` go.  Of equal scores, however many, each of 64 parts keeps its own first ones.
+    """
+    step = F.floor(16 * F.log2(F.col("cut.score") + 1))
+    higher = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1))
+    steps = found.groupBy("lang", step.alias("step")).count().withColumn("higher", higher)
+    least = steps.where(F.coalesce("higher", F.lit(0)) < top).groupBy("lang").agg(F.min("step").alias("least"))
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    near = found.join(least, "lang").where(step >= F.col("least")).drop("least")
+    return near.withColumn("place", F.row_number().over(part)).where(F.col("place") <= top).drop("place")
+
+
 def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, shards: int = 2) -> DataFrame:
     """The ``top`` phrases of 2 or 3 words of each ``lang`` (null: ``und``) that hold together best.
 
@@ -171,7 +194,8 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, shards:
     found = alone.select("lang", F.concat_ws(" ", "word_a", "word_b").alias("phrase"), "n", cut(1, "n_a", "n_b").alias("cut")).unionByName(
         triples.select("lang", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"), "n",
                        F.least(cut(1, "n_a", "n_bc"), cut(2, "n_ab", "n_c")).alias("cut")))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("n"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = [F.desc("cut.score"), F.desc("n"), "phrase"]
+    best = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    ranked = likely_best(written(found, "collocations"), order, top).withColumn("rank", best).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", F.col("n").alias("a"), "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")

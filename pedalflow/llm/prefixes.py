@@ -176,6 +176,9 @@ def peel_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def peel_shared(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Merges what the runs hold of nodes at their edges and peels these; one row for each run and node, the ``main`` one first."""
+    parts = list(parts)
+    if not parts:
+        return
     rows = pd.concat(parts)
     rows["ends_sha256"] = rows["ends_sha256"].replace(NOTHING, "")
     how = dict.fromkeys(SUMS, "sum") | {"conv_id": "min", "ends_sha256": "max"} | dict.fromkeys(["depth", "words", "parent"], "first")

@@ -28,7 +28,7 @@ from pedalflow.llm.byte_bpe import byte_characters
 from pedalflow.llm.words import joined, split_words
 
 #: Distinct words whose ids a worker remembers; beyond them it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 #: Kinds of bytes.  Between an ASCII letter and an ASCII sign a word tokenizer always cuts, but for the apostrophe of "'s".
 BLANK, LETTER, SIGN = range(1, 4)
@@ -53,24 +53,23 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.byte_names = dict(enumerate(byte_characters()))
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def ids_of_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as 32-bit integers."""
         if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-        names = [w.decode() for w in words]
-        names = [n.lower() if PLAIN.fullmatch(n) else n for n in names]
         others, model = [], self.tokenizer.model
-        for name in {*names}.difference(self.known):
-            if PLAIN.fullmatch(name):
-                tokens = model.tokenize(name.encode().decode("latin-1").translate(self.byte_names))
-                self.known[name] = array("i", [t.id for t in tokens]).tobytes()
-            else:
-                others.append(name)
-        for name, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[name] = array("i", found.ids).tobytes()
-        return [self.known[n] for n in names]
+        for word in words:
+            if word not in self.known:
+                if PLAIN.fullmatch(name := word.decode()):
+                    tokens = model.tokenize(name.lower().encode().decode("latin-1").translate(self.byte_names))
+                    self.known[word] = array("i", [t.id for t in tokens]).tobytes()
+                else:
+                    others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
+            self.known[word] = array("i", found.ids).tobytes()
+        return [self.known[w] for w in words]
 
     def encode(self, texts: list[bytes], end_id: int) -> pa.ListArray:
         """The ids of each text, ``end_id`` after them."""
