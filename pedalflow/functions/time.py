@@ -35,6 +35,12 @@ def _epoch_seconds(ts: str | Column) -> Column:
     return F.timestamp_diff("SECOND", epoch, ts)
 
 
+def wall_clock_micros(ts: str | Column, zone: str = "UTC") -> Column:
+    """Microseconds since 1970-01-01 UTC of a zoneless time that a clock in ``zone`` showed."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(ts)))
+
+
 def whole_second_minutes(start: str | Column, end: str | Column) -> Column:
     """Minutes between the whole epoch seconds of both times (each cut to its second)."""
     return (_epoch_seconds(end) - _epoch_seconds(start)) / F.lit(60.0)
@@ -65,6 +71,13 @@ def epoch_seconds_to_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+def parse_event_time(text: str | Column) -> Column:
+    """The instant of zoneless ISO-8601 UTC text with date and time; anything else becomes NULL."""
+    c = _col(text)
+    known = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"), c.try_cast("timestamp_ntz"))
+    return F.timestamp_micros(wall_clock_micros(known))
+
+
 def parse_trip_time(text: str | Column) -> Column:
     """Parses ``YYYY-MM-DD HH:MM:SS[.fraction]``; anything else becomes NULL."""
     c = _col(text)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.time import duration_min, month_start, weekday_name, whole_seconds_between
+from pedalflow.functions.time import MICROS_PER_MINUTE, duration_min, month_start, weekday_name, whole_seconds_between
 from pedalflow.operators.trips import with_demand_features
 
 
@@ -316,8 +316,59 @@ def duration_percentiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     of each value is off by at most the group's rows divided by ``accuracy``.
     """
     cuts = [25, 50, 75, 90, 99]
-    minutes = (F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 60_000_000
-    found = (trips.where(_not_null("started_at", "ended_at")).withColumn("minutes", minutes)
+    found = (trips.where(_not_null("started_at", "ended_at")).withColumn("minutes", duration_min())
              .groupBy("rideable_type", "member_casual")
              .agg(F.count(F.lit(1)).alias("trips"), F.percentile_approx("minutes", [c / 100 for c in cuts], accuracy).alias("p")))
     return found.select("rideable_type", "member_casual", "trips", *[F.col("p")[i].alias(f"p{c}") for i, c in enumerate(cuts)])
+
+
+# ---------------------------------------------------------------- several charts at once
+
+def dashboard_breakdowns(trips: DataFrame) -> DataFrame:
+    """Trips and mean minutes for every chart of the trip page, from one scan.
+
+    One row per ``breakdown`` (all, day, hour, weekday, start_station, rider_type,
+    bike_type) and ``value`` as text; NULL values are left out.
+    """
+    charts = {"day": F.date_format("started_at", "yyyy-MM-dd"), "hour": F.hour("started_at").cast("string"),
+              "weekday": weekday_name("started_at"), "start_station": F.col("start_station_name"),
+              "rider_type": F.col("member_casual"), "bike_type": F.col("rideable_type")}
+    keyed = trips.select(*[c.alias(name) for name, c in charts.items()], duration_min().alias("minutes"))
+    found = keyed.groupingSets([[], *[[name] for name in charts]], *charts).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("minutes").alias("avg_duration_min"),
+        F.coalesce(*[F.when(F.grouping(name) == 0, F.lit(name)) for name in charts], F.lit("all")).alias("breakdown"))
+    value = F.when(F.col("breakdown") == "all", F.lit("all")).otherwise(F.coalesce(*charts))
+    return found.select("breakdown", value.alias("value"), "trips", "avg_duration_min").where("value is not null")
+
+
+# ---------------------------------------------------------------- figures that add up over days
+
+#: Registers of a distinct count, as a power of two: an error of about 1%, and 8 KB for each day.
+SKETCH_BITS = 13
+
+
+def daily_figures(trips: DataFrame) -> DataFrame:
+    """Per start date what headline figures of any range of dates are made of.
+
+    Distinct stations and rides are kept as sketches, which merge without counting a
+    value twice that is seen on several days.
+    """
+    micros = F.timestamp_diff("MICROSECOND", "started_at", "ended_at")
+    return trips.where(_not_null("started_at")).groupBy(F.to_date("started_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(micros).alias("duration_us"), F.count(micros).alias("timed_trips"),
+        F.hll_sketch_agg("start_station_name", SKETCH_BITS).alias("stations"), F.hll_sketch_agg("ride_id", SKETCH_BITS).alias("rides"))
+
+
+def kpis_by_range(daily: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Headline figures of each distinct (``first_date``, ``last_date``), both inclusive, from ``daily_figures`` alone.
+
+    Distinct counts are estimates; a range without trips has counts of 0.
+    """
+    ranges = ranges.select("first_date", "last_date").distinct()
+    dates = F.when(F.col("first_date") <= F.col("last_date"), F.sequence("first_date", "last_date"))
+    days = ranges.select("*", F.explode_outer(dates).alias("date"))
+    distinct = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(c)), F.lit(0))
+    return days.join(daily, "date", "left").groupBy("first_date", "last_date").agg(
+        F.coalesce(F.sum("trips"), F.lit(0)).alias("total_trips"),
+        (F.sum("duration_us") / F.nullif(F.sum("timed_trips"), F.lit(0)) / F.lit(float(MICROS_PER_MINUTE))).alias("avg_duration_min"),
+        distinct("stations").alias("stations"), distinct("rides").alias("unique_rides"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalflow.plans.common import state_dir, table, trip_rows
 from pedalflow.sinks import loads
@@ -31,6 +32,18 @@ def load_trips_null_safe(spark: SparkSession, data_dir: str, name: str = "trips_
     return loads.load_trips(trip_rows(spark, data_dir), name, null_safe=True, rebuild=True)
 
 
+def merge_new_months(spark: SparkSession, data_dir: str, first_new: str = "2024-04", name: str = "trips_by_date") -> DataFrame:
+    """Merges the months from ``first_new`` on, one by one, into a table by trip date that holds the earlier ones."""
+    rows = trip_rows(spark, data_dir)
+    loads.store_trips_by_date(rows.where(F.col("archive_month") < first_new), name)
+    return loads.load_trips(rows.where(F.col("archive_month") >= first_new), name, by_date=True)
+
+
+def curate_trips(spark: SparkSession, data_dir: str, name: str = "clean_trips", quarantine: str = "quarantined_trips") -> DataFrame:
+    """Writes the latest filing of every ride to the clean table, or to quarantine with the rules it breaks."""
+    return loads.load_curated_trips(trip_rows(spark, data_dir), name, quarantine)
+
+
 def archive_to_trips(spark: SparkSession, data_dir: str, name: str = "trips_from_archives") -> DataFrame:
     """Rerun-safe load straight from the archives, one archive per batch."""
     lines = table(spark, data_dir, "archive_lines")

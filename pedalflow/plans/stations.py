@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalflow.operators import board, history as hist
-from pedalflow.plans.common import history, table
+from pedalflow.operators import as_of, board, history as hist
+from pedalflow.plans.common import history, table, trips
 from pedalflow.sinks.tables import replace_table
 from pedalflow.sources import feeds
 from pedalflow.sources.json import is_valid, parse_object
@@ -110,9 +110,10 @@ def board_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status messages with the fields of their JSON value; broken JSON gives NULL fields."""
-    fields = "station_id string, num_bikes_available long, num_docks_available long, last_reported long"
-    parsed = table(spark, data_dir, "status_messages").select("broker_time", parse_object(F.col("value"), T.StructType.fromDDL(fields)).alias("m"))
-    return parsed.select("broker_time", *[F.when(is_valid(F.col("m")), F.col(f"m.{c}")).alias(c) for c in (
+    fields = "station_id string, num_bikes_available int, num_docks_available int, last_reported long"
+    parsed = table(spark, data_dir, "status_messages").select(
+        "msg_id", "broker_time", parse_object(F.col("value"), T.StructType.fromDDL(fields)).alias("m"))
+    return parsed.select("msg_id", "broker_time", *[F.when(is_valid(F.col("m")), F.col(f"m.{c}")).alias(c) for c in (
         "station_id", "num_bikes_available", "num_docks_available", "last_reported")])
 
 
@@ -124,3 +125,15 @@ def station_status_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_rebalancing_need(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Stations and hours of day at which bikes or docks run out while trips drain them."""
     return hist.rebalancing_need(_messages(spark, data_dir), table(spark, data_dir, "trip_rows"), zone)
+
+
+def trip_start_availability(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
+    """What riders found: the bikes and docks that each trip's start station last reported before it."""
+    started = trips(spark, data_dir).select("ride_id", "start_station_id", "started_at")
+    reports = _messages(spark, data_dir).where("num_bikes_available is not null")
+    return as_of.with_last_report(started, reports, zone)
+
+
+def station_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes that each station stood without bikes or without docks."""
+    return as_of.downtime(_messages(spark, data_dir))

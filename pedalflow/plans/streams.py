@@ -17,6 +17,7 @@ from pedalflow.plans.common import state_dir, table
 from pedalflow.session import checkpoint_dir
 from pedalflow.sources.messages import HISTORY_COLUMNS
 from pedalflow.sources.tables import table_path
+from pedalflow.streaming import availability
 from pedalflow.streaming import history as streams
 
 
@@ -102,3 +103,11 @@ def raw_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = streams.read_messages(spark, topic, fmt="text", starting="earliest")
     _drain(streams.stream_raw_feed(raw, target, state_dir(spark, "stream_checkpoints/raw_feed", data_dir)))
     return spark.read.parquet(target)
+
+
+def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the status messages into the table of hourly availability; returns the table."""
+    target = state_dir(spark, "hourly_availability", data_dir)
+    raw = _stream_table(spark, data_dir, "status_messages")
+    _drain(availability.stream_hourly_availability(raw, target, state_dir(spark, "stream_checkpoints/hourly_availability", data_dir)))
+    return availability.hourly_availability(spark, target)

@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pedalflow.operators import quality, trip_stats
+from pyspark.sql import functions as F
+
+from pedalflow.operators import nearest, quality, trip_stats
 from pedalflow.operators import trips as trip_ops
-from pedalflow.plans.common import trips
-from pedalflow.sinks.tables import register_view
+from pedalflow.plans.common import table, trips
+from pedalflow.sinks.tables import register_view, replace_table
+from pedalflow.sources.feeds import newest_info_stations
 from pedalflow.sources.tables import read_trips
 
 #: The hub station of the city, the default of single-origin views.
@@ -157,8 +160,27 @@ def trips_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip gate's report; ``quality.check_trips`` raises on the same rules."""
     return quality.trips_quality_report(trips(spark, data_dir))
 
-
-
 def trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme trip durations per bike type and rider type."""
     return trip_stats.duration_percentiles(trips(spark, data_dir))
+
+
+def dashboard_breakdowns(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    """All charts of the trip page for one filter, whose parameters are those of ``filter_trips``."""
+    return trip_stats.dashboard_breakdowns(filter_trips(spark, data_dir, **chosen))
+
+
+def trip_kpis_by_range(spark: SparkSession, data_dir: str,
+                       ranges: Sequence[tuple[date, date]] = ((date(2023, 11, 1), date(2024, 4, 30)), (date(2024, 1, 1), date(2024, 1, 31)),
+                                                              (date(2024, 3, 25), date(2024, 4, 7))),
+                       name: str = "gold_daily_figures") -> DataFrame:
+    """Headline figures of any ranges of dates, answered from the stored figures of each day."""
+    daily = replace_table(trip_stats.daily_figures(trips(spark, data_dir)), name)
+    return trip_stats.kpis_by_range(daily, spark.createDataFrame(list(ranges), "first_date date, last_date date"))
+
+
+def dockless_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that started away from a dock, with the station nearest to their start."""
+    stations = newest_info_stations(table(spark, data_dir, "info_feed")).select("station_id", "lat", F.col("lon").alias("lng"))
+    started = trips(spark, data_dir).select("ride_id", "started_at", "start_station_id", "start_lat", "start_lng")
+    return nearest.with_nearest_station(started, stations)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.time import epoch_seconds_to_date
+from pedalflow.operators.curation import latest_filings, with_broken_rules
 from pedalflow.operators.trips import with_trip_date, with_year_month
 from pedalflow.schemas import STATUS_ARCHIVE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
 from pedalflow.session import checkpoint_dir, remove_scratch, scratch_path
@@ -125,6 +126,23 @@ def load_trips(trips: DataFrame, name: str = "trips", batch_column: str = "archi
     return trips.sparkSession.table(name)
 
 
+def store_trips_by_date(trips: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Stores ``trips`` as they are as table ``name``, a partition for each date of ``started_at``."""
+    return replace_table(_laid_out(trips.select(*TRIP_COLUMNS), True), name, root, DATE_PARTITIONS)
+
+
+def load_curated_trips(trips: DataFrame, name: str, quarantine: str, root: str | None = None) -> DataFrame:
+    """Splits the latest filings of all rides: good ones to table ``name``, bad ones to ``quarantine`` with ``broken_rules``.
+
+    The filings are found once and checkpointed, so both tables hold each ride exactly once.
+    """
+    checkpoint_dir(trips.sparkSession)
+    judged = with_broken_rules(latest_filings(trips)).checkpoint()
+    bad = F.size("broken_rules") > 0
+    replace_table(judged.where(bad), quarantine, root)
+    return replace_table(judged.where(~bad).drop("broken_rules"), name, root)
+
+
 def status_date(last_updated: str = "last_updated"):
     """Date of a status export's ``last_updated``: epoch seconds (all digits, UTC) or
     ISO ``YYYY-MM-DD`` followed by ``T`` or a space and a time; else NULL."""

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from pedalflow.operators import demand
 from pedalflow.plans import demand as jobs
 from pedalflow.session import path_exists
@@ -46,3 +49,22 @@ def test_prediction_uses_the_saved_model(spark):
     lo, hi = min(r["trips"] for r in training), max(r["trips"] for r in training)
     again = [tuple(r) for r in jobs.predict_hourly_demand(spark, folder, seed=11).orderBy("hour").collect()]
     assert again == first and all(lo <= p <= hi for _, p in again)
+
+
+def test_backtest_beats_the_mean_and_sees_no_tested_date(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    found = jobs.demand_backtest(spark, folder).collect()
+    hourly = demand.demand_by_date(spark.read.parquet(f"{folder}/trip_rows.parquet")).cache()
+    rows = hourly.collect()
+    dates = sorted({r.date for r in rows})
+    tested = dates[-math.ceil(len(dates) / 5):]
+    assert len(rows) == 24 * len(dates) and sorted({r.date for r in found}) == tested and len(found) == 24 * len(tested)
+    earlier = [r.trips for r in rows if r.date < tested[0]]
+    mean = sum(earlier) / len(earlier)
+    assert sum((r.predicted_trips - r.trips) ** 2 for r in found) < sum((mean - r.trips) ** 2 for r in found)
+    error = sum(abs(r.predicted_trips - r.trips) for r in found) / len(found)
+    assert abs(spark.table("demand_backtest_error").first()["mean_absolute_error"] - error) < 1e-9
+    # Other trips on the tested dates change no prediction, and a seed gives one model.
+    changed = hourly.withColumn("trips", F.when(F.col("tested"), F.col("trips") * 9 + 5).otherwise(F.col("trips"))).repartition(7)
+    again = demand.forecast(demand.fit_forecast(changed), changed).collect()
+    assert {(r.date, r.hour): r.predicted_trips for r in again} == {(r.date, r.hour): r.predicted_trips for r in found}

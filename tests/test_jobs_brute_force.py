@@ -143,6 +143,15 @@ def test_load_trips_matches_replay(spark, folder, null_safe):
     assert got == expected
 
 
+def test_merge_new_months_matches_replay(spark, folder):
+    rows = _rows(folder, "trip_rows")
+    key = lambda r: (r[2], r[5], r[7], r[1])  # started_at, both station ids, rideable_type
+    final = replay(rows, key, lambda r: max(r[13], "2024-03"))
+    expected = sorted((tuple(r[:13]) + (r[2].date() if r[2] else None,) for r in final), key=repr)
+    got = sorted((tuple(r) for r in loads.merge_new_months(spark, folder).collect()), key=repr)
+    assert got == expected
+
+
 def _status_date(text):
     if text is None:
         return None

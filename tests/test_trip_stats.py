@@ -168,3 +168,15 @@ def test_approx_distinct_counts_stay_within_five_percent(spark):
     assert approx["avg_duration_min"] == 10.0
     for c in ("stations", "unique_rides"):
         assert abs(approx[c] / exact[c] - 1) < 0.05, (c, approx[c], exact[c])
+
+
+def test_durations_do_not_depend_on_the_session_zone(spark):
+    # The clocks of New York went forward between these times.
+    trips = spark.createDataFrame([("classic_bike", "member", dt.datetime(2024, 3, 10, 1, 50), dt.datetime(2024, 3, 10, 3, 10))],
+                                  "rideable_type string, member_casual string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert trip_stats.duration_percentiles(trips).first()["p50"] == 80
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
