@@ -27,16 +27,12 @@ def token_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(tokens, ""), lambda t: F.xxhash64(t))
 
 
-def _seeded(rows: DataFrame, masks: tuple[str, ...], runs: tuple[int, ...] = ()) -> DataFrame:
-    """A row for every mask at every position ``at`` of the token hashes ``h`` where it fits, with its ``key``.
-
-    The same for every unbroken run of as many tokens as ``runs`` names.
-    """
-    shortest = min([*map(len, masks), *runs])
+def _seeded(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """A row for every mask at every position ``at`` of the token hashes ``h`` where it fits, with its ``key``."""
+    shortest = min(map(len, masks))
     keys = [F.when(F.col("at") + len(mask) <= F.size("h"), F.xxhash64(
                 F.lit(n), *[F.get("h", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]))
             for n, mask in enumerate(masks)]
-    keys += [F.when(F.col("at") + n <= F.size("h"), F.xxhash64(F.slice("h", F.col("at") + 1, F.lit(n)))) for n in runs]
     return (rows.where(F.size("h") >= shortest)
             .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("h") - shortest)))
             .withColumn("key", F.explode(F.array(*keys))).where("key is not null"))
@@ -47,17 +43,21 @@ def benchmark_seeds(benchmark: DataFrame, masks: tuple[str, ...] = MASKS, window
     """``key``, ``item``, ``around`` (the item's tokens near the seed) and ``lead`` (those before it).
 
     Items with the same tokens are searched once, under the smallest id.  A seed that an
-    item repeats is kept once for every different surrounding.  An item shorter than every
-    mask has one seed, of all its tokens.
+    item repeats is kept once for every different surrounding.
     """
     items = (benchmark.select(F.col(id_column).alias("item"), token_hashes(F.col(text_column)).alias("h"))
              .groupBy("h").agg(F.min("item").alias("item")))
     reach = window - 1
     lead = F.least(F.col("at"), F.lit(reach))
     around = F.slice("h", F.col("at") - lead + 1, lead + max(map(len, masks)) + reach)
-    short = items.where(F.size("h").between(1, min(map(len, masks)) - 1))
-    whole = short.withColumn("at", F.lit(0)).withColumn("key", F.xxhash64("h"))
-    return _seeded(items, masks).unionByName(whole).select("key", "item", around.alias("around"), lead.alias("lead")).distinct()
+    return _seeded(items, masks).select("key", "item", around.alias("around"), lead.alias("lead")).distinct()
+
+
+def searched_items(benchmark: DataFrame, masks: tuple[str, ...] = MASKS, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
+    """Each item's ``n_tokens`` and the item it is ``reported_as`` (null: too short to tell a leak from chance)."""
+    items = benchmark.select(F.col(id_column).alias("item_id"), token_hashes(F.col(text_column)).alias("h"))
+    named = items.groupBy("h").agg(F.min("item_id").alias("reported_as")).where(F.size("h") >= min(map(len, masks)))
+    return items.join(named, "h", "left").select("item_id", F.size("h").alias("n_tokens"), "reported_as")
 
 
 def _best_window(agree: Column, window: int) -> Column:
@@ -88,8 +88,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] =
     first such hit lies), one row for each pair.  Case, punctuation and spacing do not
     matter, and up to a fifth of the tokens may be substituted: masks ignore some
     positions, so that a seed still hits, and the tokens around it are then compared.
-    Items with the same tokens are reported under the smallest id.  Items with fewer
-    tokens than the shortest mask are found verbatim only.  Null texts and texts without
+    Items with the same tokens are reported under the smallest id, and items with fewer
+    tokens than the shortest mask match nothing: "Yes." leaks nowhere.  ``searched_items``
+    names both.  Null texts and texts without
     tokens match nothing, in documents and benchmark alike.  Rows with a repeated id count as one document.
     Other columns are ignored.
 
@@ -99,10 +100,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] =
     """
     seeds = written(benchmark_seeds(benchmark, masks, window, item_id_column, item_text_column), "seeds")
     blocks = max(1, -(-2 * seeds.count() // block_seeds))
-    length = F.size("around")
-    runs = tuple(r.n for r in seeds.where(length < min(map(len, masks))).select(length.alias("n")).distinct().collect())
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    keys = _seeded(texts.select("doc", token_hashes(F.col("text")).alias("h")), masks, runs).select("doc", "at", "key")
+    keys = _seeded(texts.select("doc", token_hashes(F.col("text")).alias("h")), masks).select("doc", "at", "key")
 
     def against(block: int) -> DataFrame:
         some = seeds.where(F.pmod(F.xxhash64("key", "item", "around"), F.lit(blocks)) == block) if blocks > 1 else seeds

@@ -33,19 +33,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_tokens(part: pa.RecordBatch, table: list[bytes]) -> pa.RecordBatch:
-    """Token count and digests of the ids and of the decoded bytes, for a batch of encoded texts."""
-    ids = [x.values.to_numpy() for x in part.column("ids")]
+    """Token count and digests of the ids, of the decoded bytes and of the tokens' places, for a batch of encoded texts."""
+    ids, starts, ends = ([x.values.to_numpy() for x in part.column(c)] for c in ("ids", "starts", "ends"))
     sha = lambda values: [hashlib.sha256(v).hexdigest() for v in values]
     return pa.RecordBatch.from_arrays(
         [part.column("id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(sha(x.astype("<u4").tobytes() for x in ids)),
-         pa.array(sha(byte_bpe.decode_ids(x.tolist(), table) for x in ids))], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+         pa.array(sha(byte_bpe.decode_ids(x.tolist(), table) for x in ids)),
+         pa.array(sha(a.tobytes() + b.tobytes() for a, b in zip(starts, ends)))],
+        ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "offsets_sha256"])
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests to compare runs by."""
     return byte_bpe.encoded(
         read_parquet_table(spark, data_dir, "documents"), multilingual_ranks(), digest_tokens,
-        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", offsets=False)
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, offsets_sha256 string")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

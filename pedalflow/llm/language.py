@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import slices
@@ -15,6 +15,8 @@ from pedalflow.llm.batches import slices
 UNKNOWN = "und"
 #: Sample texts for each language, and the bytes of its dictionary, at most.
 SAMPLE_TEXTS, DICTIONARY_BYTES = 400, 112 << 10
+#: Characters of a piece of a long sample text.
+PIECE = 140
 
 
 def language_dictionaries(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -22,22 +24,32 @@ def language_dictionaries(docs: DataFrame, id_column: str = "doc_id", text_colum
                           size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Raw dictionary content for each language named in ``docs``.
 
-    It is taken from a bounded sample: ``sample_texts`` texts of each language, chosen by a
-    hash of their id, share ``size`` bytes.  Rows without text or language teach nothing.
+    It is taken from a bounded sample: about ``sample_texts`` texts of each language, chosen
+    by a hash of their id, or all if there are fewer.  They share ``size`` bytes; a text
+    that is longer than its share gives pieces from its whole length.  Rows without text or
+    language teach nothing.
     """
-    share = max(size // sample_texts, 1)
     rows = docs.where(F.col(lang_column).isNotNull() & (F.length(text_column) > 0)).select(
-        F.col(lang_column).alias("lang"), F.xxhash64(id_column).alias("h"), F.substring(text_column, 1, 4 * share).alias("text"))
-    first = Window.partitionBy("lang").orderBy("h", "text")
+        F.col(lang_column).alias("lang"), F.xxhash64(id_column).alias("h"), F.col(text_column).alias("text"))
+    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row for each dictionary
+    if not counts:
+        return {}
+    of_lang = lambda values: F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("lang"))
+    chosen = rows.where(F.pmod("h", F.lit(1 << 30)) < of_lang({lang: sample_texts * (1 << 30) // n for lang, n in counts.items()}))
+    share = of_lang({lang: max(size // min(n, sample_texts), 1) for lang, n in counts.items()})
     found: dict[str, list[bytes]] = {}
-    for row in rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample_texts).orderBy("lang", "n").collect():
+    for row in chosen.select("lang", "h", spread_pieces(F.col("text"), share).alias("text")).orderBy("lang", "h", "text").collect():
         found.setdefault(row.lang, []).append(row.text.lower().encode())
-    return {lang: _joined(texts, size) for lang, texts in found.items()}
+    return {lang: b" ".join(texts)[:size] for lang, texts in found.items()}
 
 
-def _joined(texts: list[bytes], size: int) -> bytes:
-    share = max(size // len(texts), 1)
-    return b" ".join(text[:share] for text in texts)[:size]
+def spread_pieces(text: Column, share: Column) -> Column:
+    """About ``share`` characters of ``text``: all of a short one, else pieces at even distances from its start to its end."""
+    n = F.greatest(F.floor(share / PIECE), F.lit(1)).cast("int")
+    piece = F.least(share, F.lit(PIECE)).cast("int")
+    step = (F.length(text) - piece) / F.greatest(n - 1, F.lit(1))
+    pieces = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(text, (F.floor(i * step) + 1).cast("int"), piece))
+    return F.when(F.length(text) <= share, text).otherwise(F.array_join(pieces, " "))
 
 
 @lru_cache(maxsize=4)
