@@ -25,6 +25,7 @@ from pedalflow.functions.names import clean_name_column
 from pedalflow.functions.time import parse_trip_time
 from pedalflow.operators.joins import join_small
 from pedalflow.schemas import TRIP_COLUMNS
+from pedalflow.session import scratch_path
 
 LINE_SCHEMA = T.StructType(
     [
@@ -83,8 +84,14 @@ def read_zip_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unzip(files: DataFrame) -> DataFrame:
-    """Lines of ``(path, content)`` archive rows, spread evenly for the parse."""
-    return files.mapInPandas(_unzip_lines, LINE_SCHEMA).hint("rebalance")
+    """Lines of ``(path, content)`` archive rows, spread evenly for the parse.
+
+    They are written once to the shared checkpoint folder: parsing looks at headers
+    first and at records later, and must not open each archive again.
+    """
+    path = scratch_path(files.sparkSession, "archive-lines")
+    files.mapInPandas(_unzip_lines, LINE_SCHEMA).hint("rebalance").write.parquet(path)
+    return files.sparkSession.read.schema(LINE_SCHEMA).parquet(path)
 
 
 def read_months(spark: SparkSession, root: str, first_month: str | None = None,

@@ -107,3 +107,11 @@ def test_read_months_prunes_folders_and_skips_missing(spark, landing):
     assert got == ["R202308"]
     everything = sorted(r["ride_id"] for r in archive_records(read_months(spark, landing)).collect())
     assert everything == ["R202307", "R202308", "R202310"]
+
+
+def test_archives_are_opened_once(spark, landing):
+    path = os.path.join(landing, "year=2022/month=01/202201-tripdata.zip")
+    _zip(path, {"m.csv": HEADER_SNAKE + "\n" + "r1" + "," * 12 + "\n"})
+    lines = read_zip_lines(spark, path)
+    os.unlink(path)  # so that a second look would fail
+    assert [r.ride_id for r in archive_records(lines).collect()] == ["r1"]
