@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -13,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from pedalflow.llm.batches import slices
+from pedalflow.llm.batches import slices, utf8
+from pedalflow.llm.words import joined, split_words
+
+#: First bytes of characters that are no white space: those of ASCII, and of U+00C0 to U+00FF.
+VISIBLE = np.zeros(256, bool)
+VISIBLE[[*range(0x21, 0x7F), 0xC3]] = True
+
+#: Distinct pieces whose ids a worker remembers; beyond them it starts afresh.
+REMEMBERED = 400_000
 
 
 def byte_characters() -> list[str]:
@@ -67,18 +76,47 @@ def token_spans(text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return before[ends - sizes + 1] - 1, before[ends]
 
 
-def encode_batch(part: pa.RecordBatch, tokenizer: Tokenizer, sizes: np.ndarray | None = None) -> pa.RecordBatch:
+@lru_cache(maxsize=1)
+def remembered(rank_file: bytes) -> dict[bytes, bytes]:
+    """The ids of pieces that a Python worker has met, as 32-bit integers."""
+    return {}
+
+
+def encode_pieces(texts: list[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where those of each text end.
+
+    The split pattern always cuts before a space that a visible character follows, so
+    texts are taken apart there and every distinct piece is encoded once.
+    """
+    data, text_ends = joined(texts), np.cumsum([len(t) + 1 for t in texts])
+    inside, cuts = np.ones(len(data), bool), np.zeros(len(data), bool)
+    inside[text_ends - 1] = False
+    cuts[:-1] = (data[:-1] == 32) & VISIBLE[data[1:]]
+    starts, codes, pieces = split_words(data, inside, cuts)
+    pieces = pieces.to_pylist()
+    if len(known) + len(pieces) > REMEMBERED:
+        known.clear()
+    new = [p for p in pieces if p not in known]
+    for piece, found in zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
+        known[piece] = array("i", found.ids).tobytes()
+    ids = [known[p] for p in pieces]
+    sizes = np.array([len(x) // 4 for x in ids], np.int64)
+    table = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+    ends = np.append(0, np.cumsum(sizes[codes]))[np.searchsorted(starts, text_ends)]
+    return table.take(pa.array(codes)).flatten().to_numpy(), ends
+
+
+def encode_batch(part: pa.RecordBatch, tokenizer: Tokenizer, known: dict[bytes, bytes], sizes: np.ndarray | None = None) -> pa.RecordBatch:
     """Adds ``ids`` to a batch with a ``text`` and, given the byte ``sizes`` of all tokens, ``starts`` and ``ends``."""
-    texts = [x or "" for x in part.column("text").to_pylist()]
-    found = [np.array(x.ids, np.int32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    columns = {"ids": found}
+    texts = utf8(part.column("text"))
+    ids, ends = encode_pieces(texts, tokenizer, known)
+    columns = {"ids": ids}
     if sizes is not None:
-        spans = [token_spans(text.encode(), sizes[ids]) for text, ids in zip(texts, found)]
-        columns |= {"starts": [s for s, _ in spans], "ends": [e for _, e in spans]}
-    lengths = pa.array(np.cumsum([0, *map(len, found)], dtype=np.int32))
+        spans = [token_spans(text, sizes[found]) for text, found in zip(texts, np.split(ids, ends[:-1]))]
+        columns |= {name: np.concatenate([np.zeros(0, np.int32), *values]) for name, values in zip(("starts", "ends"), zip(*spans))}
+    lengths = pa.array(np.append(0, ends), pa.int32())
     for name, values in columns.items():
-        joined = np.concatenate([np.zeros(0, np.int32), *values])
-        part = part.append_column(name, pa.ListArray.from_arrays(lengths, pa.array(joined)))
+        part = part.append_column(name, pa.ListArray.from_arrays(lengths, pa.array(values, pa.int32())))
     return part
 
 
@@ -101,7 +139,7 @@ def encoded(docs: DataFrame, rank_file: bytes, finish: Callable[[pa.RecordBatch,
         tokenizer, table = build_tokenizer(ranks.value)
         sizes = np.array([len(token) for token in table], np.int64) if offsets else None
         for part in slices(batches, "text", 1 << 20):
-            part = encode_batch(part, tokenizer, sizes)
+            part = encode_batch(part, tokenizer, remembered(ranks.value), sizes)
             yield finish(part, table) if finish else part.drop_columns(["text"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
