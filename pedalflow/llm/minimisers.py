@@ -7,6 +7,7 @@ one can travel together to the place where they are compared.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -220,12 +221,17 @@ def repeated_keys(docs: DataFrame, units: Callable[[list[bytes]], Units], window
             .groupBy("id").agg(F.collect_set("key").alias("keys")))
 
 
+def checksums(texts: list[bytes]) -> np.ndarray:
+    """Tells texts apart that share an id."""
+    return np.array([zlib.crc32(text) for text in texts], np.uint32).view(np.int32)
+
+
 def packed(docs: DataFrame, keys: DataFrame, units: Callable[[list[bytes]], Units], window: int, gram: int,
            first_stays: bool) -> DataFrame:
     """The windows that may repeat, packed as one string for each run, in the bucket of their minimiser.
 
     Returns ``id``, ``start`` (a unit of the text), ``key``, ``packed`` (the bytes of the run's
-    windows) and ``size``, sorted by ``key`` and ``id`` in each partition.  Runs with the same
+    windows), ``size`` and the text's ``checksum``, sorted by ``key`` and ``id`` in each partition.  Runs with the same
     bytes are compared once for each slice of texts: all but the one with the smallest id
     come back without ``packed`` and with their number of windows as ``size``, all known to
     repeat.  Unless ``first_stays``, so does the one that is packed.  A passage that a third of
@@ -234,7 +240,8 @@ def packed(docs: DataFrame, keys: DataFrame, units: Callable[[list[bytes]], Unit
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
-            cut = units(utf8(part.column("text")))
+            texts = utf8(part.column("text"))
+            cut = units(texts)
             found = runs(cut, window, gram)
             wanted = np.unique(np.concatenate([np.zeros(0, np.int64), part.column("keys").flatten().to_numpy()]))
             keep = np.isin(found.key.view(np.int64), wanted)
@@ -257,42 +264,47 @@ def packed(docs: DataFrame, keys: DataFrame, units: Callable[[list[bytes]], Unit
                         known[j] = size[j]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array((start - cut.first[rows]).astype(np.int64)), pa.array(key),
-                 pa.array(strings, pa.binary()), pa.array(known), pa.array(key)], ["id", "start", "key", "packed", "size", "by"])
+                 pa.array(strings, pa.binary()), pa.array(known), pa.array(checksums(texts)[rows]), pa.array(key)],
+                ["id", "start", "key", "packed", "size", "checksum", "by"])
 
-    schema = "id long, start long, key long, packed binary, size int"
+    schema = "id long, start long, key long, packed binary, size int, checksum int"
     found = docs.join(keys, "id").select("id", "text", "keys").mapInArrow(run, f"{schema}, by long")
     return blocks(found, "by").mapInArrow(unpacked, schema).sortWithinPartitions("key", "id")
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``id``, ``text`` and the gathered ``spans`` of every text (null: none).
+    """``id``, ``text`` and the gathered ``spans`` of every id (null: none).
 
-    Texts are joined as for ``packed``, so that Spark shuffles them once for both.
+    Texts are joined as for ``packed``, so that Spark shuffles them once for both.  Where
+    texts share an id, ``covered`` picks those of each by its checksum.
     """
-    gathered = spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    gathered = spans.groupBy("id").agg(F.collect_set(F.struct("checksum", "first", "last")).alias("spans"))
     found = docs.where("id is not null").join(gathered, "id", "left").select("id", "text", "spans")
     return found.unionByName(docs.where("id is null"), allowMissingColumns=True)
 
 
-def ranges(ids: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:
-    """Joins windows that start next to each other: ``id``, ``first`` and ``last`` (exclusive) unit."""
-    order = np.lexsort((starts, ids))
-    ids, starts = ids[order], starts[order]
+def ranges(ids: np.ndarray, sums: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:
+    """Joins windows that start next to each other: ``id``, ``checksum``, ``first`` and ``last`` (exclusive) unit."""
+    order = np.lexsort((starts, sums, ids))
+    ids, sums, starts = ids[order], sums[order], starts[order]
     new = np.ones(len(ids), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1)
+    new[1:] = (ids[1:] != ids[:-1]) | (sums[1:] != sums[:-1]) | (starts[1:] > starts[:-1] + 1)
     at = np.flatnonzero(new)
     last = starts[np.append(at[1:], len(ids)) - 1] if len(at) else starts
-    return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(starts[at]), pa.array(last + window)],
-                                      ["id", "first", "last"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[at]), pa.array(sums[at].astype(np.int32)), pa.array(starts[at]), pa.array(last + window)],
+        ["id", "checksum", "first", "last"])
 
 
-RANGES = "id long, first long, last long"
+RANGES = "id long, checksum int, first long, last long"
 
 
-def covered(spans: list[dict] | None, n: int) -> np.ndarray:
-    """Which of ``n`` units lie in any of the spans from ``first`` to before ``last``."""
+def covered(spans: list[dict] | None, text: bytes, n: int) -> np.ndarray:
+    """Which of the ``n`` units of ``text`` lie in any of its spans from ``first`` to before ``last``."""
     steps = np.zeros(n + 1, np.int64)
+    own = checksums([text])[0] if spans else None
     for span in spans or ():
-        steps[min(span["first"], n)] += 1
-        steps[min(span["last"], n)] -= 1
+        if span["checksum"] == own:
+            steps[span["first"]] += 1
+            steps[span["last"]] -= 1
     return np.cumsum(steps)[:n] > 0

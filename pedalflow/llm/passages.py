@@ -30,15 +30,15 @@ def word_units(texts: list[bytes]) -> Units:
     return Units(data, starts, ends, doc, np.searchsorted(doc, np.arange(len(texts) + 1)))
 
 
-def _settled(windows: list[tuple], found: list[tuple[int, int]]) -> list[tuple]:
+def _settled(windows: list[tuple], found: list[tuple[int, int, int]]) -> list[tuple]:
     """Sorts windows so that equal ones meet; adds those that repeat to ``found`` and keeps one of each kind."""
     windows.sort()
     kept = []
     for text, same in groupby(windows, key=lambda x: x[0]):
         same = list(same)
         if len(same) > 1:
-            found += [x[1:3] for x in same if not x[3]]
-            kept.append((*same[0][:3], True))
+            found += [x[1:4] for x in same if not x[4]]
+            kept.append((*same[0][:4], True))
         else:
             kept.append(same[0])
     return kept
@@ -46,26 +46,27 @@ def _settled(windows: list[tuple], found: list[tuple[int, int]]) -> list[tuple]:
 
 def repeated_in_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The ranges of repeated windows among packed runs that arrive sorted by key."""
-    found: list[tuple[int, int]] = []
+    found: list[tuple[int, int, int]] = []  # id, checksum and start of windows
     windows: list[tuple] = []
-    runs: dict[bytes, tuple[int, int] | None] = {}  # the different runs of the current key
+    runs: dict[bytes, tuple[int, int, int] | None] = {}  # the different runs of the current key
     held, limit = None, SORTED_AT_ONCE
     for batch in batches:
-        for uid, start, key, run, size in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "key", "packed", "size"))):
-            found += [(uid, start + i) for i in range(size)]
+        for uid, check, start, key, run, size in zip(
+                *(batch.column(c).to_pylist() for c in ("id", "checksum", "start", "key", "packed", "size"))):
+            found += [(uid, check, start + i) for i in range(size)]
             if run is None:
                 continue
             if key != held:
                 _settled(windows, found)
                 windows, held, limit, runs = [], key, SORTED_AT_ONCE, {}
             if run in runs:  # repeats as a whole, and so does the first one like it
-                for place in ((uid, start), runs[run]):
-                    found += [(place[0], place[1] + i) for i in range(run.count(b" ") + 2 - window)] if place else []
+                for place in ((uid, check, start), runs[run]):
+                    found += [(*place[:2], place[2] + i) for i in range(run.count(b" ") + 2 - window)] if place else []
                 runs[run] = None
                 continue
-            runs[run] = (uid, start)
+            runs[run] = (uid, check, start)
             cuts = [-1, *np.flatnonzero(np.frombuffer(run, np.uint8) == 32).tolist(), len(run)]
-            windows += [(run[cuts[i] + 1: cuts[i + window]], uid, start + i, size > 0) for i in range(len(cuts) - window)]
+            windows += [(run[cuts[i] + 1: cuts[i + window]], uid, check, start + i, size > 0) for i in range(len(cuts) - window)]
             if len(windows) > limit:
                 windows = _settled(windows, found)
                 limit = SORTED_AT_ONCE + 2 * len(windows)
@@ -84,8 +85,9 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 6,
     Words lie between ASCII white space.  Returns ``id_column``, ``n_words``, ``n_removed``
     and ``kept``, the words left, joined by one space.  All copies of a passage go; what
     repeats is judged on the texts as given.  Null and blank texts have no words.  Ids are
-    long; rows that repeat both id and text count as two places.  Rows with a null id come
-    back whole and count as no place.  Other columns are ignored.
+    long; rows that repeat an id are judged by their own texts, and those that repeat both
+    count as two places.  Rows with a null id come back whole and count as no place.  A very
+    long text is cut whole, in the memory of one task.  Other columns are ignored.
 
     Neighbouring windows with the same minimiser travel as one packed string to its bucket,
     where sorting them shows which are equal.  Windows whose minimiser occurs once can't
@@ -101,7 +103,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 6,
             total, removed, kept = [], [], []
             for text, found in zip(utf8(part.column("text")), part.column("spans").to_pylist()):
                 words = text.split()
-                gone = covered(found, len(words))
+                gone = covered(found, text, len(words))
                 total.append(len(words))
                 removed.append(int(gone.sum()))
                 kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if removed[-1] else words))

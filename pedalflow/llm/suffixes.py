@@ -14,6 +14,8 @@ from pedalflow.llm.minimisers import RANGES, Units, covered, identified, mixed,
 
 #: Bytes for which one suffix array is built.
 SHARD_BYTES = 2 << 20
+#: The smallest numbers of one to eight bytes.
+_BYTE_LIMITS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
 
 
 def byte_units(texts: list[bytes]) -> Units:
@@ -72,7 +74,8 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     positions are sorted first: the substrings between them get ranks, and ranks of
     neighbours are paired until they tell all suffixes apart or span ``depth`` bytes.
     One pass over the buckets in rising order then places the L suffixes, one in falling
-    order the S suffixes.  Each pass handles all members of a bucket together.
+    order the S suffixes.  Each pass handles all members of a bucket together, runs of one
+    byte included, so it takes linear time whatever the text.
     """
     data = np.append(data + np.uint8(1), np.uint8(0))  # an end that is smaller than any byte
     n = len(data)
@@ -97,56 +100,63 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
             after = np.zeros(len(left), np.int64)
             after[:-reach] = rank[reach:] + 1
             rank, reach = _ranks(rank * (len(left) + 1) + after), reach * 2
-        left = left[np.argsort(rank, kind="stable")]
-
-    def induce(sources: np.ndarray, wanted: bool, buckets: list[list[np.ndarray]], byte: int) -> np.ndarray:
-        """Hands out the suffixes one before ``sources``; returns those of the same bucket."""
-        before = sources[sources > 0] - 1
-        before = before[small[before] == wanted]
-        own = none
-        for value, part in _grouped(before, data):
-            if value == byte:
-                own = part
-            else:
-                buckets[value].append(part)
-        return own
+        left = left[np.argsort(rank)]
+
+    steps = np.arange(n)
+    steps -= np.maximum.accumulate(np.where(np.diff(data, prepend=data[:1]) != 0, steps, 0))  # since the byte changed
+    edge = steps == 0  # the suffix before starts with another byte; ``with_runs`` adds those with the same one
+    edge[0] = False
+    after_small = edge & np.roll(small, 1)
+    after_large = edge & ~after_small
+
+    def induce(sources: np.ndarray, chosen: np.ndarray, buckets: list[list[np.ndarray]]) -> None:
+        """Hands out the suffixes one before the ``chosen`` ones of ``sources`` to the buckets of their bytes."""
+        for value, part in _grouped(sources[chosen[sources]] - 1, data):
+            buckets[value].append(part)
+
+    def with_runs(fresh: np.ndarray) -> np.ndarray:
+        """``fresh`` and all suffixes that start earlier in the same run of one byte, nearest first."""
+        back = steps[fresh]
+        if not back.any():
+            return fresh
+        at = np.repeat(np.arange(len(fresh)), back)
+        back = np.arange(len(at)) - np.repeat(np.cumsum(back) - back, back) + 1
+        order = np.argsort(back, kind="stable")
+        return np.concatenate([fresh, (fresh[at] - back)[order]])
 
     none = np.zeros(0, np.int64)
     seeds = dict(_grouped(left, data))
     large: list[list[np.ndarray]] = [[] for _ in range(256)]
     for byte in range(256):
-        fresh, members = np.concatenate([none, *large[byte]]), []
-        while len(fresh):  # a bucket grows while its own members are handled
-            members.append(fresh)
-            fresh = induce(fresh, False, large, byte)
-        large[byte] = members
-        induce(seeds.get(byte, none), False, large, byte)
+        members = with_runs(np.concatenate([none, *large[byte]]))
+        induce(np.concatenate([members, seeds.get(byte, none)]), after_large, large)
+        large[byte] = [members]
     falling: list[np.ndarray] = []
     small_ones: list[list[np.ndarray]] = [[] for _ in range(256)]
     for byte in range(255, -1, -1):
-        fresh = np.concatenate([none, *small_ones[byte]])
-        while len(fresh):
-            falling.append(fresh)
-            fresh = induce(fresh, True, small_ones, byte)
-        falling.append(np.concatenate([none, *large[byte]])[::-1])
-        induce(falling[-1], True, small_ones, byte)
+        members = with_runs(np.concatenate([none, *small_ones[byte]]))
+        falling += [members, large[byte][0][::-1]]
+        induce(np.concatenate(falling[-2:]), after_small, small_ones)
     return np.concatenate(falling)[::-1]
 
 
-def shared_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
-    """For every position, whether it shares ``depth`` bytes with the suffix sorted before it.
+def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """For every position, how many bytes it shares with the suffix sorted before it, ``depth`` at most.
 
-    Prefixes are compared in text order (permuted), eight bytes at a time and only as far as
-    they agree.
+    The lengths are in text order (permuted).  Eight bytes are compared at a time, and only
+    as far as they agree.
     """
-    before = np.full(len(data), -1)
+    before = np.zeros(len(data), np.int64)
     before[order[1:]] = order[:-1]
-    at = np.flatnonzero((before >= 0) & (np.maximum(np.arange(len(data)), before) + depth <= len(data)))
-    words = _words(data)
+    out = np.zeros(len(data), np.int64)
+    at = np.delete(np.arange(len(data)), order[:1])
+    words = np.append(_words(data), np.uint64(2 ** 64 - 1))
     for skip in [*range(0, depth - 7, 8), depth - 8]:
-        at = at[words[at + skip] == words[before[at] + skip]]
-    out = np.zeros(len(data), bool)
-    out[at] = True
+        differ = words[at + skip] ^ words[before[at] + skip]
+        ends = differ != 0
+        out[at[ends]] = skip + 8 - np.searchsorted(_BYTE_LIMITS, differ[ends], side="right")
+        at = at[~ends]
+    out[at] = depth
     return out
 
 
@@ -157,7 +167,7 @@ def earlier_windows(strings: list[bytes], ids: np.ndarray, window: int) -> list[
     first = np.cumsum(lengths) - lengths
     owner = np.repeat(np.arange(len(strings)), lengths)
     order = suffix_array(data, window)
-    group = np.cumsum(~shared_prefixes(data, order, window)[order])  # suffixes with the same window
+    group = np.cumsum(common_prefixes(data, order, window)[order] < window)  # suffixes with the same window
     whole = np.arange(len(data)) + window <= (first + lengths)[owner]
     order, group = order[whole[order]], group[whole[order]]
     if not len(order):
@@ -177,24 +187,25 @@ def earlier_in_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
     Where one key alone exceeds a shard, it continues with those runs that brought windows
     not seen before.
     """
-    whole: list[tuple[int, int, int]] = []  # id, first and last unit of runs that repeat as a whole
+    whole: list[tuple[int, int, int, int]] = []  # id, checksum, first and last unit of runs that repeat as a whole
     group: dict[bytes, tuple[int, int]] = {}  # the different runs of the current key, with id and start
-    shard: list[tuple[int, int, bytes]] = []
+    shard: list[tuple[int, int, bytes, int]] = []
     size, limit, current = 0, SHARD_BYTES, None
 
     def settle(kept_from: int) -> tuple[pa.RecordBatch, list]:
         later = earlier_windows([h[2] for h in shard], np.array([h[0] for h in shard]), window)
         offsets = np.cumsum([0, *(len(h[2]) for h in shard)])
-        found = [(h[0], part - offset + h[1]) for h, part, offset in zip(shard, later, offsets) if len(part)]
+        found = [(h[0], h[3], part - offset + h[1]) for h, part, offset in zip(shard, later, offsets) if len(part)]
         kept = [h for i, (h, part) in enumerate(zip(shard, later)) if i >= kept_from and len(part) < len(h[2]) - window + 1]
-        return ranges(np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64),
-                      np.concatenate([np.zeros(0, np.int64), *(f[1] for f in found)]), window), kept
+        ids, sums = (np.repeat([f[i] for f in found], [len(f[2]) for f in found]).astype(np.int64) for i in (0, 1))
+        return ranges(ids, sums, np.concatenate([np.zeros(0, np.int64), *(f[2] for f in found)]), window), kept
 
     begins = 0  # where the current key starts in the shard
     for batch in batches:
-        for uid, start, key, run, known in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "key", "packed", "size"))):
+        for uid, check, start, key, run, known in zip(
+                *(batch.column(c).to_pylist() for c in ("id", "checksum", "start", "key", "packed", "size"))):
             if known:
-                whole.append((uid, start, start + known + window - 1))
+                whole.append((uid, check, start, start + known + window - 1))
             if run is None:
                 continue
             if key != current:
@@ -208,17 +219,19 @@ def earlier_in_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
             first = group.setdefault(run, (uid, start))
             if first[0] < uid:
                 if not known:
-                    whole.append((uid, start, start + len(run)))
+                    whole.append((uid, check, start, start + len(run)))
                 continue
             if size > limit:
                 out, shard = settle(begins)
                 size, begins = sum(len(h[2]) for h in shard), 0
                 limit = SHARD_BYTES + 2 * size
                 yield out
-            shard.append((uid, start, run))
+            shard.append((uid, start, run, check))
             size += len(run)
         if whole:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*whole)], ["id", "first", "last"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(zip(*whole), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
+                ["id", "checksum", "first", "last"])
             whole = []
     if len(shard) > 1:
         yield settle(len(shard))[0]
@@ -232,8 +245,9 @@ def without_earlier_strings(docs: DataFrame, window: int = 50, gram: int = 20, i
     ``kept`` (the bytes left, which may start or end within a character).  The first text
     to hold a string keeps it; what repeats is judged on the texts as given, and never
     across texts.  Null texts are empty.  Ids are long; rows with the same id are no
-    earlier than each other, so both stay.  Rows with a null id come back whole and hide
-    nothing.  Other columns are ignored.
+    earlier than each other, so both stay, and are judged by their own texts.  Rows with a
+    null id come back whole and hide nothing.  A very long text is cut whole, in the memory
+    of one task.  Other columns are ignored.
 
     Windows travel to the bucket of their minimiser, packed by run, if that minimiser
     occurs in several texts.  A suffix array of each shard of buckets brings equal windows
@@ -248,7 +262,7 @@ def without_earlier_strings(docs: DataFrame, window: int = 50, gram: int = 20, i
         for part in slices(batches, "text"):
             total, removed, count, kept = [], [], [], []
             for text, found in zip(utf8(part.column("text")), part.column("spans").to_pylist()):
-                gone = covered(found, len(text)) if found else np.zeros(0, bool)
+                gone = covered(found, text, len(text)) if found else np.zeros(0, bool)
                 total.append(len(text))
                 removed.append(int(gone.sum()))
                 count.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()) if found else 0)
