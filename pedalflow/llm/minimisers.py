@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ class Units(NamedTuple):
 class Runs(NamedTuple):
     """Neighbouring windows of one text with one minimiser."""
 
-    key: np.ndarray  # the minimiser
+    key: np.ndarray  # the minimiser's upper 48 bits: a chance meeting only means one more comparison
     start: np.ndarray  # the unit at which the first window starts
     size: np.ndarray  # how many windows
     repeats: np.ndarray  # whether the minimiser occurs again within the run
@@ -98,7 +99,7 @@ def runs(units: Units, window: int, gram: int) -> Runs:
     left[1:] = same[1:] & (grams[: n - 1] == least[: n - 1])
     counts = np.concatenate([[0], np.cumsum(left)])
     ends = np.concatenate([[0], np.cumsum(inside)])
-    return Runs(least[start], start, ends[stop] - ends[start], counts[stop] > counts[start])
+    return Runs(least[start] >> np.uint64(16), start, ends[stop] - ends[start], counts[stop] > counts[start])
 
 
 def blocks(rows: DataFrame, by: str) -> DataFrame:
@@ -275,10 +276,10 @@ def packed(docs: DataFrame, keys: DataFrame, units: Callable[[list[bytes]], Unit
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``id``, ``text`` and the gathered ``spans`` of every id (null: none).
 
-    Texts are joined as for ``packed``, so that Spark shuffles them once for both.  Where
-    texts share an id, ``covered`` picks those of each by its checksum.
+    Texts are joined as for ``packed``, so that Spark shuffles them once for both.  Spans are
+    shuffled before they are gathered: as single rows they take a third of the space.
     """
-    gathered = spans.groupBy("id").agg(F.collect_set(F.struct("checksum", "first", "last")).alias("spans"))
+    gathered = spans.repartition("id").groupBy("id").agg(F.collect_list(F.struct("checksum", "first", "last")).alias("spans"))
     found = docs.where("id is not null").join(gathered, "id", "left").select("id", "text", "spans")
     return found.unionByName(docs.where("id is null"), allowMissingColumns=True)
 
@@ -299,12 +300,22 @@ def ranges(ids: np.ndarray, sums: np.ndarray, starts: np.ndarray, window: int) -
 RANGES = "id long, checksum int, first long, last long"
 
 
-def covered(spans: list[dict] | None, text: bytes, n: int) -> np.ndarray:
-    """Which of the ``n`` units of ``text`` lie in any of its spans from ``first`` to before ``last``."""
-    steps = np.zeros(n + 1, np.int64)
-    own = checksums([text])[0] if spans else None
-    for span in spans or ():
-        if span["checksum"] == own:
-            steps[span["first"]] += 1
-            steps[span["last"]] -= 1
-    return np.cumsum(steps)[:n] > 0
+def covered(part: pa.RecordBatch, texts: list[bytes], sizes: list[int]) -> Iterator[np.ndarray | None]:
+    """Which of its units the ``spans`` of each text cover (null: none).
+
+    An id's spans may come from several texts; each takes those with its own checksum.
+    """
+    column = part.column("spans")
+    spans = column.flatten()
+    sums, first, last = (spans.field(c).to_pylist() for c in ("checksum", "first", "last"))
+    at = 0
+    for text, size, count in zip(texts, sizes, pc.fill_null(pc.list_value_length(column), 0).to_pylist()):
+        if not count:
+            yield None
+            continue
+        gone, own = np.zeros(size, bool), checksums([text])[0]
+        for i in range(at, at + count):
+            if sums[i] == own:
+                gone[first[i]: last[i]] = True
+        at += count
+        yield gone

@@ -101,12 +101,12 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 6,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             total, removed, kept = [], [], []
-            for text, found in zip(utf8(part.column("text")), part.column("spans").to_pylist()):
-                words = text.split()
-                gone = covered(found, text, len(words))
+            texts = utf8(part.column("text"))
+            split = [text.split() for text in texts]
+            for words, gone in zip(split, covered(part, texts, [*map(len, split)])):
                 total.append(len(words))
-                removed.append(int(gone.sum()))
-                kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if removed[-1] else words))
+                removed.append(0 if gone is None else int(gone.sum()))
+                kept.append(b" ".join(words if gone is None else [w for w, g in zip(words, gone.tolist()) if not g]))
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept"])

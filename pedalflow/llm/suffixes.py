@@ -261,12 +261,12 @@ def without_earlier_strings(docs: DataFrame, window: int = 50, gram: int = 20, i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             total, removed, count, kept = [], [], [], []
-            for text, found in zip(utf8(part.column("text")), part.column("spans").to_pylist()):
-                gone = covered(found, text, len(text)) if found else np.zeros(0, bool)
+            texts = utf8(part.column("text"))
+            for text, gone in zip(texts, covered(part, texts, [*map(len, texts)])):
                 total.append(len(text))
-                removed.append(int(gone.sum()))
-                count.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()) if found else 0)
-                kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if found else text)
+                removed.append(0 if gone is None else int(gone.sum()))
+                count.append(0 if gone is None else int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
+                kept.append(text if gone is None else np.frombuffer(text, np.uint8)[~gone].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), *(pa.array(x, pa.int64()) for x in (total, removed, count)), pa.array(kept, pa.binary())],
                 ["id", "n_bytes", "n_removed", "n_spans", "kept"])
