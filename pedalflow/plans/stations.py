@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalflow.operators import as_of, board, history as hist
+from pedalflow.operators import station_versions as versions
 from pedalflow.plans.common import history, table, trips
 from pedalflow.sinks.tables import replace_table
 from pedalflow.sources import feeds
@@ -137,3 +138,13 @@ def trip_start_availability(spark: SparkSession, data_dir: str, zone: str = "UTC
 def station_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes that each station stood without bikes or without docks."""
     return as_of.downtime(_messages(spark, data_dir))
+
+
+def lost_trips(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
+    """Where more bikes would pay off: the trips each station lost while empty, by hour of day."""
+    return as_of.lost_trips(trips(spark, data_dir), _messages(spark, data_dir), zone)
+
+
+def dim_station_versions(spark: SparkSession, data_dir: str, name: str = "dim_station_versions") -> DataFrame:
+    """The station dimension with history, so that old trips meet the station as it was."""
+    return replace_table(versions.station_versions(table(spark, data_dir, "info_feed")), name)

@@ -17,7 +17,7 @@ from pedalflow.plans.common import state_dir, table
 from pedalflow.session import checkpoint_dir
 from pedalflow.sources.messages import HISTORY_COLUMNS
 from pedalflow.sources.tables import table_path
-from pedalflow.streaming import availability
+from pedalflow.streaming import availability, outage_alerts
 from pedalflow.streaming import history as streams
 
 
@@ -111,3 +111,11 @@ def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _stream_table(spark, data_dir, "status_messages")
     _drain(availability.stream_hourly_availability(raw, target, state_dir(spark, "stream_checkpoints/hourly_availability", data_dir)))
     return availability.hourly_availability(spark, target)
+
+
+def stream_outage_alerts(spark: SparkSession, data_dir: str, minutes: float = 30) -> DataFrame:
+    """Streams the status messages into alerts for stations that stood empty for ``minutes``; returns the alerts."""
+    target = state_dir(spark, f"outage_alerts/{minutes}", data_dir)
+    raw = _stream_table(spark, data_dir, "status_messages")
+    _drain(outage_alerts.stream_outage_alerts(raw, target, state_dir(spark, f"stream_checkpoints/outage_alerts/{minutes}", data_dir), minutes))
+    return outage_alerts.outage_alerts(spark, target)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -68,3 +69,31 @@ def test_no_rows(spark):
     reports, trips = spark.createDataFrame([], REPORTS), spark.createDataFrame([("r", "a", None)], TRIPS)
     assert as_of.downtime(reports).count() == 0
     assert as_of.with_last_report(trips, reports).count() == 1
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "Europe/Berlin"])
+def test_lost_trips_match_brute_force(spark, zone):
+    """Berlin's clocks change within these days, and Kolkata's hours begin between those of UTC."""
+    local, rng = ZoneInfo(zone), random.Random(7)
+    reports = report_rows(4, 120) + [(500, START + dt.timedelta(minutes=9000), "a", 0, 1)]  # a long silence
+    trips = [(str(i), rng.choice(["hot", "hot", "a", "b", None]), rng.choice([r[1] for r in reports]) + dt.timedelta(minutes=rng.choice([0, 0, 31])))
+             for i in range(400)]
+    want = {(s, h): [0, 0, 0] for s in ("hot", "a", "b") for h in range(24)}
+    for station in ("hot", "a", "b"):
+        own = sorted((r for r in reports if r[2] == station), key=lambda r: (r[1], r[0]))
+        for a, b in zip(own, own[1:]):
+            if a[3] is None:
+                continue
+            at = a[1]
+            while at < b[1]:
+                stop = min(b[1], at.replace(minute=at.minute // 30 * 30, second=0, microsecond=0) + dt.timedelta(minutes=30))
+                want[station, at.astimezone(local).hour][a[3] == 0] += (stop - at).total_seconds() / 60
+                at = stop
+            for _, where, started in trips:
+                want[station, started.astimezone(local).hour][2] += where == station and a[3] > 0 and a[1] <= started < b[1]
+    rows = [(i, s, t.astimezone(local).replace(tzinfo=None)) for i, s, t in trips]
+    found = as_of.lost_trips(spark.createDataFrame(rows, TRIPS), spark.createDataFrame(reports, REPORTS), zone).collect()
+    assert {(r.station_id, r.hour): [r.stocked_min, r.empty_min, r.trips] for r in found} == {k: pytest.approx(v) for k, v in want.items()}
+    for r in found:
+        rate = r.trips / r.stocked_min if r.stocked_min else None
+        assert r.lost_trips == (0 if not r.empty_min else rate and pytest.approx(rate * r.empty_min))
