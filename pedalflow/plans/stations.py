@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalflow.operators import as_of, board, history as hist
+from pedalflow.operators import as_of, board, history as hist, rhythms
 from pedalflow.operators import station_versions as versions
 from pedalflow.plans.common import history, table, trips
 from pedalflow.sinks.tables import replace_table
@@ -148,3 +148,11 @@ def lost_trips(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFra
 def dim_station_versions(spark: SparkSession, data_dir: str, name: str = "dim_station_versions") -> DataFrame:
     """The station dimension with history, so that old trips meet the station as it was."""
     return replace_table(versions.station_versions(table(spark, data_dir, "info_feed")), name)
+
+
+def station_rhythms(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42, report: str = "station_group_rhythms") -> DataFrame:
+    """Groups of stations that run empty at the same hours; writes each group's mean fill per hour to ``report``."""
+    found = replace_table(rhythms.station_rhythms(_messages(spark, data_dir)), "station_hourly_fill")  # messages are read once
+    grouped = rhythms.rhythm_groups(found, k, seed)
+    replace_table(rhythms.group_rhythms(grouped), report)
+    return grouped.select("station_id", "station_group")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.operators import warehouse as wh
-from pedalflow.plans.common import trip_rows, trips
+from pedalflow.plans.common import state_dir, trip_rows, trips
+from pedalflow.sinks import gold
+from pedalflow.sinks.loads import staged_batches
 from pedalflow.sinks.tables import replace_table, upsert_table
 from pedalflow.sources.tables import trip_columns
 
@@ -85,3 +87,17 @@ def refresh_station_usage(spark: SparkSession, data_dir: str, cutoff: str = REFR
     replace_table(wh.agg_station_usage(wh.fact_trips(_before_cutoff(spark, data_dir, cutoff))), name)
     fresh = wh.agg_station_usage(wh.fact_trips(trips(spark, data_dir)))
     return upsert_table(fresh, name, ["start_station_id"], ["start_station_id"], profile=([], False))
+
+
+def refresh_gold_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the archive months one after another, correcting all gold tables for late and re-filed rides.
+
+    Returns the daily table; the hourly and the station table are stored next to it.
+    """
+    store = state_dir(spark, "gold_by_month", data_dir)
+    with staged_batches(trip_rows(spark, data_dir), "archive_month") as (_, months):
+        for _, rows in months:
+            gold.add_months(rows, store)
+    replace_table(gold.hourly_usage(spark, store), "refreshed_hourly_usage")
+    replace_table(gold.station_usage(spark, store), "refreshed_station_usage")
+    return replace_table(gold.daily_trips(spark, store), "refreshed_daily_trips")
