@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.stations import capacity_color, status_color
@@ -33,15 +33,20 @@ def station_board(info: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def is_selected(names: Sequence[str]) -> Column:
+    """Whether a board row's ``name`` is listed."""
+    return F.col("name").isin(list(names)) if names else F.lit(False)
+
+
 def select_stations(board: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Board rows whose ``name`` is listed."""
-    return board.where(F.col("name").isin(list(names)))
+    """The board rows of the selected stations."""
+    return board.where(is_selected(names))
 
 
 def board_summary(board: DataFrame, names: Sequence[str]) -> DataFrame:
     """Active stations (every board row, whatever ``is_renting`` says), plus the latest
     report and mean position of the selected stations (NULL when none is selected)."""
-    chosen = F.col("name").isin(list(names)) if names else F.lit(False)
+    chosen = is_selected(names)
     return board.agg(
         F.count(F.lit(1)).alias("active_stations"),
         F.max(F.when(chosen, F.col("last_reported"))).alias("latest_report"),

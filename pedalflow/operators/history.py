@@ -20,10 +20,14 @@ chunked rows are checkpointed once so both see the same boundaries.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalflow.functions.stations import status_color
 from pedalflow.functions.time import utc_hour
@@ -120,7 +124,7 @@ def snapshot_as_of(history: DataFrame, at: datetime | Column) -> DataFrame:
 
 # ---------------------------------------------------------------- running counts and runs
 
-def _in_order_chunks(rows: DataFrame, shared: bool = False) -> DataFrame:
+def _in_order_chunks(rows: DataFrame) -> DataFrame:
     """``rows`` range-partitioned on (station, history order, row id), with the
     partition index as ``chunk``.
 
@@ -129,18 +133,12 @@ def _in_order_chunks(rows: DataFrame, shared: bool = False) -> DataFrame:
     chunks; it is stable when a task is rerun because the scan's partitions are.
 
     Range boundaries come from a sample, so two separate range shuffles of the
-    same rows may cut them differently.  When the chunks are ``shared`` by two
-    branches of one plan, they are therefore written once to the shared
-    checkpoint folder and every branch (and every retried task) reads that
-    one assignment.
+    same rows may cut them differently; branches that share chunks must read them
+    from one checkpoint.
     """
     keyed = rows.withColumn("_row", F.monotonically_increasing_id())
     ranged = keyed.repartitionByRange(*_chunk_order())
-    chunks = ranged.withColumn("chunk", F.spark_partition_id())
-    if not shared:
-        return chunks
-    checkpoint_dir(rows.sparkSession)
-    return chunks.checkpoint(eager=True)
+    return ranged.withColumn("chunk", F.spark_partition_id())
 
 
 def _chunk_order() -> list[Column]:
@@ -152,26 +150,42 @@ def _within_chunk() -> Window:
     return Window.partitionBy("chunk", "station_id").orderBy(*_chunk_order()[1:])
 
 
+def _count_down_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``inner_count``, the running count of down rows per station, to one chunk in order."""
+    station, total = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids = batch.column("station_id")
+        codes = ids.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        down = batch.column("is_down").to_numpy(zero_copy_only=False).astype(np.int64)
+        running, starts = np.cumsum(down), np.flatnonzero(np.diff(codes, prepend=-2))
+        before = running[starts] - down[starts]
+        if ids[0].as_py() == station:
+            before[0] -= total
+        count = running - np.repeat(before, np.diff(starts, append=len(codes)))
+        station, total = ids[-1].as_py(), count[-1]
+        yield batch.append_column("inner_count", pa.array(count))
+
+
 def with_down_count(history: DataFrame) -> DataFrame:
     """``is_down`` (zero bikes; NULL is not down) and ``down_duration``, the running
     count of down rows per station in history order.  It never resets and is a
     count, not a time; NULL for rows without a station.  Rows equal in all
     order columns take consecutive counts in either order.
 
-    Each chunk counts its own down rows; the down rows of the station's earlier
+    All rows are shuffled once, into chunks in order; each chunk counts its own down
+    rows as it is written.  The down rows of the station's earlier
     chunks come from the per-chunk table (at most one row per chunk and
     station), which adaptive execution broadcasts once its size is known.
     """
     is_down = F.coalesce(F.col("num_bikes_available") == 0, F.lit(False))
-    chunks = _in_order_chunks(history.withColumn("is_down", is_down), shared=True)
-    running = _within_chunk().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = chunks.withColumn("inner_count", F.sum(F.col("is_down").cast("long")).over(running))
-
-    # The chunk totals are summed straight from the checkpointed chunks
-    # (map-side partial sums, a tiny shuffle), so the rows are read, parsed and
-    # range-shuffled once.
-    per_chunk = chunks.groupBy("station_id", "chunk").agg(
-        F.sum(F.col("is_down").cast("long")).alias("chunk_down"))
+    chunks = _in_order_chunks(history.withColumn("is_down", is_down)).sortWithinPartitions(*_chunk_order())
+    schema = T.StructType([*chunks.schema.fields, T.StructField("inner_count", T.LongType())])
+    checkpoint_dir(history.sparkSession)
+    # Both branches below, and every retried task, read one assignment of rows to chunks.
+    counted = chunks.mapInArrow(_count_down_rows, schema).checkpoint(eager=True)
+    per_chunk = counted.groupBy("station_id", "chunk").agg(F.max("inner_count").alias("chunk_down"))
     before = Window.partitionBy("station_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
         F.col("station_id").alias("o_station"), F.col("chunk").alias("o_chunk"),

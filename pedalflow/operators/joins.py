@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.session import checkpoint_dir
+
 #: Most rows a side may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -28,11 +30,12 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """Joins ``big`` to ``small``, broadcasting ``small`` only when both its row
     count and its size are within bounds.
 
-    The size is measured first (``small`` is cached for it, so it is computed
-    once); beyond either bound a shuffle join is planned and adaptive execution
+    The size is measured first (``small`` is checkpointed for it, so it is computed
+    once and holds no memory afterwards); beyond either bound a shuffle join is planned and adaptive execution
     handles any skew.
     """
-    small = small.cache()
+    checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     rows, size = side_size(small)
     if rows <= limit and size <= byte_limit:
         return big.join(F.broadcast(small), on, how)

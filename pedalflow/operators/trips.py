@@ -46,13 +46,11 @@ def with_year_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn("year", F.year("started_at")).withColumn("month", F.month("started_at"))
 
 
-def with_staging_partition(trips: DataFrame, run_date: date) -> DataFrame:
-    """Text ``year`` and two-digit ``month`` of ``started_at``, else of the run month."""
-    return trips.withColumn(
-        "year", F.coalesce(F.date_format("started_at", "yyyy"), F.lit(f"{run_date.year:04d}"))
-    ).withColumn(
-        "month", F.coalesce(F.date_format("started_at", "MM"), F.lit(f"{run_date.month:02d}"))
-    )
+def with_staging_partition(trips: DataFrame, run_date: date | Column) -> DataFrame:
+    """Text ``year`` and two-digit ``month`` of ``started_at``, else of the run's date (one for all rows, or a column)."""
+    other = run_date if isinstance(run_date, Column) else F.lit(run_date)
+    part = lambda pattern: F.coalesce(F.date_format("started_at", pattern), F.date_format(other, pattern))
+    return trips.withColumn("year", part("yyyy")).withColumn("month", part("MM"))
 
 
 def coerce_trips(df: DataFrame) -> DataFrame:

@@ -90,11 +90,10 @@ def agg_hourly_usage(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows of fact JOIN dim_date ON start_time_id = date_id, counted per hour.
 
     Facts are counted per date before the join, so the join sees one row per
-    date on each side instead of one per trip; the totals equal counting the
-    rows of ``join_date`` per hour.
+    date on one side instead of one per trip; the totals equal counting the
+    rows of the joined trips per hour.
     """
     per_day = (fact.where(F.col("start_time_id").isNotNull())
-               .groupBy(F.col("start_time_id").alias("date_id")).agg(F.count(F.lit(1)).alias("n")))
+               .groupBy("start_time_id").agg(F.count(F.lit(1)).alias("n")))
     hours = dates.where(F.col("date_id").isNotNull()).select("date_id", "hour")
-    joined = per_day.join(hours, "date_id")
-    return joined.groupBy("hour").agg(F.sum("n").cast("bigint").alias("total_trips"))
+    return join_date(per_day, hours).groupBy("hour").agg(F.sum("n").cast("bigint").alias("total_trips"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalflow.functions.names import clean_column_names
+from pedalflow.operators.trips import coerce_trips, with_staging_partition
 from pedalflow.plans.common import state_dir, table, trip_rows
 from pedalflow.sinks import loads
 from pedalflow.sources.archives import archive_records
+from pedalflow.sources.tables import read_csv
 
 
 def ingest_trip_archives(spark: SparkSession, data_dir: str, first_month: str | None = None,
@@ -22,6 +27,17 @@ def ingest_trip_archives(spark: SparkSession, data_dir: str, first_month: str |
     return loads.write_staged(records, staging or state_dir(spark, "staged_trips", data_dir))
 
 
+def ingest_trip_csv(spark: SparkSession, path: str, staging: str, run_date: date) -> DataFrame:
+    """Stages the trips of plain CSV exports that share one header (a file, folder or glob).
+
+    Header names are cleaned and the fields typed as those of the archives.  Trips without
+    a start time are staged under the month of ``run_date``.  Returns the records of this run.
+    """
+    lines = read_csv(spark, path)
+    records = coerce_trips(lines.toDF(*clean_column_names(lines.columns)))
+    return loads.write_staged(with_staging_partition(records, run_date), staging)
+
+
 def load_trips(spark: SparkSession, data_dir: str, name: str = "trips") -> DataFrame:
     """Month-by-month load with plain key equality."""
     return loads.load_trips(trip_rows(spark, data_dir), name, null_safe=False, rebuild=True)

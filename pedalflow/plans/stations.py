@@ -99,6 +99,12 @@ def station_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.station_board(info, status)
 
 
+def selected_stations(spark: SparkSession, data_dir: str,
+                      names: Sequence[str] = (HUB_STATION_NAME,)) -> DataFrame:
+    """The live board's rows of the stations that a user picked by name."""
+    return board.select_stations(station_board(spark, data_dir), names)
+
+
 def board_summary(spark: SparkSession, data_dir: str,
                   names: Sequence[str] = (HUB_STATION_NAME,)) -> DataFrame:
     return board.board_summary(station_board(spark, data_dir), list(names))

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalflow.functions.names import clean_name_column
-from pedalflow.functions.time import parse_trip_time
 from pedalflow.operators.joins import join_small
+from pedalflow.operators.trips import coerce_trips, with_staging_partition
 from pedalflow.schemas import TRIP_COLUMNS
 from pedalflow.session import scratch_path
 
@@ -232,23 +232,7 @@ def archive_records(lines: DataFrame, first_month: str | None = None,
         value = F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
         return F.nullif(value, F.lit(""))
 
-    typed = fields.select(
-        "archive",
-        *[
-            (
-                parse_trip_time(field(c)) if c in ("started_at", "ended_at")
-                else field(c).try_cast("double") if c.endswith(("_lat", "_lng"))
-                else field(c)
-            ).alias(c)
-            for c in TRIP_COLUMNS
-        ],
-    )
-    extra = ["archive"] if keep_archive else []
-    return typed.select(
-        *TRIP_COLUMNS,
-        *extra,
-        F.coalesce(F.date_format("started_at", "yyyy"),
-                   F.regexp_extract("archive", _PATH_YEAR, 1)).alias("year"),
-        F.coalesce(F.date_format("started_at", "MM"),
-                   F.regexp_extract("archive", _PATH_MONTH, 1)).alias("month"),
-    )
+    typed = coerce_trips(fields.select(*[field(c).alias(c) for c in TRIP_COLUMNS], "archive"))
+    landed = F.concat(archive_month_of(F.col("archive")), F.lit("-01")).try_cast("date")
+    staged = with_staging_partition(typed, landed)
+    return staged if keep_archive else staged.drop("archive")

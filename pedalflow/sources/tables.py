@@ -17,7 +17,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw input table kept as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    return read_table(spark, table_path(root, name))
 
 
 def read_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:

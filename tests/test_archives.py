@@ -9,6 +9,8 @@ import zipfile
 
 import pytest
 
+from pedalflow.plans.loads import ingest_trip_csv
+from pedalflow.schemas import TRIP_COLUMNS
 from pedalflow.sources.archives import archive_records, read_months, read_zip_lines
 
 HEADER_TITLE = ("Ride Id,Rideable Type,Started At,Ended At,Start Station Name,Start Station Id,"
@@ -115,3 +117,17 @@ def test_archives_are_opened_once(spark, landing):
     lines = read_zip_lines(spark, path)
     os.unlink(path)  # so that a second look would fail
     assert [r.ride_id for r in archive_records(lines).collect()] == ["r1"]
+
+
+def test_csv_exports_are_typed_and_staged(spark, scratch, landing):
+    """Made-up rows: a quoted name, an unreadable time, an empty id and a bad coordinate."""
+    path, staging = os.path.join(landing, "export.csv"), os.path.join(scratch, "staged-csv")
+    header = ",".join(c.replace("_", " ").title() for c in TRIP_COLUMNS)
+    with open(path, "w") as out:
+        out.write(f'{header}\nr1,classic_bike,2024-02-29 08:00:00.5,2024-02-29 08:10:00,"Pier ""A"", North",0042,,,40.5,x,,,member\n'
+                  'r2,,soon,,,,,,,,,,\n')
+    found = {r.ride_id: r for r in ingest_trip_csv(spark, path, staging, dt.date(2024, 6, 1)).collect()}
+    first = found["r1"]
+    assert (first.started_at, first.start_station_name, first.start_station_id, first.end_station_id, first.start_lat, first.start_lng) == (
+        dt.datetime(2024, 2, 29, 8, 0, 0, 500000), 'Pier "A", North', "0042", None, 40.5, None)
+    assert [(found[r].year, found[r].month, found[r].started_at is None) for r in ("r1", "r2")] == [("2024", "02", False), ("2024", "06", True)]
