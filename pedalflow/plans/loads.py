@@ -49,10 +49,13 @@ def load_trips_null_safe(spark: SparkSession, data_dir: str, name: str = "trips_
 
 
 def merge_new_months(spark: SparkSession, data_dir: str, first_new: str = "2024-04", name: str = "trips_by_date") -> DataFrame:
-    """Merges the months from ``first_new`` on, one by one, into a table by trip date that holds the earlier ones."""
+    """Merges the months from ``first_new`` on, each by a run of its own, into a table by trip date that holds the earlier ones."""
     rows = trip_rows(spark, data_dir)
     loads.store_trips_by_date(rows.where(F.col("archive_month") < first_new), name)
-    return loads.load_trips(rows.where(F.col("archive_month") >= first_new), name, by_date=True)
+    with loads.staged_batches(rows.where(F.col("archive_month") >= first_new), "archive_month") as (_, months):
+        for _, month in months:
+            loads.load_trips(month, name, by_date=True)
+    return spark.table(name)
 
 
 def curate_trips(spark: SparkSession, data_dir: str, name: str = "clean_trips", quarantine: str = "quarantined_trips") -> DataFrame:

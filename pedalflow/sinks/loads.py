@@ -1,11 +1,9 @@
 """Monthly and daily loads: staging, the trips table and the station status table.
 
-Each load replays its batches in order as separate Spark jobs: the first batch
-creates the table, each later batch is upserted into the partitions it
-touches.  The input is first written once, partitioned by its batch column,
-to the shared checkpoint folder, so every batch reads only its own folder
-rather than scanning the whole input again.  The batch list itself (months or
-files) is small and read on the driver; the rows never are.
+The first batch of a load creates the table.  All later ones are upserted in
+their order by a single write of the partitions they touch, so a partition that
+many batches touch is still shuffled and written once.  The list of batches (months or
+files) and their partitions is small and read on the driver; the rows never are.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pedalflow.operators.curation import latest_filings, with_broken_rules
 from pedalflow.operators.trips import with_trip_date, with_year_month
 from pedalflow.schemas import STATUS_ARCHIVE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
 from pedalflow.session import checkpoint_dir, remove_scratch, scratch_path
-from pedalflow.sinks.tables import BatchProfile, append_table, batch_profiles, replace_table, table_exists, upsert_table
+from pedalflow.sinks.tables import MergeConflictError, append_table, replace_table, table_exists, upsert_table
 
 #: Station id columns that may compare NULL-safely in the trip key.
 NULLABLE_TRIP_KEYS = ["start_station_id", "end_station_id"]
@@ -81,39 +79,59 @@ def write_staged(records: DataFrame, root: str) -> DataFrame:
 
 
 def load_trips_batch(batch: DataFrame, name: str, create: bool, null_safe: bool = False,
-                     root: str | None = None, profile: BatchProfile | None = None,
-                     by_date: bool = False) -> DataFrame:
+                     root: str | None = None, by_date: bool = False) -> DataFrame:
     """Loads one batch of trips: creates the table, or upserts on the trip key."""
     rows = _laid_out(batch.select(*TRIP_COLUMNS), by_date)
     layout = DATE_PARTITIONS if by_date else TRIP_PARTITIONS
     if create:
         return replace_table(rows, name, root, layout)
-    return upsert_table(rows, name, TRIP_KEY, NULLABLE_TRIP_KEYS if null_safe else (), layout, root, profile)
+    return upsert_table(rows, name, TRIP_KEY, NULLABLE_TRIP_KEYS if null_safe else (), layout, root)
 
 
 def _laid_out(trips: DataFrame, by_date: bool) -> DataFrame:
     return with_trip_date(trips) if by_date else with_year_month(trips)
 
 
-def _load_trip_batches(trips: DataFrame, batch_column: str, name: str, null_safe: bool,
-                       root: str | None, rebuild: bool, by_date: bool) -> None:
-    """Stages ``trips`` by ``batch_column``, profiles every batch in one job, then
-    upserts them in order.  The first one creates the table if there is none or
-    it is to be rebuilt."""
-    keys = NULLABLE_TRIP_KEYS if null_safe else ()
-    layout = DATE_PARTITIONS if by_date else TRIP_PARTITIONS
-    create = rebuild or not table_exists(trips.sparkSession, name)
-    with staged_batches(trips.select(*TRIP_COLUMNS, batch_column), batch_column) as (staged, batches):
-        profiles = batch_profiles(_laid_out(staged, by_date), TRIP_KEY, keys, layout, [batch_column])
-        for i, (label, batch) in enumerate(batches):
-            load_trips_batch(batch, name, create=create and i == 0, null_safe=null_safe, root=root,
-                             profile=profiles.get((label,), ([], False)), by_date=by_date)
+def _load_batches(rows: DataFrame, batch_column: str, name: str, keys: list[str], null_safe_keys: list[str],
+                  layout: list[str], root: str | None, rebuild: bool) -> None:
+    """Creates table ``name`` from the first batch if there is none or it is to be
+    rebuilt, and upserts all others in ascending order.
+
+    If two rows of a batch match one stored row, the batches before it are stored and the load stops.
+    """
+    touched: dict[object, list[tuple]] = {}
+    for label, *partition in rows.select(batch_column, *layout).distinct().collect():
+        touched.setdefault(label, []).append(tuple(partition))
+    if None in touched:
+        raise ValueError(f"rows with a NULL {batch_column} belong to no batch")
+    labels = sorted(touched)
+    batch = lambda label: rows.where(F.col(batch_column) == label).drop(batch_column)
+    if labels and (rebuild or not table_exists(rows.sparkSession, name)):
+        replace_table(batch(labels.pop(0)), name, root, layout)
+    if not labels:
+        return
+    later = rows.where(F.col(batch_column) >= labels[0])
+    partitions = list({p for label in labels for p in touched[label]})
+    try:
+        upsert_table(later, name, keys, null_safe_keys, layout, root, (partitions, True), batch_column)
+    except MergeConflictError:
+        for label in labels:
+            upsert_table(batch(label), name, keys, null_safe_keys, layout, root)
+        raise
+
+
+def _load_trips(trips: DataFrame, batch_column: str, name: str, null_safe: bool, root: str | None, rebuild: bool,
+                by_date: bool = False) -> DataFrame:
+    rows = _laid_out(trips.select(*TRIP_COLUMNS, batch_column), by_date)
+    _load_batches(rows, batch_column, name, TRIP_KEY, NULLABLE_TRIP_KEYS if null_safe else [],
+                  DATE_PARTITIONS if by_date else TRIP_PARTITIONS, root, rebuild)
+    return trips.sparkSession.table(name)
 
 
 def load_trips(trips: DataFrame, name: str = "trips", batch_column: str = "archive_month",
                null_safe: bool = False, root: str | None = None, rebuild: bool = False,
                by_date: bool = False) -> DataFrame:
-    """Loads trips batch by batch (ascending ``batch_column``) into table ``name``.
+    """Loads batches of trips in ascending order of ``batch_column`` into table ``name``.
 
     The first batch creates the table if there is none, or if ``rebuild`` asks to
     start afresh; every other one is upserted on
@@ -122,8 +140,7 @@ def load_trips(trips: DataFrame, name: str = "trips", batch_column: str = "archi
     update instead of duplicating.  The table is partitioned by integer
     ``year`` and ``month`` of ``started_at``, or ``by_date`` by ``trip_date``.
     """
-    _load_trip_batches(trips, batch_column, name, null_safe, root, rebuild, by_date)
-    return trips.sparkSession.table(name)
+    return _load_trips(trips, batch_column, name, null_safe, root, rebuild, by_date)
 
 
 def store_trips_by_date(trips: DataFrame, name: str, root: str | None = None) -> DataFrame:
@@ -162,18 +179,9 @@ def load_station_status(exports: DataFrame, name: str = "station_status",
     Each file adds ``date``; the first creates the table if there is none or
     ``rebuild`` asks to start afresh, every other one is upserted on (station_id, date) with plain equality.  Partitioned by date.
     """
-    spark = exports.sparkSession
-    keys = ["station_id", "date"]
-    create = rebuild or not table_exists(spark, name)
-    with staged_batches(exports.select(file_column, *STATUS_ARCHIVE_COLUMNS), file_column) as (staged, batches):
-        profiles = batch_profiles(staged.withColumn("date", status_date()), keys, (), ["date"], [file_column])
-        for i, (label, rows) in enumerate(batches):
-            batch = rows.select(*STATUS_ARCHIVE_COLUMNS, status_date().alias("date"))
-            if create and i == 0:
-                replace_table(batch, name, root, ["date"])
-            else:
-                upsert_table(batch, name, keys, (), ["date"], root, profiles.get((label,), ([], False)))
-    return spark.table(name)
+    rows = exports.select(*STATUS_ARCHIVE_COLUMNS, status_date().alias("date"), file_column)
+    _load_batches(rows, file_column, name, ["station_id", "date"], [], ["date"], root, rebuild)
+    return exports.sparkSession.table(name)
 
 
 def archive_to_trips(records: DataFrame, name: str = "trips", root: str | None = None,
@@ -181,7 +189,8 @@ def archive_to_trips(records: DataFrame, name: str = "trips", root: str | None =
     """Rerun-safe load straight from archive records (with their ``archive`` path).
 
     One batch per archive in ascending order, upserted with NULL-safe station
-    ids, so loading a month again leaves the table unchanged.
+    ids, so loading a month again leaves the table unchanged.  The records are
+    parsed once, into the shared checkpoint folder.
     """
-    _load_trip_batches(records, "archive", name, True, root, rebuild, False)
-    return records.sparkSession.table(name)
+    with staged_batches(records.select(*TRIP_COLUMNS, "archive"), "archive") as (staged, _):
+        return _load_trips(staged, "archive", name, True, root, rebuild)

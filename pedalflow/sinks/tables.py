@@ -131,6 +131,15 @@ def check_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str]
 CONFLICT_MESSAGE = "several batch rows match the stored row with key "
 
 
+def _conflict(key: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(CONFLICT_MESSAGE), F.to_json(key)))
+
+
+def _can_match(keys: Sequence[str], null_safe_keys: Sequence[str]) -> Column:
+    """Whether a row has no NULL in a plainly compared key; one that has matches nothing."""
+    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys if k not in null_safe_keys], F.lit(True))
+
+
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
                null_safe_keys: Sequence[str] = (), fail_on_conflict: bool = False) -> DataFrame:
     """The rows of ``target`` after MERGE with ``source`` on ``keys``.
@@ -147,10 +156,8 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """
     columns = target.columns
     source = source.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
-    # A NULL in a plainly compared key matches nothing: such rows stay out of the
-    # join, where they would all meet in one task.
-    plain = [F.col(k).isNotNull() for k in keys if k not in null_safe_keys]
-    can_match = reduce(lambda a, b: a & b, plain, F.lit(True))
+    # Rows that match nothing stay out of the join, where they would all meet in one task.
+    can_match = _can_match(keys, null_safe_keys)
     loose = target.where(~can_match).unionByName(source.where(~can_match))
     t = target.where(can_match).withColumn("_in_target", F.lit(True)).alias("t")
     s = source.where(can_match).withColumn("_in_source", F.lit(True))
@@ -162,11 +169,39 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
     out = [F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) for c in columns]
     if fail_on_conflict:
         conflict = F.col("t._in_target").isNotNull() & (F.col("s._batch_matches") > 1)
-        key_text = F.to_json(F.struct(*[F.col(f"t.{k}").alias(k) for k in keys]))
-        out[0] = F.when(conflict, F.raise_error(F.concat(F.lit(CONFLICT_MESSAGE), key_text))).otherwise(out[0])
+        out[0] = F.when(conflict, _conflict(F.struct(*[F.col(f"t.{k}").alias(k) for k in keys]))).otherwise(out[0])
     return joined.select(*[c.alias(name) for c, name in zip(out, columns)]).unionByName(loose)
 
 
+def merge_batches(target: DataFrame, source: DataFrame, batch_column: str, keys: Sequence[str],
+                  null_safe_keys: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``target`` after a MERGE with each batch of ``source``, in ascending order of ``batch_column``.
+
+    The same rows as ``merge_rows`` batch by batch, from one shuffle on the keys.  All rows
+    of a key stand together in the order they arrived: those that came first decide how
+    many are stored, the last batch gives their values.  A later batch that holds
+    the key twice raises ``CONFLICT_MESSAGE`` while the rows are computed.
+    """
+    columns = target.columns
+    source = source.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields], F.col(batch_column).alias("_batch"))
+    # Stored rows have no batch, and NULL sorts first.
+    rows = target.withColumn("_batch", F.lit(None).cast(source.schema["_batch"].dataType)).unionByName(source)
+    can_match = _can_match(keys, null_safe_keys)
+    key = Window.partitionBy(*keys)
+    met = (rows.where(can_match)
+           .withColumn("_turn", F.dense_rank().over(key.orderBy("_batch")))
+           .withColumn("_in_batch", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_batch")))
+           .withColumns({"_last": F.max("_turn").over(key),
+                         "_stored": F.count_if(F.col("_turn") == 1).over(key),
+                         "_matches": F.max(F.when(F.col("_turn") > 1, F.col("_in_batch"))).over(key)})
+           .where(F.col("_turn") == F.col("_last")))
+    copies = F.when(F.col("_last") > 1, F.col("_stored")).otherwise(1).cast("int")
+    out = [F.col(c) for c in columns]
+    out[0] = F.when(F.col("_matches") > 1, _conflict(F.struct(*keys))).otherwise(out[0]).alias(columns[0])
+    merged = met.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*out)
+    return merged.unionByName(rows.where(~can_match).select(*columns))
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            null_safe_keys: Sequence[str] = ()) -> DataFrame:
     """``merge_rows`` after checking that no target row has two source matches."""
@@ -179,69 +214,63 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 BatchProfile = tuple[list[tuple], bool]
 
 
-def batch_profiles(source: DataFrame, keys: Sequence[str], null_safe_keys: Sequence[str] = (),
-                   partition_by: Sequence[str] = (), batch_by: Sequence[str] = ()) -> dict[tuple, BatchProfile]:
-    """``BatchProfile`` of every batch (rows sharing ``batch_by``) in one aggregation.
+def batch_profile(source: DataFrame, keys: Sequence[str], null_safe_keys: Sequence[str] = (),
+                  partition_by: Sequence[str] = ()) -> BatchProfile:
+    """One aggregation over a batch: the partitions it touches, and whether a key
+    that can match a stored row occurs more than once in it.
 
-    Keys are counted per batch with a partial aggregation, then folded to one
-    small row per batch and partition, so only those rows reach the driver.  A
-    key with a NULL in a plainly compared column matches nothing and never
-    counts as a repeat.
+    Keys are counted with a partial aggregation, then folded to one small row per
+    partition, so only those rows reach the driver.
     """
-    plain = [k for k in keys if k not in null_safe_keys]
-    can_match = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in plain], F.lit(True))
     extra = [c for c in partition_by if c not in keys]
-    per_key = source.groupBy(*batch_by, *keys, *extra).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(can_match).alias("_can_match"))
+    per_key = source.groupBy(*keys, *extra).agg(
+        F.count(F.lit(1)).alias("_n"), F.first(_can_match(keys, null_safe_keys)).alias("_can_match"))
     repeat = ((F.col("_n") > 1) & F.col("_can_match")).cast("int")
-    rows = per_key.groupBy(*batch_by, *partition_by).agg(F.max(repeat).alias("_repeat")).collect()
-    out: dict[tuple, BatchProfile] = {}
-    for r in rows:
-        touched, repeats = out.get(tuple(r[c] for c in batch_by), ([], False))
-        touched.append(tuple(r[c] for c in partition_by))
-        out[tuple(r[c] for c in batch_by)] = (touched, repeats or r["_repeat"] == 1)
-    return out
-
-
-def batch_profile(source: DataFrame, keys: Sequence[str], null_safe_keys: Sequence[str] = (),
-                  partition_by: Sequence[str] = ()) -> BatchProfile:
-    """One aggregation over a batch: the partitions it touches, and whether a key
-    that can match a stored row occurs more than once in it."""
-    return batch_profiles(source, keys, null_safe_keys, partition_by).get((), ([], False))
+    rows = per_key.groupBy(*partition_by).agg(F.max(repeat).alias("_repeat")).collect()
+    return [tuple(r[c] for c in partition_by) for r in rows], any(r["_repeat"] == 1 for r in rows)
 
 
 def _partition_filter(partition_by: Sequence[str], values: list[tuple]) -> Column:
-    conds = []
-    for row in values:
-        parts = [F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)) for c, v in zip(partition_by, row)]
-        conds.append(reduce(lambda a, b: a & b, parts))
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+    """Whether a row lies in one of the partitions; lists of values keep the expression flat for many of them."""
+    column, rest = F.col(partition_by[0]), partition_by[1:]
+    if not rest:
+        cond = column.isin([v for v, in values if v is not None])
+        return cond | column.isNull() if (None,) in values else cond
+    below: dict[object, list[tuple]] = {}
+    for first, *others in values:
+        below.setdefault(first, []).append(tuple(others))
+    return reduce(lambda a, b: a | b, [(column.isNull() if first is None else column == F.lit(first)) & _partition_filter(rest, others)
+                                       for first, others in below.items()], F.lit(False))
 
 
 def upsert_table(source: DataFrame, name: str, keys: Sequence[str],
                  null_safe_keys: Sequence[str] = (), partition_by: Sequence[str] = (),
-                 root: str | None = None, profile: BatchProfile | None = None) -> DataFrame:
+                 root: str | None = None, profile: BatchProfile | None = None,
+                 batch_column: str | None = None) -> DataFrame:
     """Creates table ``name`` from ``source``, or upserts ``source`` into it.
 
     With ``partition_by`` the key must determine the partition: only the
     partitions present in ``source`` are read, merged and rewritten, and all
-    others stay as they are.  On a conflict nothing is written.  A backfill
-    passes each batch's ``profile`` from ``batch_profiles``; otherwise it is
-    computed here.
+    others stay as they are.  On a conflict nothing is written.  A caller that
+    knows the batch's ``profile`` passes it; otherwise it is computed here.  With
+    ``batch_column`` the table must exist, and ``source`` holds several batches, which are
+    upserted in ascending order by one write (see ``merge_batches``).
     """
     spark = source.sparkSession
     if not spark.catalog.tableExists(name):
         return replace_table(source, name, root, partition_by)
     path = table_location(spark, name, root)
     target = spark.table(name)
-    source = source.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
     touched, repeats = profile if profile is not None else batch_profile(
         source, keys, null_safe_keys, partition_by)
     if partition_by:
         target = target.where(_partition_filter(partition_by, touched))
-    # Only a key repeated in the batch can match one stored row twice; then the
-    # merge itself checks every match and fails the write before it commits.
-    merged = merge_rows(target, source, keys, null_safe_keys, fail_on_conflict=repeats)
+    if batch_column:
+        merged = merge_batches(target, source, batch_column, keys, null_safe_keys)
+    else:
+        # Only a key repeated in the batch can match one stored row twice; then the
+        # merge itself checks every match and fails the write before it commits.
+        merged = merge_rows(target, source, keys, null_safe_keys, fail_on_conflict=repeats)
     try:
         if partition_by:
             # Dynamic partition overwrite writes every task's output to a staging

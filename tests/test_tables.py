@@ -116,6 +116,30 @@ def test_load_matches_replay_and_keeps_untouched_partitions(spark):
         assert set(got.columns[-2:]) == {"year", "month"}
 
 
+def jobs_of(spark, name, run):
+    """How many Spark jobs ``run`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def refiled(spark, n):
+    """``n`` months that file the same dockless trip again and add one of their own day."""
+    day = dt.datetime(2024, 1, 1, 8)
+    return spark.createDataFrame(
+        [trip(f"{kind}{m}", day + dt.timedelta(days=m if kind == "new" else 0), None, "2", month=f"2024-{m:02}")
+         for m in range(1, n + 1) for kind in ("again", "new")], TRIP_DDL)
+
+
+def test_null_safe_months_are_merged_by_one_write(spark):
+    few, many = (jobs_of(spark, f"safe_{n}", lambda: loads.load_trips(refiled(spark, n), f"safe_{n}", null_safe=True)) for n in (3, 12))
+    assert 0 < many <= few + 2
+    assert {r.ride_id for r in spark.table("safe_12").collect()} == {"again12", *(f"new{m}" for m in range(1, 13))}
+
+
 def test_untouched_partition_files_stay(spark, scratch):
     import glob
     import os
