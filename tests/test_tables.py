@@ -140,6 +140,22 @@ def test_null_safe_months_are_merged_by_one_write(spark):
     assert {r.ride_id for r in spark.table("safe_12").collect()} == {"again12", *(f"new{m}" for m in range(1, 13))}
 
 
+def test_plain_months_are_merged_by_one_write(spark):
+    few, many = (jobs_of(spark, f"plain_{n}", lambda: loads.load_trips(refiled(spark, n), f"plain_{n}")) for n in (3, 12))
+    assert 0 < many <= few + 2
+    assert spark.table("plain_12").count() == 24
+
+
+def test_a_conflict_keeps_the_months_before_it(spark):
+    a, b = dt.datetime(2024, 1, 5, 8), dt.datetime(2024, 2, 5, 8)
+    good = [trip("A1", a, "1", "2", month="2024-01"), trip("B1", b, "1", "2", month="2024-02"), trip("B2", b, "1", "2", month="2024-02"),
+            trip("B3", b, "1", "2", month="2024-03")]
+    bad = [trip("A2", a, "1", "2", month="2024-04"), trip("A3", a, "1", "2", month="2024-04"), trip("A4", a, "1", "2", month="2024-05")]
+    with pytest.raises(MergeConflictError, match='"start_station_id":"1"'):
+        loads.load_trips(spark.createDataFrame(good + bad, TRIP_DDL), "stopped")
+    assert sorted(r.ride_id for r in spark.table("stopped").collect()) == ["A1", "B3", "B3"]
+
+
 def test_untouched_partition_files_stay(spark, scratch):
     import glob
     import os
