@@ -198,6 +198,19 @@ def test_station_status_upsert_and_dates(spark):
     assert got == expected
 
 
+def test_status_files_are_merged_by_one_write(spark):
+    def load(n):
+        rows = [(f"f_{i:02}.csv", s, "2024-02-01 10:00:00" if s == "1" else "n/a", str(i), "3", "1") for i in range(n) for s in "12"]
+        loads.load_station_status(spark.createDataFrame(
+            rows, "archive_file string, station_id string, last_updated string, num_bikes_available string, "
+                  "num_docks_available string, is_renting string"), f"status_{n}")
+
+    few, many = (jobs_of(spark, f"status_{n}", lambda: load(n)) for n in (3, 12))
+    assert 0 < many <= few + 2
+    got = sorted((r.station_id, int(r.num_bikes_available)) for r in spark.table("status_12").collect())
+    assert got == [("1", 11), *(("2", i) for i in range(12))]
+
+
 def test_rows_without_a_batch_stop_the_load(spark):
     d = dt.datetime(2024, 1, 5, 8, 0)
     rows = [trip("a", d, "1", "2"), trip("b", d, "1", "3")[:13] + (None,)]
