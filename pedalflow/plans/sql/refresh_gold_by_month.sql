@@ -7,5 +7,6 @@ WITH latest AS (
         end_lat DESC NULLS LAST, end_lng DESC NULLS LAST, member_casual DESC NULLS LAST) = 1
 )
 SELECT CAST(started_at AS DATE) AS date_id, member_casual, count(*) AS total_trips,
-    avg((epoch_us(date_trunc('second', ended_at)) - epoch_us(date_trunc('second', started_at))) / 60000000.0::DOUBLE) AS avg_duration
-FROM latest GROUP BY ALL
+    sum(seconds)::DOUBLE / (60 * count(seconds)) AS avg_duration
+FROM (SELECT *, (epoch_us(date_trunc('second', ended_at)) - epoch_us(date_trunc('second', started_at))) // 1000000 AS seconds FROM latest)
+GROUP BY ALL

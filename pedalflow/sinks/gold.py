@@ -69,9 +69,14 @@ def add_months(trips: DataFrame, store: str) -> None:
     _write_months(sums.unionByName(none), f"{store}/sums")
 
 
+def _mean_minutes():
+    """Rides last whole seconds, so their exact total makes the mean independent of the order of adding."""
+    return F.round(F.sum("minutes") * 60) / (F.sum("timed") * 60)
+
+
 def _totals(spark: SparkSession, store: str, grain: str) -> DataFrame:
     return _read(spark, f"{store}/sums", SUMS).where(F.col("grain") == grain).groupBy(*GRAINS[grain]).agg(
-        F.sum("trips").alias("total_trips"), (F.sum("minutes") / F.sum("timed")).alias("avg_duration"))
+        F.sum("trips").alias("total_trips"), _mean_minutes().alias("avg_duration"))
 
 
 def daily_trips(spark: SparkSession, store: str) -> DataFrame:
