@@ -207,6 +207,13 @@ def test_thresholds_use_all_examples_of_few_texts(spark):
     assert model.thresholds[personal_data.KINDS.index("phone")] < 1
 
 
+def test_every_text_of_a_large_table_teaches(spark):
+    # Made-up numbers, all in one text among many empty ones.
+    text = " ".join(f"{prose(i, 12)} +1 ({200 + i}) 555-{1000 + 7 * i}" for i in range(400)) + " end"
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 7, text).otherwise("").alias("text"))
+    assert personal_data.train_spans(docs).thresholds[personal_data.KINDS.index("phone")] < 1
+
+
 def test_very_long_texts_of_numbers_take_linear_time():
     # Made-up numbers; a model that accepts every look-alike.
     eager = personal_data.SpanModel(((1.0, [trees.Node(-1, 0.0, -1, -1, 1.0)]),), (0.0,) * len(personal_data.KINDS))
