@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_operators import prose
@@ -53,6 +54,14 @@ def test_redaction_keeps_other_columns(spark, folder):
     assert kept.where("text is null").count() == 1
 
 
+def test_redaction_learns_from_every_text(spark, folder):
+    # Made-up numbers: all but one stand in one text among many empty ones.
+    text = " ".join(f"{prose(i, 12)} +1 ({200 + i}) 555-{1000 + 7 * i}" for i in range(400)) + " end"
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 7, text).when(
+        F.col("id") == 8, "toka (202) 555-0143 mito").otherwise("").alias("text"), F.lit(0).cast("long").alias("n_chars"))
+    assert corpus_pipeline.redact(spark, docs, folder).where("doc_id = 8").first().text == "toka [phone] mito"
+
+
 def test_stages_take_an_empty_table(spark, folder):
     docs = table(spark, [(1, "x")]).limit(0)
     for _, stage in corpus_pipeline.STAGES:
