@@ -47,6 +47,8 @@ def with_last_report(trips: DataFrame, reports: DataFrame, zone: str = "UTC") ->
     earlier = Window.partitionBy("station_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy("station_id", "hour").agg(F.max("report").alias("report")).select(
         "station_id", "hour", F.last("report", ignorenulls=True).over(earlier).alias("carried"))
+    # Dealt by hour again, or the join could bring all trips of a station into one task.
+    carried = carried.repartition("station_id", "hour")
     matched = found.join(carried, ["station_id", "hour"]).select("trip", F.coalesce("last", "carried").alias("last"))
     loose = asked.where(~can_match).select("trip", F.col("report").alias("last"))
     return matched.unionByName(loose).select("trip.*", "last.reported_at", "last.bikes", "last.docks")
