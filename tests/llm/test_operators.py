@@ -13,6 +13,8 @@ import numpy as np
 import pytest
 import tiktoken.load
 import xxhash
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from pedalflow.llm import byte_bpe, decontaminate, jobs, language, passages, personal_data, quality, simhash, suffixes, trees, vectors, warc
@@ -214,6 +216,23 @@ def test_every_text_of_a_large_table_teaches(spark):
     assert personal_data.train_spans(docs).thresholds[personal_data.KINDS.index("phone")] < 1
 
 
+def test_split_values_come_from_every_row(spark):
+    # Made-up rows: ten of 60,000 differ, and only their smallest value tells where to split.
+    rows = spark.range(60_000).select(F.array(F.when(F.col("id") % 6000 == 0, F.col("id") / 6000 + 1).otherwise(0.0)).alias("x"))
+    rows = rows.select(array_to_vector("x").alias("features"), (F.col("x")[0] > 0).cast("double").alias("label"))
+    fitted = DecisionTreeClassifier(maxDepth=1, maxBins=trees.max_bins(60_000)).fit(rows)
+    assert trees.nodes(fitted)[0].threshold == 0.5
+
+
+def test_quality_learns_from_every_label(spark):
+    # Made-up statistics: bad texts hold symbols, and a share of the ids' hashes would hold good texts only.
+    bad = F.pmod(F.xxhash64("id"), F.lit(120_000)) >= 50_000
+    rows = spark.range(120_000).select(F.col("id").alias("doc_id"), F.when(bad, 0).otherwise(1).alias("label"), *[
+        (F.when(bad, 0.5).otherwise(0.0) if s == "symbols" else F.lit(1.0)).alias(s) for s in quality.STATISTICS])
+    score = quality.fit_rules(rows).score()
+    assert rows.where((score >= 0.5) != (F.col("label") == 1)).count() == 0
+
+
 def test_very_long_texts_of_numbers_take_linear_time():
     # Made-up numbers; a model that accepts every look-alike.
     eager = personal_data.SpanModel(((1.0, [trees.Node(-1, 0.0, -1, -1, 1.0)]),), (0.0,) * len(personal_data.KINDS))
