@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions.time import whole_second_minutes
 from pedalflow.schemas import TRIP_COLUMNS
 from pedalflow.session import path_exists
+from pedalflow.sinks.tables import write_noting
 
 RIDES = "ride_id string, date_id date, hour int, member_casual string, start_station_id string, minutes double, archive_month string"
 SUMS = "grain string, date_id date, hour int, member_casual string, start_station_id string, trips long, minutes double, timed long, archive_month string"
@@ -27,10 +28,9 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _write_months(rows: DataFrame, path: str) -> None:
-    """Replaces the months that ``rows`` holds and leaves the others as they are."""
-    (rows.hint("rebalance", "archive_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive_month").parquet(path))
+def _write_months(rows: DataFrame, path: str) -> list[str]:
+    """Replaces the months that ``rows`` holds, which it returns, and leaves the others as they are."""
+    return write_noting(rows, "archive_month", path, "overwrite")
 
 
 def add_months(trips: DataFrame, store: str) -> None:
@@ -42,11 +42,9 @@ def add_months(trips: DataFrame, store: str) -> None:
     """
     spark = trips.sparkSession
     best = trips.groupBy("ride_id", "archive_month").agg(F.max(F.struct(*TRIP_COLUMNS)).alias("t"))
-    _write_months(best.select(
+    landed = _write_months(best.select(
         "ride_id", F.to_date("t.started_at").alias("date_id"), F.hour("t.started_at").alias("hour"), "t.member_casual", "t.start_station_id",
         whole_second_minutes("t.started_at", "t.ended_at").alias("minutes"), "archive_month"), f"{store}/rides")
-
-    landed = [r[0] for r in trips.select("archive_month").distinct().collect()]  # one value a month
     if not landed:
         return
     rides = _read(spark, f"{store}/rides", RIDES)

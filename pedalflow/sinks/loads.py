@@ -19,7 +19,7 @@ from pedalflow.operators.curation import latest_filings, with_broken_rules
 from pedalflow.operators.trips import with_trip_date, with_year_month
 from pedalflow.schemas import STATUS_ARCHIVE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
 from pedalflow.session import checkpoint_dir, remove_scratch, scratch_path
-from pedalflow.sinks.tables import MergeConflictError, append_table, replace_table, table_exists, upsert_table
+from pedalflow.sinks.tables import MergeConflictError, append_table, replace_table, table_exists, upsert_table, write_noting
 
 #: Station id columns that may compare NULL-safely in the trip key.
 NULLABLE_TRIP_KEYS = ["start_station_id", "end_station_id"]
@@ -31,13 +31,13 @@ TRIP_PARTITIONS = ["year", "month"]
 DATE_PARTITIONS = ["trip_date"]
 
 
-def _batches(df: DataFrame, column: str) -> list:
-    """Distinct batch labels in ascending order (one small row per batch).
+def _batches(df: DataFrame, column: str, path: str) -> list:
+    """Writes ``df`` to ``path`` by batch and returns the batch labels in ascending order.
 
     A row without a label belongs to no batch; rather than leave it out of the
     table unnoticed, the load stops.
     """
-    labels = [r[0] for r in df.select(column).distinct().collect()]
+    labels = write_noting(df, column, path)
     if any(label is None for label in labels):
         raise ValueError(f"rows with a NULL {column} belong to no batch")
     return sorted(labels)
@@ -54,11 +54,10 @@ def staged_batches(df: DataFrame, column: str) -> Iterator[tuple[DataFrame, list
     scan of the whole input.  Hot batches are split by adaptive execution on the
     write.  The folder is removed when the block ends.
     """
-    labels = _batches(df, column)
     spark = df.sparkSession
     path = scratch_path(spark, f"batches-{column}")
-    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
     try:
+        labels = _batches(df, column, path)
         staged = spark.read.schema(df.schema).parquet(path)
         yield staged, [(label, staged.where(F.col(column) == label)) for label in labels]
     finally:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.session import checkpoint_dir, warehouse_dir
@@ -316,3 +316,15 @@ def append_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(root)
+
+
+def write_noting(rows: DataFrame, column: str, path: str, mode: str = "error") -> list:
+    """Writes ``rows`` as Parquet to ``path``, partitioned by ``column``, and returns the values of that column, NULL included.
+
+    The values (one for each partition) are noted while the rows are written, which saves
+    a scan.  Mode ``overwrite`` leaves the partitions that ``rows`` doesn't hold as they are.
+    """
+    seen = Observation()
+    (_rebalance(rows, [column]).observe(seen, F.collect_set(F.struct(column)).alias("values")).write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    return [value for value, in seen.get["values"]]

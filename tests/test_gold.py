@@ -11,6 +11,7 @@ import pytest
 
 from pedalflow.schemas import TRIP_SCHEMA
 from pedalflow.sinks import gold
+from pedalflow.sinks.loads import staged_batches
 
 MONTHS = ["2024-01", "2024-02", "2024-03"]
 SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA.fields) + ", archive_month string"
@@ -62,3 +63,24 @@ def test_landed_months_equal_a_rebuild(spark, scratch, filings, runs):
         assert stored(spark, store) == plain([r for r in filings if r[-1] in seen])
     hours = {r.hour: r.total_trips for r in gold.hourly_usage(spark, store).collect()}
     assert set(hours) == {6, 7, 8, 9}
+
+
+def test_landing_reads_each_filing_once(spark, scratch, filings):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = lambda kept: spark.createDataFrame(kept, SCHEMA).mapInArrow(counted, SCHEMA)
+    gold.add_months(rows(filings), os.path.join(scratch, f"gold-{uuid.uuid4().hex}"))
+    assert read.value == len(filings)
+    with staged_batches(rows(filings), "archive_month") as (_, months):
+        assert [month for month, _ in months] == MONTHS
+        assert sum(batch.count() for _, batch in months) == len(filings)
+    assert read.value == 2 * len(filings)
+    with staged_batches(rows([]), "archive_month") as (_, months):
+        assert months == []
+    with pytest.raises(ValueError, match="NULL archive_month"), staged_batches(rows([*filings, filings[0][:-1] + (None,)]), "archive_month"):
+        pass
