op7_language_id: compress all texts of a slice with one dictionary before the next

Symptom: naming languages in op7_language_id spends nearly all its CPU time in Python, compressing every text with every language's dictionary.
Evidence: over 0.10 GB Python took 756 of the 862 CPU seconds per input GB; each text switched through all dictionaries, whose search tables together don't fit the processor's cache.
Fix: each dictionary goes over a slice of texts (1 MB, before 4 MB) before the next one does; sizes, language and score are computed as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 974 -> 672 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 71 -> 51 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7638 -> 4942 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 179 -> 181 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 445 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,6 +17,8 @@ UNKNOWN = "und"
 SAMPLE_TEXTS, DICTIONARY_BYTES = 400, 112 << 10
 #: Characters of a piece of a long sample text.
 PIECE = 140
+#: Text bytes that are compressed with one dictionary before the next takes its turn.
+SLICE_BYTES = 1 << 20
 
 
 def language_dictionaries(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -62,20 +64,35 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...], level: int) -> lis
     return out
 
 
-def closest_language(text: str | None, compressors, min_margin: float = 0.0) -> tuple[str, float]:
+def has_letters(text: str | None) -> bool:
+    return bool(text) and not (text.isascii() and text.upper() == text.lower()) and any(map(str.isalpha, text))
+
+
+def compressed_sizes(texts: list[str | None], compressors) -> list[list[int]]:
+    """The bytes that each dictionary leaves of each text; none for a text without letters.
+
+    A dictionary goes over all texts before the next one does, so its search tables stay
+    in the processor's cache.
+    """
+    data = [text.lower().encode() if has_letters(text) else None for text in texts]
+    sizes = [[] for _ in texts]
+    for _, compressor in compressors:
+        for text, found in zip(data, sizes):
+            if text is not None:
+                found.append(len(compressor.compress(text)))
+    return sizes
+
+
+def closest_language(sizes: list[int], compressors, min_margin: float = 0.0) -> tuple[str, float]:
     """The language whose dictionary leaves the fewest bytes, and by what share it beats the next.
 
-    Ties go to the language named first.  A text without letters, or a margin below
-    ``min_margin``, gives ``UNKNOWN``.
+    Ties go to the language named first.  No sizes, or a margin below ``min_margin``, give ``UNKNOWN``.
     """
-    if not text or text.isascii() and text.upper() == text.lower() or not any(map(str.isalpha, text)):
-        return UNKNOWN, 0.0
-    data = text.lower().encode()
-    sizes = sorted((len(c.compress(data)), i) for i, (_, c) in enumerate(compressors))
     if not sizes:
         return UNKNOWN, 0.0
-    margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
-    return (compressors[sizes[0][1]][0] if margin >= min_margin else UNKNOWN), margin
+    (best, i), *others = sorted((size, i) for i, size in enumerate(sizes))
+    margin = 1 - best / others[0][0] if others else 1.0
+    return (compressors[i][0] if margin >= min_margin else UNKNOWN), margin
 
 
 def languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.0, level: int = 12,
@@ -90,8 +107,9 @@ def languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressors(shared.value, level)
-        for part in slices(batches, "text"):
-            found = [closest_language(x, compressors, min_margin) for x in part.column("text").to_pylist()]
+        for part in slices(batches, "text", SLICE_BYTES):
+            found = [closest_language(sizes, compressors, min_margin)
+                     for sizes in compressed_sizes(part.column("text").to_pylist(), compressors)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 ["id", "lang_pred", "score"])

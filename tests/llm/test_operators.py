@@ -256,6 +256,25 @@ def test_language_samples_come_from_whole_texts(spark):
     assert found["de"] == b"kurz" and 27_000 < len(found["en"]) <= 30_000
 
 
+def test_each_dictionary_goes_over_all_texts_in_turn():
+    turns = []
+
+    class Shortener:
+        def __init__(self, name, share):
+            self.name, self.share = name, share
+
+        def compress(self, data):
+            turns.append(self.name)
+            return data[:int(len(data) * self.share)]
+
+    compressors = [(name, Shortener(name, share)) for name, share in (("de", 0.5), ("en", 0.25), ("fr", 0.25))]
+    sizes = language.compressed_sizes(["ÄBCDEFG", None, "", "12 !", "½ ²", "abcd" * 4], compressors)
+    assert sizes == [[4, 2, 2], [], [], [], [], [8, 4, 4]] and turns == ["de", "de", "en", "en", "fr", "fr"]
+    assert [language.closest_language(x, compressors) for x in (sizes[0], sizes[1], [8, 4, 5])] == [("en", 0.0), (language.UNKNOWN, 0.0), ("en", 1 - 4 / 5)]
+    assert language.closest_language([8, 4, 5], compressors, 0.5)[0] == language.UNKNOWN
+    assert language.closest_language([7], compressors[:1]) == ("de", 1.0)
+
+
 def test_archive_round_trip_over_many_ranges(spark, scratch):
     noise = random.Random(1)
     pages = [(i, f"http://h/ü{i}", "".join(chr(noise.randint(32, 0x2000)) for _ in range(3000))) for i in range(30)]
