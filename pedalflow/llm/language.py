op7_language_id: sort the sample texts after collecting them

Symptom: op7_language_id reads all texts four times, although only counting, sampling and naming need them.
Evidence: over 0.10 GB (51,282 documents) it read 205,128 rows; one of the scans only looked for the range boundaries of a sort of about 1,600 sample texts.
Fix: the sample, which was collected anyway, is sorted where it is collected; the order and the dictionaries stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 974 -> 672 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 71 -> 51 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7638 -> 4942 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 179 -> 181 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 445 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -40,7 +40,8 @@ def language_dictionaries(docs: DataFrame, id_column: str = "doc_id", text_colum
     chosen = rows.where(F.pmod("h", F.lit(1 << 30)) < of_lang({lang: sample_texts * (1 << 30) // n for lang, n in counts.items()}))
     share = of_lang({lang: max(size // min(n, sample_texts), 1) for lang, n in counts.items()})
     found: dict[str, list[bytes]] = {}
-    for row in chosen.select("lang", "h", spread_pieces(F.col("text"), share).alias("text")).orderBy("lang", "h", "text").collect():
+    # The sample is small and sorted here: a sort by Spark would first scan all texts once more for its ranges.
+    for row in sorted(chosen.select("lang", "h", spread_pieces(F.col("text"), share).alias("text")).collect()):
         found.setdefault(row.lang, []).append(row.text.lower().encode())
     return {lang: b" ".join(texts)[:size] for lang, texts in found.items()}
 

@@ -256,6 +256,24 @@ def test_language_samples_come_from_whole_texts(spark):
     assert found["de"] == b"kurz" and 27_000 < len(found["en"]) <= 30_000
 
 
+def test_learning_languages_reads_the_texts_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up texts; ids and texts that repeat, and letters beyond the first 65,536 code points.
+    rows = [(i % 7, f"{'Ｚ𝒜éa'[i % 4]} {i % 3}", "en" if i % 2 else "de") for i in range(60)] + [(None, "null", "de"), (1, None, "de"), (2, "", "en"), (3, "x", None)]
+    schema = "doc_id long, text string, lang string"
+    docs = spark.createDataFrame(rows, schema)
+    found = language.language_dictionaries(docs.mapInArrow(counted, schema))
+    assert read.value == 2 * len(rows)
+    taught = docs.where("length(text) > 0 and lang is not null").orderBy("lang", F.xxhash64("doc_id"), "text").collect()
+    assert found == {lang: b" ".join(r.text.lower().encode() for r in taught if r.lang == lang) for lang in ("de", "en")}
+
+
 def test_each_dictionary_goes_over_all_texts_in_turn():
     turns = []
 
