@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.operators import history, trip_stats
 from pedalflow.plans import demand, streams
+from pedalflow.plans import loads as plans
 from pedalflow.schemas import TRIP_COLUMNS
 from pedalflow.sinks import loads
 from pedalflow.sinks.tables import replace_table
@@ -40,6 +41,24 @@ def test_a_later_load_keeps_what_is_stored(spark):
         assert ("trip_date" in spark.table(name).columns) == by_date
 
 
+def test_merging_new_months_reads_the_filings_twice(spark, monkeypatch):
+    months = [(f"2024-0{m}", datetime(2024, m, 3, 8)) for m in (2, 3, 4, 5)]
+    rows = [trip(f"{month}-{i}", day + timedelta(minutes=i), month, station=str(i) if i else None) for month, day in months for i in range(3)]
+    rows.append(trip("filed again", months[1][1] + timedelta(minutes=1), "2024-04", station="1"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(plans, "trip_rows", lambda *_: spark.createDataFrame(rows, TRIPS).mapInArrow(counted, TRIPS))
+    got = sorted(r.ride_id for r in plans.merge_new_months(spark, "", name="merged_by_date").collect())
+    # Once for the months that are stored as they are, once for those that are merged.
+    assert read.value == 2 * len(rows)
+    assert got == sorted(r[0] for r in rows if r[0] != "2024-03-1")
+
+
 def test_a_later_status_file_keeps_what_is_stored(spark):
     ddl = "archive_file string, station_id string, last_updated string, num_bikes_available string, num_docks_available string, is_renting string"
     df = spark.createDataFrame([(f"f{d}", s, f"2024-02-0{d} 10:00:00", "1", "2", "1") for d in (1, 2, 3) for s in "ab"], ddl)
